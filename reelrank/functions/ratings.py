@@ -23,7 +23,7 @@ def is_like() -> Column:
 
 
 def is_valid_rating() -> Column:
-    """Whether a model may be trained or judged on the row."""
+    """Whether a model may be trained or tested on the row."""
     return has_ids() & on_scale()
 
 

@@ -19,6 +19,11 @@ def parse_id(text: Column) -> Column:
     return F.when(matches(text, ID), text.try_cast("bigint"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """A number between -1 and 1 with all its digits. Spark would print one below 0.001 with an exponent."""
+    return F.when(F.abs(number) >= 0.001, number.cast("string")).otherwise(F.format_string("%.30f", number))
+
+
 def six_decimals(number: Column) -> Column:
     """A finite number with exactly six decimals and never an exponent or a negative zero."""
     return F.coalesce(number.try_cast("decimal(38,6)").cast("string"), F.format_string("%.6f", number))

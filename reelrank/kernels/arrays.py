@@ -27,9 +27,9 @@ def list_array(elements: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), elements)
 
 
-def places(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, 2... restarting for each run: sizes (2, 3) give 0 1 0 1 2."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """Several ranges one after the other: starts (5, 0) and sizes (2, 3) give 5 6 0 1 2."""
+    return np.arange(sizes.sum()) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -54,4 +54,4 @@ def rank_key(scores: np.ndarray, decimals: int) -> np.ndarray:
 def best_per_row(rows: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
     """Positions of each row's `k` highest keys, by row and best first. Ties keep their given order."""
     order = np.lexsort((-keys, rows.astype(np.min_scalar_type(rows.max(initial=0)))))
-    return order[places(np.bincount(rows)) < k]
+    return order[ranges(0, np.bincount(rows)) < k]

@@ -12,7 +12,10 @@ import numpy as np
 from reelrank.kernels.arrays import best_per_row, find, rank_key
 
 CONE_SIZE = 256
-TILE_WIDTH = 1024
+MIN_SEEDS = 512
+# A tile of products stays in the processor's cache; a stripe of tiles is shortlisted at once.
+TILE_WIDTH = 256
+STRIPE_WIDTH = 2048
 _ROUNDOFF = 16 * np.finfo(float).eps
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -50,12 +53,12 @@ class Vectors:
 
 
 def matches_above(queries: Vectors, targets: Vectors, floor: float) -> Iterator[Matches]:
-    """Query positions, target positions and scores of all pairs that reach the floor, a tile at a time."""
+    """Query positions, target positions and scores of all pairs that reach the floor, a stripe at a time."""
     for members in _cones(queries.directions()):
         cone = queries.take(members)
         cutoffs = floor - _slack(cone, targets)
-        for columns in _tiles(_within_reach(cone, targets, cutoffs)):
-            rows, at = _above(cone.points @ targets.points[columns].T, cutoffs)
+        for columns in _stripes(_within_reach(cone, targets, cutoffs)):
+            at, rows = _marked(_beats(cone, targets.points[columns], cutoffs))
             scores = _scores(cone, targets, rows, columns[at])
             passed = scores >= floor
             yield members[rows[passed]], columns[at[passed]], scores[passed]
@@ -74,7 +77,9 @@ def best_matches(
         yield members, _scan(queries.take(members), targets, k, floors[members], bans, decimals)
 
 
-def _scan(cone: Vectors, targets: Vectors, k: int, floors: np.ndarray, bans: list[np.ndarray], decimals: int) -> Matches:
+def _scan(
+    cone: Vectors, targets: Vectors, k: int, floors: np.ndarray, bans: list[np.ndarray], decimals: int
+) -> Matches:
     """Sweep the targets in order while each query's cutoff rises to its k-th best score so far."""
     step, slack = 10.0**-decimals, _slack(cone, targets)
     ban_rows = np.repeat(np.arange(len(bans)), [len(ban) for ban in bans])
@@ -82,26 +87,30 @@ def _scan(cone: Vectors, targets: Vectors, k: int, floors: np.ndarray, bans: lis
     by_column = np.argsort(ban_columns)
     ban_rows, ban_columns = ban_rows[by_column], ban_columns[by_column]
 
-    def tile(columns: np.ndarray) -> np.ndarray:
-        products = cone.points @ targets.points[columns].T
+    def banned(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         span = slice(*np.searchsorted(ban_columns, [columns[0], columns[-1] + 1]))
         at = find(columns, ban_columns[span])
-        products[ban_rows[span][at >= 0], at[at >= 0]] = -np.inf
-        return products
+        return at[at >= 0], ban_rows[span][at >= 0]
 
     cutoffs = floors - slack
     if len(targets.ids) >= k:
-        n_seeds = min(len(targets.ids), max(8 * k, TILE_WIDTH // 2))
+        # The targets that suit the cone as a whole give each query a first cutoff.
+        n_seeds = min(len(targets.ids), max(8 * k, MIN_SEEDS))
         seeds = np.sort(np.argpartition(targets.points @ _axis(cone), -n_seeds)[-n_seeds:])
-        cutoffs = np.maximum(cutoffs, np.partition(tile(seeds), -k, axis=1)[:, -k] - step - 2 * slack)
+        products = cone.points @ targets.points[seeds].T
+        products.T[banned(seeds)] = -np.inf
+        products.partition(-k, axis=1)
+        cutoffs = np.maximum(cutoffs, products[:, -k] - step - 2 * slack)
 
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     n_found = 0
-    for columns in _tiles(_within_reach(cone, targets, cutoffs)):
-        rows, at = _above(tile(columns), cutoffs)
+    for columns in _stripes(_within_reach(cone, targets, cutoffs)):
+        shortlist = _beats(cone, targets.points[columns], cutoffs)
+        shortlist[banned(columns)] = False
+        at, rows = _marked(shortlist)
         found.append((rows, columns[at], _scores(cone, targets, rows, columns[at])))
         n_found += len(rows)
-        if n_found > 3 * k * len(floors):
+        if n_found > 2 * k * len(floors):
             found, n_found = [_keep_best(found, k, floors, decimals)], 0
             rows, _, scores = found[0]
             sizes = np.bincount(rows, minlength=len(floors))
@@ -147,12 +156,26 @@ def _within_reach(cone: Vectors, targets: Vectors, cutoffs: np.ndarray) -> np.nd
     return np.flatnonzero(~(reach + 1e-6 * targets.norms < (cutoffs / cone.norms).min()))
 
 
-def _tiles(columns: np.ndarray) -> Iterator[np.ndarray]:
-    return (columns[start : start + TILE_WIDTH] for start in range(0, len(columns), TILE_WIDTH))
+def _stripes(columns: np.ndarray) -> Iterator[np.ndarray]:
+    """Consecutive runs that start narrow, so that cutoffs can rise before much has been shortlisted."""
+    start, width = 0, TILE_WIDTH
+    while start < len(columns):
+        yield columns[start : start + width]
+        start, width = start + width, min(2 * width, STRIPE_WIDTH)
 
 
-def _above(products: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(products > cutoffs[:, None]), products.shape[1])
+def _beats(cone: Vectors, points: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
+    """A point-by-query mask of the products above the query's cutoff, which is subtracted as one more dimension."""
+    left = np.column_stack([points, np.ones(len(points))])
+    right = np.ascontiguousarray(np.vstack([cone.points.T, np.minimum(-cutoffs, np.finfo(float).max / 2)]))
+    mask = np.empty((len(points), len(cutoffs)), bool)
+    for start in range(0, len(points), TILE_WIDTH):
+        np.greater(left[start : start + TILE_WIDTH] @ right, 0, out=mask[start : start + TILE_WIDTH])
+    return mask
+
+
+def _marked(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def _slack(cone: Vectors, targets: Vectors) -> np.ndarray:

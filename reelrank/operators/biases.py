@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.model import both_sides
 from reelrank.operators.joins import lookup
-from reelrank.operators.least_squares import OTHER_SIDE, rating_totals
+from reelrank.operators.least_squares import OTHER_SIDE
+from reelrank.operators.metrics import mean_rating
 from reelrank.runtime import materialize
 
 # Each offset is pulled towards zero as if by this many average ratings.
@@ -15,16 +16,16 @@ DAMPING = 10
 
 def fit_biases(ratings: DataFrame, iterations: int = defaults.ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Refit movie and user offsets in turn, from zero. Returns `side, entity_id, n_ratings, bias, global_mean`."""
-    totals = materialize(rating_totals(ratings))
-    global_mean = totals.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
+    global_mean = mean_rating(ratings) or 0.0
+    deviations = ratings.select("user_id", "item_id", (F.col("rating") - global_mean).alias("deviation"))
 
     def refit(side: str, other: DataFrame | None) -> DataFrame:
         if other is None:
-            rows = totals.withColumn("bias", F.lit(0.0))
+            rows = deviations.withColumn("bias", F.lit(0.0))
         else:
-            rows = lookup(totals, other.drop("n_ratings"), OTHER_SIDE[side])
-        residual = F.sum(F.col("total") - F.col("n") * (global_mean + F.col("bias")))
-        return materialize(rows.groupBy(side).agg(F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("bias")))
+            rows = lookup(deviations, other.drop("n_ratings"), OTHER_SIDE[side])
+        bias = F.expr("sum(deviation - bias)") / (F.count("*") + damping)
+        return materialize(rows.groupBy(side).agg(F.count("*").alias("n_ratings"), bias.alias("bias")))
 
     users = None
     for _ in range(iterations):

@@ -1,13 +1,13 @@
 """The neighbour index as a graph: components, short paths and random walks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.operators.joins import lookup
 from reelrank.operators.neighbors import NeighborIndex, lists_to_edges, movies_of, strongest_edges
 from reelrank.operators.ranking import best_first, to_rows, top_k
-from reelrank.runtime import materialize, shuffle_width
+from reelrank.runtime import concurrently, materialize, spread
 
 FOLLOW_PROBABILITY = 0.85
 WALK_STEPS = 20
@@ -20,8 +20,8 @@ def components(pairs: DataFrame, min_similarity: float) -> DataFrame:
     flattens each component into a star around its lowest id in about log(n) passes, however long its chains.
     """
     links = pairs.where((F.col("sim") >= min_similarity) & (F.col("item_id") != F.col("neighbor_id")))
-    links = links.select(F.greatest("item_id", "neighbor_id").alias("high"), F.least("item_id", "neighbor_id").alias("low"))
-    links = materialize(links.distinct())
+    ends = ("item_id", "neighbor_id")
+    links = materialize(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     groups = movies_of(pairs).join(links.toDF("item_id", "low"), "item_id", "left")
@@ -52,7 +52,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every movie that points at a lower one has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "item_id"))
-    return ends.groupBy("item_id").agg(F.count("*").alias("n"), F.max("is_high").alias("points")).where("points = 1 AND n > 1").isEmpty()
+    roles = ends.groupBy("item_id").agg(F.count("*").alias("n_links"), F.max("is_high").alias("points"))
+    return roles.where("points = 1 AND n_links > 1").isEmpty()
 
 
 def widen_short_lists(index: NeighborIndex, size: int = defaults.PAGE_SIZE, max_hops: int = 3) -> DataFrame:
@@ -61,8 +62,8 @@ def widen_short_lists(index: NeighborIndex, size: int = defaults.PAGE_SIZE, max_
     A path's strength is the product of its similarities. Paths are merged per destination after each step,
     and the last step keeps only those that could still enter the list.
     """
-    starts = index.lists.where(F.size("neighbor_ids") < size).repartition(shuffle_width(index.lists.sparkSession), "item_id")
-    reached = lists_to_edges(starts).select("item_id", "neighbor_id", F.col("sim").alias("strength"), F.lit(1).alias("hops"))
+    starts = spread(index.lists.where(F.size("neighbor_ids") < size), "item_id")
+    reached = lists_to_edges(starts).selectExpr("item_id", "neighbor_id", "sim AS strength", "1 AS hops")
     order = best_first("strength", "neighbor_id")
     for hop in range(2, max_hops + 1):
         frontier, is_wanted = reached, F.col("next_id") != F.col("item_id")
@@ -72,7 +73,8 @@ def widen_short_lists(index: NeighborIndex, size: int = defaults.PAGE_SIZE, max_
             bar = F.col("strength") - 2 * 10.0**-defaults.RANK_DECIMALS
             frontier = reached.join(bars.select("item_id", bar.alias("bar")), "item_id", "left")
             is_wanted &= F.col("bar").isNull() | (F.col("strength") * F.col("sim") >= F.col("bar"))
-        steps = to_rows(index.attach(frontier, "neighbor_id", "inner", ids="neighbor_ids", sims="sims"), next_id="ids", sim="sims")
+        onward = index.attach(spread(frontier, "item_id"), "neighbor_id", "inner", ids="neighbor_ids", sims="sims")
+        steps = to_rows(onward, next_id="ids", sim="sims")
         steps = steps.where(is_wanted).select("item_id", "next_id", F.col("strength") * F.col("sim"), F.lit(hop))
         reached = reached.union(steps).groupBy("item_id", "neighbor_id")
         reached = reached.agg(F.max("strength").alias("strength"), F.min("hops").alias("hops"))
@@ -85,24 +87,29 @@ def walk_weights(
     """PageRank over each movie's `k` strongest edges, weighted by similarity, as `item_id, weight, in_degree`.
 
     The weights add up to 1, so whatever does not flow along an edge is the share that all movies get alike.
-    That makes each step one join, one aggregation and one sum.
+    A step therefore carries forward only what flowed, and adds up that `base` share from the flows' total.
     """
-    edges = materialize(strongest_edges(pairs, k).drop("rank"))
-    outflow = edges.groupBy("item_id").agg(F.sum("sim").alias("outflow"))
-    edges = materialize(edges.join(outflow, "item_id").select("item_id", "neighbor_id", (follow * F.col("sim") / F.col("outflow")).alias("share")))
-    movies = materialize(movies_of(pairs))
+    edges, movies = concurrently(
+        pairs.sparkSession,
+        lambda: _with_shares(strongest_edges(pairs, k), follow),
+        lambda: materialize(movies_of(pairs)),
+    )
     n_movies = max(movies.count(), 1)
 
+    def weighted(rows: DataFrame, received: DataFrame) -> DataFrame:
+        base = received.agg((1 - F.zeroifnull(F.sum("received"))) / n_movies).scalar()
+        return rows.join(received, "item_id", "left").withColumn("weight", F.zeroifnull("received") + base)
+
     received = movies.limit(0).withColumn("received", F.lit(0.0))
-    weight = F.lit(1 / n_movies)
     for _ in range(steps):
-        flows = edges.join(received, "item_id", "left").groupBy(F.col("neighbor_id").alias("item_id"))
-        received = materialize(flows.agg(F.sum(weight * F.col("share")).alias("received")))
-        flowed = received.agg(F.sum("received")).first()[0] or 0.0
-        weight = F.zeroifnull("received") + (1 - flowed) / n_movies
+        flows = weighted(edges, received).groupBy("neighbor_id").agg(F.expr("sum(weight * share)"))
+        received = materialize(flows.toDF("item_id", "received"))
     in_degrees = edges.groupBy(F.col("neighbor_id").alias("item_id")).count()
-    return (
-        movies.join(received, "item_id", "left")
-        .join(in_degrees, "item_id", "left")
-        .select("item_id", weight.alias("weight"), F.zeroifnull("count").alias("in_degree"))
-    )
+    weights = weighted(movies, received).join(in_degrees, "item_id", "left")
+    return weights.select("item_id", "weight", F.zeroifnull("count").alias("in_degree"))
+
+
+def _with_shares(edges: DataFrame, follow: float) -> DataFrame:
+    """The share of a movie's weight that each of its few edges carries."""
+    share = follow * F.col("sim") / F.sum("sim").over(Window.partitionBy("item_id"))
+    return materialize(edges.select("item_id", "neighbor_id", share.alias("share")))

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, TimestampType
+
+_IMAGES = {LongType: F.bitwise_not, StringType: lambda key: key.cast("binary"), TimestampType: F.unix_micros}
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -10,9 +13,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the partitions of hot
     keys. It can only split when both sides come straight out of a shuffle and nothing downstream relies on
     the join's partitioning, which fails as soon as an aggregation or window on the same key adjoins the
-    join. Joining on a hash of the key as well gives the join a partitioning of its own.
+    join. Joining on a one-to-one image of the key gives the join a partitioning of its own.
+
+    `how` is 'inner' or one of the left joins. The first key column is a bigint, a string or a timestamp.
     """
-    keys = [key] if isinstance(key, str) else key
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    first, *others = [key] if isinstance(key, str) else key
+    image = _IMAGES[type(rows.schema[first].dataType)](F.col(first))
+    found = table.select(image.alias("_key"), *(name for name in table.columns if name != first))
+    return rows.withColumn("_key", image).join(found, ["_key", *others], how).drop("_key")

@@ -1,8 +1,7 @@
 """Fit the vectors of one side of a factor model while the other side stays fixed."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
@@ -12,9 +11,9 @@ from reelrank.operators.joins import lookup
 OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
 
 
-def rating_totals(ratings: DataFrame, *extra) -> DataFrame:
+def rating_totals(ratings: DataFrame) -> DataFrame:
     """Collapse repeated ratings to `user_id, item_id, n, total`, which is all that a fit needs of them."""
-    return ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"), *extra)
+    return ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
 
 def refit(
@@ -37,16 +36,17 @@ def refit(
     upper = np.triu_indices(rank)
     weight, target = ("total", "(1 + total)") if implicit else ("n", "total")
 
-    def products(scale: str) -> str:
-        return ", ".join(f"sum({scale} * features[{i}] * features[{j}])" for i, j in zip(*upper))
+    def gram(scale: str) -> Column:
+        sums = (f"sum({scale} * features[{i}] * features[{j}])" for i, j in zip(*upper))
+        return F.expr(f"array({', '.join(sums)})")
 
-    moments = ", ".join(f"sum({target} * features[{i}])" for i in range(rank))
+    moments = F.array(*(F.expr(f"sum({target} * features[{i}])") for i in range(rank)))
     equations = (
         lookup(totals, fixed.select(OTHER_SIDE[side], "features"), OTHER_SIDE[side])
         .groupBy(side)
-        .agg(F.sum("n").alias("n_ratings"), F.expr(f"array({products(weight)}) AS gram"), F.expr(f"array({moments}) AS moments"))
+        .agg(F.sum("n").alias("n_ratings"), gram(weight).alias("gram"), moments.alias("moments"))
     )
-    unrated = np.array(fixed.selectExpr(f"array({products('1')})").first()[0], dtype=float) if implicit else 0.0
+    unrated = np.array(fixed.agg(gram("1")).first()[0], dtype=float) if implicit else 0.0
 
     def solve(batches):
         for rows in batches:

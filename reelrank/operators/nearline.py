@@ -6,7 +6,8 @@ c is a strong neighbour of h. Over a candidate's evidence,
     score = mean(sim * rating) + log2(max(likes, 1)) - log2(max(dislikes, 1))
 
 and a candidate without evidence has no score. The score needs only a few sums per user and movie, so a
-history is held as `user_id, item_id, n, likes, total`, however often a movie was rated.
+history is held as `user_id, item_id, n, likes, total`, however often a movie was rated. Rows of the same
+user and movie simply add up.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,10 @@ from reelrank.functions.numbers import rank_key
 from reelrank.operators.joins import lookup
 from reelrank.operators.neighbors import NeighborIndex
 from reelrank.operators.ranking import best_first, to_rows, top_k
+from reelrank.runtime import spread
 
+_CANDIDATE = ["user_id", "candidate_id"]
+_FIRST_ID = -(2**63)
 _SIGNATURE_WORDS = 3
 
 
@@ -33,7 +37,7 @@ class Rule:
     exclude_rated: bool = True
 
     def is_evidence(self) -> Column:
-        """Whether a row of `spread_to_neighbors` counts for its candidate."""
+        """Whether a row of `fan_out` counts for its candidate."""
         return F.col("neighbor_rank").between(1, self.neighbors) & (F.col("sim") > self.evidence_similarity)
 
 
@@ -68,23 +72,51 @@ def last_events(events: DataFrame) -> DataFrame:
     )
 
 
+def last_scoring_events(events: DataFrame, earlier: DataFrame, index: NeighborIndex, rule: Rule) -> DataFrame:
+    """Like `last_events`, but each user's last event that scores anything, given their `earlier` history.
+
+    A candidate can score from its first evidence until it is rated, so it is enough to know, per user and
+    candidate, when the evidence began and which event last offered it.
+    """
+    before_all = F.lit(_FIRST_ID).alias("event_id")
+    moments = events.select("user_id", "item_id", "event_id").union(earlier.select("user_id", "item_id", before_all))
+    offers = fan_out(spread(moments, *moments.columns), index)
+    if rule.exclude_rated:
+        first_ratings = moments.groupBy("user_id", F.col("item_id").alias("candidate_id"))
+        offers = lookup(offers, first_ratings.agg(F.min("event_id").alias("rated_at")), _CANDIDATE, "left")
+        offers = offers.where("rated_at IS NULL OR event_id < rated_at")
+    spans = offers.where(F.col("neighbor_rank").between(1, rule.neighbors)).groupBy(_CANDIDATE)
+    spans = spans.agg(
+        F.min(F.when(rule.is_evidence(), F.col("event_id"))).alias("evident_at"),
+        F.max("event_id").alias("event_id"),
+        F.max_by("item_id", "event_id").alias("item_id"),
+    )
+    return last_events(spans.where((F.col("event_id") >= F.col("evident_at")) & (F.col("event_id") > _FIRST_ID)))
+
+
 def newest_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's rating with the greatest `epoch_s`, ties by lower movie, as `user_id, trigger_item_id`."""
     newest = F.struct("epoch_s", F.bitwise_not("item_id"))
     return ratings.groupBy("user_id").agg(F.max_by("item_id", newest).alias("trigger_item_id"))
 
 
-def spread_to_neighbors(rows: DataFrame, index: NeighborIndex) -> DataFrame:
-    """Repeat each row for every neighbour of its movie, adding `candidate_id, neighbor_rank, sim`.
+def fan_out(rows: DataFrame, index: NeighborIndex, among: Column | None = None) -> DataFrame:
+    """Repeat each row for its movie's neighbours, or those `among` an array, with `candidate_id, neighbor_rank, sim`.
 
     The movie itself comes too, at rank 0 and without a similarity. That row tells a later aggregation that
     the candidate has been rated, which saves an anti-join against the history.
     """
     listed = index.attach(rows, "item_id", "left", neighbor_ids="neighbor_ids", sims="sims")
-    members = F.coalesce(F.array_prepend("neighbor_ids", F.col("item_id")), F.array("item_id"))
-    return listed.select("*", F.posexplode(members).alias("neighbor_rank", "candidate_id")).select(
-        *rows.columns, "candidate_id", "neighbor_rank", F.get("sims", F.col("neighbor_rank") - 1).alias("sim")
-    )
+    members = F.coalesce(F.concat(F.array("item_id"), "neighbor_ids"), F.array("item_id"))
+    if among is None:
+        repeated = listed.select("*", F.posexplode(members).alias("neighbor_rank", "candidate_id"))
+    else:
+        rank = F.zeroifnull(F.array_position("neighbor_ids", F.col("candidate_id"))).cast("int")
+        repeated = listed.withColumn("candidate_id", F.explode(F.array_intersect(members, among)))
+        # Coming out of a generator, the rank is searched for once instead of at every use.
+        repeated = repeated.withColumn("neighbor_rank", F.explode(F.array(rank)))
+    sim = F.get("sims", F.col("neighbor_rank") - 1)
+    return repeated.select(*rows.columns, "candidate_id", "neighbor_rank", sim.alias("sim"))
 
 
 def candidates(triggers: DataFrame, index: NeighborIndex, seen: DataFrame) -> DataFrame:
@@ -103,9 +135,10 @@ def evidence(
     Each history row meets its user's candidates as one array, so neighbours that are no candidates are
     dropped before anything is shuffled.
     """
-    offered = index.attach(lookup(history, triggers, "user_id"), "trigger_item_id", "inner", offer="neighbor_ids")
-    is_candidate = F.array_position("offer", F.col("candidate_id")).between(1, rule.neighbors)
-    terms = spread_to_neighbors(offered, index).where((rule.is_evidence() | (F.col("neighbor_rank") == 0)) & is_candidate)
+    rated = spread(lookup(history, triggers, "user_id"), "user_id", "item_id")
+    offered = index.attach(rated, "trigger_item_id", "inner", offer="neighbor_ids")
+    terms = fan_out(offered, index, among=F.slice("offer", 1, rule.neighbors))
+    terms = terms.where(rule.is_evidence() | (F.col("neighbor_rank") == 0))
     scored = _weigh(terms, triggers.columns, *extra)
     return scored.where(~F.col("already_rated")) if rule.exclude_rated else scored
 
@@ -134,7 +167,8 @@ def score_pairs(history: DataFrame, pairs: DataFrame, index: NeighborIndex, rule
 
     words = range(_SIGNATURE_WORDS)
     signatures = pairs.groupBy("user_id").agg(*(F.bit_or(bit("item_id", word)).alias(f"word_{word}") for word in words))
-    terms = spread_to_neighbors(lookup(history, signatures, "user_id"), index).where(rule.is_evidence())
+    rated = spread(lookup(history, signatures, "user_id"), "user_id", "item_id")
+    terms = fan_out(rated, index).where(rule.is_evidence())
     for word in words:
         terms = terms.where(F.col(f"word_{word}").bitwiseAND(bit("candidate_id", word)) != 0)
     return lookup(pairs, _weigh(terms, ["user_id"]).select("user_id", "item_id", "score"), ["user_id", "item_id"])

@@ -90,7 +90,7 @@ def uncut_edges(lists: DataFrame) -> DataFrame:
     return entries.select("item_id", rank.alias("rank"), "entry.neighbor_id", "entry.sim", "list_size")
 
 
-def cut_losses(pairs: DataFrame, lists: DataFrame, evidence_similarity: float = defaults.EVIDENCE_SIMILARITY) -> DataFrame:
+def cut_losses(pairs: DataFrame, lists: DataFrame, strong_above: float = defaults.EVIDENCE_SIMILARITY) -> DataFrame:
     """Per movie, what cutting `pairs` to `lists` dropped, and how many kept neighbours do not list it back."""
     edges = lists.select("item_id", F.explode("neighbor_ids").alias("neighbor_id"))
     one_way = edges.join(edges.toDF("neighbor_id", "item_id"), ["item_id", "neighbor_id"], "left_anti")
@@ -102,15 +102,13 @@ def cut_losses(pairs: DataFrame, lists: DataFrame, evidence_similarity: float =
             "neighbor_ids",
             (F.col("n_pairs") - F.size("neighbor_ids")).alias("n_cut"),
             F.array_min("sims").alias("min_sim"),
-            F.size(F.filter("sims", lambda sim: sim > evidence_similarity)).cast("bigint").alias("n_strong"),
+            F.size(F.filter("sims", lambda sim: sim > strong_above)).cast("bigint").alias("n_strong"),
             F.zeroifnull("n_one_way").alias("n_one_way"),
         )
     )
 
 
-def extend_with_new_movies(
-    pairs: DataFrame, items: DataFrame, rank: int, k: int = defaults.NEIGHBORS, min_similarity: float = defaults.MIN_SIMILARITY
-) -> DataFrame:
+def extend_with_new_movies(pairs: DataFrame, items: DataFrame, rank: int, k: int, min_similarity: float) -> DataFrame:
     """Ranked edges after adding the movies that have a vector but no pair, with the flag `is_added`.
 
     Only the new movies are searched for; each pair found enters the lists of both its movies.

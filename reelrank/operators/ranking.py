@@ -15,13 +15,13 @@ def best_first(score: str, tie_break: str, decimals: int = defaults.RANK_DECIMAL
     return [rank_key(F.col(score), decimals).desc(), F.col(tie_break).asc()]
 
 
-def top_k(rows: DataFrame, group: list[str], order: list[Column], k: int) -> DataFrame:
-    """The first `k` rows of each group with their `rank`.
+def top_k(rows: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
+    """The first `k` rows of each group, with their rank from 1 in a new column.
 
     Spark cuts every group to `k` rows per task before the shuffle, so the size of a group does not matter.
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.withColumn(name, rank).where(F.col(name) <= k)
 
 
 def leaders(rows: DataFrame, order: list[Column], n: int) -> DataFrame:

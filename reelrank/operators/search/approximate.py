@@ -3,21 +3,24 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.vectors import has_direction
 from reelrank.kernels import arrays
 from reelrank.operators.ranking import best_first, to_rows, top_k
 from reelrank.operators.search.blocks import LISTS, Ask, block_of, top_in_block, vectors_of
 from reelrank.operators.search.broadcast import BroadcastIndex
 from reelrank.operators.search.cells import CellIndex, hash_sample
+from reelrank.runtime import concurrently
 
 RECALL = 0.97
 MIN_CELL_ROWS = 128
 CALIBRATION_QUERIES = 512
 
 
-def approximate_top(queries: DataFrame, targets: DataFrame, ask: Ask, is_cosine: bool, recall: float = RECALL) -> DataFrame:
+def approximate_top(queries: DataFrame, targets: DataFrame, ask: Ask, is_cosine: bool, recall: float) -> DataFrame:
     """Like an index's `top`, but each query visits only as many cells as it takes to find `recall` of the truth.
 
     Lists are full and scores are true; only the choice of matches is approximate. Reruns give the same rows.
@@ -25,15 +28,17 @@ def approximate_top(queries: DataFrame, targets: DataFrame, ask: Ask, is_cosine:
     n_targets = targets.count()
     if n_targets <= MIN_CELL_ROWS:
         return BroadcastIndex(targets, is_cosine).top(queries, ask)
-    index = CellIndex(targets, is_cosine, n_targets, max(MIN_CELL_ROWS, 4 * math.isqrt(n_targets)))
-    return index.top(queries, ask, _probes_needed(index, queries, ask, is_cosine, recall))
+    directed = queries.where(has_direction(F.col("features"))).withColumn("floor", F.lit(float(ask.floor)))
+    index, sample = concurrently(
+        targets.sparkSession,
+        lambda: CellIndex(targets, is_cosine, n_targets, max(MIN_CELL_ROWS, 4 * math.isqrt(n_targets))),
+        lambda: hash_sample(directed, directed.count(), CALIBRATION_QUERIES).toArrow().sort_by("id"),
+    )
+    return index.top(queries, ask, _probes_needed(index, sample, ask, is_cosine, recall))
 
 
-def _probes_needed(index: CellIndex, queries: DataFrame, ask: Ask, is_cosine: bool, recall: float) -> int:
-    """Answer a bounded sample of queries exactly, in one pass over the targets, and see how far off the matches lay."""
-    directed = queries.where(F.exists("features", lambda value: value != 0))
-    sample = hash_sample(directed, directed.count(), CALIBRATION_QUERIES).withColumn("floor", F.lit(float(ask.floor)))
-    sample = sample.toArrow().sort_by("id")
+def _probes_needed(index: CellIndex, sample: pa.Table, ask: Ask, is_cosine: bool, recall: float) -> int:
+    """Answer the sampled queries exactly, in one pass over the targets, and see how far off the matches lay."""
     k, skip_self, decimals = ask.k, ask.skip_self, ask.decimals
 
     def answer(batches):
@@ -47,5 +52,6 @@ def _probes_needed(index: CellIndex, queries: DataFrame, ask: Ask, is_cosine: bo
     if not located.num_rows:
         return 1
     place_of_cell = np.argsort(index.cells.by_promise(vectors_of(sample, is_cosine)), axis=1)
-    places = place_of_cell[arrays.find(np.asarray(sample["id"]), np.asarray(located["id"])), np.asarray(located["cell"])]
+    askers = arrays.find(np.asarray(sample["id"]), np.asarray(located["id"]))
+    places = place_of_cell[askers, np.asarray(located["cell"])]
     return int(np.quantile(places, recall, method="higher")) + 1

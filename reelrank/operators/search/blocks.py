@@ -57,8 +57,17 @@ def top_in_block(rows: Rows, block: Vectors, k: int, skip_self: bool, decimals:
         banned = list(own) if banned is None else list(map(np.append, banned, own))
     for members, (row, column, score) in best_matches(queries, block, k, np.asarray(rows["floor"]), banned, decimals):
         answered, sizes = np.unique(row, return_counts=True)
-        columns = [queries.ids[members[answered]], arrays.list_array(block.ids[column], sizes), arrays.list_array(score, sizes)]
-        yield pa.record_batch(columns, ["id", "match_ids", "scores"])
+        yield _lists(queries.ids[members[answered]], block.ids[column], score, sizes)
+
+
+def cut_lists(rows: pa.RecordBatch, k: int, decimals: int) -> pa.RecordBatch:
+    """Order and cut lists that were joined from several blocks' answers."""
+    sizes = arrays.lengths(rows["match_ids"])
+    match_ids, scores = arrays.values(rows["match_ids"]), arrays.values(rows["scores"])
+    by_id = np.argsort(match_ids)
+    row = np.repeat(np.arange(rows.num_rows), sizes)[by_id]
+    best, sizes = by_id[arrays.best_per_row(row, arrays.rank_key(scores[by_id], decimals), k)], np.minimum(sizes, k)
+    return _lists(rows["id"], match_ids[best], scores[best], sizes)
 
 
 def pairs_in_block(rows: Rows, block: Vectors, floor: float) -> Iterator[pa.RecordBatch]:
@@ -70,3 +79,8 @@ def pairs_in_block(rows: Rows, block: Vectors, floor: float) -> Iterator[pa.Reco
         ids, match_ids = queries.ids[row], block.ids[column]
         differ = ids != match_ids
         yield pa.record_batch([ids[differ], match_ids[differ], score[differ]], ["id", "match_id", "score"])
+
+
+def _lists(ids: np.ndarray | pa.Array, match_ids: np.ndarray, scores: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    lists = {"match_ids": arrays.list_array(match_ids, sizes), "scores": arrays.list_array(scores, sizes)}
+    return pa.record_batch({"id": ids, **lists})

@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.matching import Vectors
-from reelrank.operators.joins import lookup
 from reelrank.operators.search.blocks import LISTS, PAIRS, Ask, block_of, pairs_in_block, top_in_block
-from reelrank.runtime import shuffle_width
+from reelrank.runtime import spread
 
 
 class BroadcastIndex:
     """All targets as one block. Each query is answered where it lies, so results need no shuffle."""
 
     def __init__(self, targets: DataFrame, is_cosine: bool):
-        self._spark = targets.sparkSession
         self._target_ids = targets.select(F.col("id").alias("match_id"))
-        self._block = self._spark.sparkContext.broadcast(vars(block_of(targets.toArrow(), is_cosine)))
+        self._block = targets.sparkSession.sparkContext.broadcast(vars(block_of(targets.toArrow(), is_cosine)))
 
     def top(self, queries: DataFrame, ask: Ask) -> DataFrame:
         """Each query's best targets as `id, match_ids, scores`."""
@@ -23,13 +21,13 @@ class BroadcastIndex:
         if ask.excluded is not None:
             # Keeping only real targets bounds every set by the size of the block.
             known = ask.excluded.join(F.broadcast(self._target_ids), "match_id", "left_semi")
-            queries = lookup(queries, known.groupBy("id").agg(F.collect_set("match_id").alias("excluded")), "id", "left")
+            queries = queries.join(known.groupBy("id").agg(F.collect_set("match_id").alias("excluded")), "id", "left")
 
         def answer(batches):
             for rows in batches:
                 yield from top_in_block(rows, Vectors(**block.value), k, skip_self, decimals)
 
-        return self._spread(queries).withColumn("floor", F.lit(float(ask.floor))).mapInArrow(answer, LISTS)
+        return spread(queries, "id").withColumn("floor", F.lit(float(ask.floor))).mapInArrow(answer, LISTS)
 
     def pairs_above(self, queries: DataFrame, floor: float) -> DataFrame:
         """Every pair that reaches the floor as `id, match_id, score`."""
@@ -39,7 +37,4 @@ class BroadcastIndex:
             for rows in batches:
                 yield from pairs_in_block(rows, Vectors(**block.value), floor)
 
-        return self._spread(queries).mapInArrow(answer, PAIRS)
-
-    def _spread(self, queries: DataFrame) -> DataFrame:
-        return queries.repartition(shuffle_width(self._spark), "id")
+        return spread(queries, "id").mapInArrow(answer, PAIRS)

@@ -21,9 +21,9 @@ from reelrank.kernels import arrays
 from reelrank.kernels.clustering import fit_centres, nearest_centres
 from reelrank.kernels.matching import Vectors
 from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import best_first, to_lists, to_rows, top_k
-from reelrank.operators.search.blocks import LISTS, PAIRS, Ask, block_of, pairs_in_block, top_in_block, vectors_of
-from reelrank.runtime import materialize, shuffle_width, task_count
+from reelrank.operators.search import blocks
+from reelrank.operators.search.blocks import LISTS, PAIRS, Ask, block_of, vectors_of
+from reelrank.runtime import materialize, spread, task_count
 
 MAX_CELLS = 4096
 SAMPLE_ROWS_PER_CELL = 48
@@ -108,7 +108,7 @@ class CellIndex:
         cells, k, skip_self, decimals = self.cells, ask.k, ask.skip_self, ask.decimals
 
         def answer(rows, block):
-            return top_in_block(rows, block, k, skip_self, decimals)
+            return blocks.top_in_block(rows, block, k, skip_self, decimals)
 
         def elsewhere(rows, vectors):
             mask = cells.in_reach(vectors, np.asarray(rows["floor"]), probes)
@@ -117,14 +117,12 @@ class CellIndex:
 
         floor = F.lit(float(ask.floor))
         homes = self._route(queries.withColumn("floor", floor), lambda rows, vectors: cells.home(vectors, 2 * k + 1))
-        near = materialize(self._visit(homes, answer, LISTS, ask.excluded))
-        # A lower id wins a tie, so the floor leaves room for every score that rounds like the k-th.
+        near = materialize(_merged(self._visit(homes, answer, LISTS, ask.excluded), k, decimals))
+        # A lower id wins a tie, so the floor leaves room for every score that ties with the k-th.
         reached = near.select("id", (F.get("scores", k - 1) - 2 * 10.0**-decimals).alias("reached"))
         raised = homes.join(reached, "id", "left").withColumn("floor", F.greatest(floor, "reached"))
         far = self._visit(self._route(raised, elsewhere), answer, LISTS, ask.excluded)
-        found = to_rows(near.union(far), match_id="match_ids", score="scores")
-        best = top_k(found, ["id"], best_first("score", "match_id", decimals), k)
-        return to_lists(best, ["id"], match_ids="match_id", scores="score")
+        return _merged(near.union(far), k, decimals)
 
     def pairs_above(self, queries: DataFrame, floor: float) -> DataFrame:
         """Every pair that reaches the floor as `id, match_id, score`."""
@@ -133,7 +131,7 @@ class CellIndex:
             queries.withColumn("floor", F.lit(float(floor))),
             lambda rows, vectors: cells.in_reach(vectors, np.asarray(rows["floor"])),
         )
-        return self._visit(routes, lambda rows, block: pairs_in_block(rows, block, floor), PAIRS)
+        return self._visit(routes, lambda rows, block: blocks.pairs_in_block(rows, block, floor), PAIRS)
 
     def _route(self, queries: DataFrame, choose: Callable[[pa.RecordBatch, Vectors], np.ndarray]) -> DataFrame:
         """Store each query with the array of cells that `choose` marks for it."""
@@ -147,8 +145,8 @@ class CellIndex:
                     chosen = arrays.list_array(np.nonzero(mask)[1], mask.sum(axis=1))
                     yield rows.select(["id", "features", "floor"]).append_column("cells", chosen)
 
-        spread = queries.repartition(shuffle_width(self._spark), "id")
-        return materialize(spread.mapInArrow(route, "id bigint, features array<double>, floor double, cells array<bigint>"))
+        schema = "id bigint, features array<double>, floor double, cells array<bigint>"
+        return materialize(spread(queries, "id").mapInArrow(route, schema))
 
     def _visit(self, routes: DataFrame, answer: Callable, schema: str, excluded: DataFrame | None = None) -> DataFrame:
         """Bring each shard of a cell's visitors together with each piece of its members."""
@@ -186,3 +184,10 @@ class CellIndex:
         n_pieces, n_shards = -(-self.cells.sizes // self._piece_rows), -(-visits // self._shard_rows)
         layout = pa.table({"cell": np.arange(len(visits)), "n_pieces": n_pieces, "n_shards": n_shards})
         return self._spark.createDataFrame(layout).where("n_shards > 0"), int(n_pieces @ n_shards)
+
+
+def _merged(lists: DataFrame, k: int, decimals: int) -> DataFrame:
+    """One list per query from its lists per piece."""
+    parts = lists.groupBy("id").agg(F.collect_list(F.struct("match_ids", "scores")).alias("parts"))
+    joined = parts.select("id", *(F.flatten(f"parts.{name}").alias(name) for name in ("match_ids", "scores")))
+    return joined.mapInArrow(lambda batches: (blocks.cut_lists(rows, k, decimals) for rows in batches), LISTS)

@@ -30,6 +30,13 @@ def nearline_recommend(
     return nearline.best_per_user(scored, n).select("user_id", "rank", "item_id", "score")
 
 
+def nearline_keep_rated(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, n: int = defaults.PAGE_SIZE
+) -> DataFrame:
+    """Rank the `n` best neighbours of each user's latest movie, those they have rated included, for rewatching."""
+    return nearline_recommend(spark, data_dir, out_dir=out_dir, n=n, rule=KEEP_RATED_RULE)
+
+
 def nearline_candidates(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """List the neighbours of each user's latest movie that neither their events nor their history holds."""
     workspace = Workspace(spark, data_dir, out_dir)

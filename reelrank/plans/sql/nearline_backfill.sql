@@ -1,7 +1,8 @@
-WITH offered AS (
+WITH newest AS (
+    SELECT user_id, first(item_id ORDER BY epoch_s DESC NULLS LAST, item_id) AS item_id FROM valid_ratings GROUP BY 1
+), offered AS (
     SELECT user_id, neighbor_id AS item_id, t.item_id AS trigger_item_id
-    FROM (SELECT user_id, first(item_id ORDER BY epoch_s DESC NULLS LAST, item_id) AS item_id FROM valid_ratings GROUP BY 1) t
-    JOIN index_edges USING (item_id)
+    FROM newest t JOIN index_edges USING (item_id)
 ), scored AS (
     SELECT c.user_id, c.item_id, trigger_item_id,
         avg(sim * rating) + log2(greatest(count_if(rating >= 3), 1)) - log2(greatest(count_if(rating < 3), 1)) AS score

@@ -2,7 +2,7 @@ WITH RECURSIVE nodes AS (
     SELECT item_id, count(*) OVER () AS n, item_id NOT IN (SELECT item_id FROM index_edges) AS is_dead_end
     FROM (SELECT item_id FROM item_similarities UNION SELECT neighbor_id FROM item_similarities)
 ), shares AS (
-    SELECT item_id, neighbor_id, sim / sum(sim) OVER (PARTITION BY item_id) AS share, 0.0 AS leak FROM index_edges
+    SELECT item_id, neighbor_id, sim / sum(sim) OVER (PARTITION BY item_id) AS share, 0::DOUBLE AS leak FROM index_edges
     UNION ALL
     SELECT item_id, item_id, 0, is_dead_end::INT / n FROM nodes
 ), walk AS (

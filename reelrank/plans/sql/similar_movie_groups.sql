@@ -1,5 +1,7 @@
 WITH RECURSIVE links AS (
-    SELECT item_id, neighbor_id, sim FROM item_similarities UNION SELECT neighbor_id, item_id, sim FROM item_similarities
+    SELECT item_id, neighbor_id, sim FROM item_similarities
+    UNION
+    SELECT neighbor_id, item_id, sim FROM item_similarities
 ), reached AS (
     SELECT DISTINCT item_id, item_id AS origin FROM links
     UNION

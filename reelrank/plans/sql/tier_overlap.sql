@@ -1,4 +1,5 @@
-SELECT user_id, n_nearline, n_offline, n_nearline + n_offline - n_either AS n_shared, n_shared / nullif(n_either, 0) AS jaccard
+SELECT user_id, n_nearline, n_offline, n_nearline + n_offline - n_either AS n_shared,
+    n_shared / nullif(n_either, 0) AS jaccard
 FROM (
     SELECT l.key_user AS user_id,
         count(DISTINCT item_id) FILTER (l.key_tier = 'nearline') AS n_nearline,

@@ -1,5 +1,7 @@
 SELECT feed, line_id,
-    list_transform([record.a, record.b, record.c], lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')) AS fields
+    list_transform(
+        [record.a, record.b, record.c], lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')
+    ) AS fields
 FROM (
     SELECT *, regexp_extract(
         regexp_replace(raw_line, '\r$', ''),

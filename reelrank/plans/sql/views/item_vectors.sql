@@ -1,2 +1,3 @@
-SELECT item_id, features FROM item_factors
-WHERE len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10
+SELECT item_id, finite AS features
+FROM (SELECT *, list_filter(features, lambda x: isfinite(x)) AS finite FROM item_factors WHERE len(features) = 10)
+WHERE len(finite) = 10

@@ -1,4 +1,5 @@
-SELECT *, if(regexp_full_match(split_part(piece, ',', 1), '\d{1,18}'), split_part(piece, ',', 1), NULL)::BIGINT AS item_id,
+SELECT *,
+    if(regexp_full_match(split_part(piece, ',', 1), '\d{1,18}'), split_part(piece, ',', 1), NULL)::BIGINT AS item_id,
     CASE
         WHEN regexp_full_match(piece, '\d{1,18},-?\d+(\.\d+)?([eE][-+]?\d+)?')
             AND isfinite(try_cast(split_part(piece, ',', 2) AS DOUBLE))

@@ -1,7 +1,8 @@
 SELECT line_id, ts,
     CASE
         WHEN regexp_full_match(raw_line, '\d{1,18} \d{1,18} -?\d+(\.\d+)? *') THEN 'rating'
-        WHEN len(tokens) = 2 AND raw_line[1] = 'Q' THEN if(regexp_full_match(tokens[2], '\d{1,18}'), 'refresh', 'bad_number')
+        WHEN len(tokens) = 2 AND raw_line[1] = 'Q'
+            THEN if(regexp_full_match(tokens[2], '\d{1,18}'), 'refresh', 'bad_number')
         WHEN len(tokens) = 3 THEN 'bad_number'
         ELSE 'token_count'
     END AS kind,

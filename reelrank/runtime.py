@@ -25,13 +25,14 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="reelrank-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -62,23 +63,20 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """Enough tasks to keep every core busy and to give none much more than `rows_per_task`."""
     return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task)))
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The partition count for a stage whose cost lies in computation, which must not be coalesced by size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows evenly over all cores, for a step whose cost the size of its input does not show.
+
+    Adaptive execution would merge such small partitions, and Spark drops a repartition on the very columns
+    that the rows are already partitioned by. Partitioning by their hash avoids both.
+    """
+    spark = rows.sparkSession
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(width, F.xxhash64(*columns))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

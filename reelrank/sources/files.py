@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +29,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a pattern, last name first. Only those that the caller consumes are fetched."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    statuses = system.globStatus(location) or ()
+    return (statuses[at].getPath().toString() for at in reversed(range(len(statuses))))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -54,7 +54,9 @@ WIRE_RATINGS = TableSpec("wire_ratings", "line_id bigint, ts timestamp, user_id
 WIRE_REFRESHES = TableSpec("wire_refreshes", "line_id bigint, ts timestamp, user_id bigint")
 REFRESH_REQUESTS = TableSpec("refresh_requests", "user_id bigint, n_requests bigint, last_line_id bigint", _USER)
 NEARLINE_LISTS = TableSpec("nearline/lists", f"{_SCORED_LIST}, event_id bigint, index_version int", _USER)
-NEARLINE_BATCHES = TableSpec("nearline/batches", "batch_id bigint, n_events bigint, n_rejected bigint, index_version int")
+NEARLINE_BATCHES = TableSpec(
+    "nearline/batches", "batch_id bigint, n_events bigint, n_rejected bigint, index_version int"
+)
 RECENT_LISTS = TableSpec(
     "recent_lists",
     f"{_SCORED_LIST}, events array<struct<ts:timestamp,event_id:bigint,item_id:bigint,rating:double>>",
@@ -80,9 +82,13 @@ HOURLY_ERROR = TableSpec(
     ("window_start",),
 )
 SHOWN_LISTS = TableSpec("attribution/shown", "cache_key string, ts timestamp, request_id bigint, tier string")
-LISTED_EVENTS = TableSpec("attribution/events", "cache_key string, ts timestamp, event_id bigint, pos int, liked boolean")
+LISTED_EVENTS = TableSpec(
+    "attribution/events", "cache_key string, ts timestamp, event_id bigint, pos int, liked boolean"
+)
 CREDITS = TableSpec(
-    "attribution/credits", "event_id bigint, request_id bigint, tier string, pos int, liked boolean, shown_at timestamp", ("event_id",)
+    "attribution/credits",
+    "event_id bigint, request_id bigint, tier string, pos int, liked boolean, shown_at timestamp",
+    ("event_id",),
 )
 
 

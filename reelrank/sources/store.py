@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.packing import OFFLINE_SUFFIX
+from reelrank.functions.packing import OFFLINE_SUFFIX, nearline_key, pack_scored
 from reelrank.runtime import concurrently
 from reelrank.sources import schemas
 from reelrank.sources.table import Table
@@ -52,3 +52,12 @@ class ServingStore:
 def batch_entries(entries: DataFrame) -> DataFrame:
     """Entries as a batch job stores them: caused by no stream line."""
     return entries.select("cache_key", "cache_value", F.lit(None).alias("line_id"))
+
+
+def stream_entries(lists: DataFrame) -> DataFrame:
+    """Nearline lists of `user_id, item_ids, scores` as a stream stores them, with the `event_id` that caused each."""
+    return lists.select(
+        nearline_key(F.col("user_id")).alias("cache_key"),
+        pack_scored(F.col("item_ids"), F.col("scores")).alias("cache_value"),
+        F.col("event_id").alias("line_id"),
+    )

@@ -1,15 +1,18 @@
 """Replace, append and upsert on plain Parquet."""
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from reelrank.operators.joins import lookup
+from reelrank.operators.ranking import top_k
+from reelrank.sources import files
 from reelrank.sources.versions import Version, Versions
 
-COMPACT_AFTER = 12
+COMPACTION_INTERVAL = 12
+MAX_CHANGE_FOLDERS = 360
 
 
 @dataclass(frozen=True)
@@ -24,16 +27,18 @@ class TableSpec:
 class Table:
     """A table made of its last full version and the changes written since; the newest row of a key wins.
 
-    A write may carry a label, such as the id of a micro-batch. Writing under a label that is already
-    committed does nothing, which makes retries harmless.
+    A write may carry a label of the form `<writer>.<number>`, such as a stream's id and its micro-batch.
+    Repeating a writer's last label does nothing, which makes retries harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self, spark: SparkSession, folder: str, spec: TableSpec, compaction_interval: int = COMPACTION_INTERVAL
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(spec.schema)
         self.key = list(spec.key)
         self.versions = Versions(spark, f"{folder}/{spec.name}")
-        self.compact_after = compact_after
+        self._compaction_interval = compaction_interval
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -45,62 +50,76 @@ class Table:
         `matching` holds some of the key columns and narrows the read to those values before versions are
         merged. `before` shows the table as it was before the write with that label.
         """
-        live = _live(_until(self.versions.committed(), before))
+        live = self._live(self._written_as(before))
         if not live:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        def scan(versions: list[Version]) -> DataFrame:
+            rows = self._scan(*versions)
+            return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
 
         if len(live) == 1 or not self.key:
-            return narrowed(self._scan(*live)).select(self.schema.names)
-        changes = narrowed(
-            reduce(DataFrame.union, (self._scan(v).withColumn("_version", F.lit(v.number)) for v in live[1:]))
-        )
-        untouched = narrowed(self._scan(live[0])).join(changes, self.key, "left_anti")
+            return scan(live).drop("_version")
+        changes = scan(live[1:])
+        untouched = scan(live[:1]).join(changes, self.key, "left_anti")
         if len(live) > 2:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            changes = top_k(changes, self.key, [F.desc("_version")], 1, "_age")
         return untouched.select(self.schema.names).union(changes.select(self.schema.names))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the whole table. Returns them as stored."""
-        return self._scan(self._write(rows, True, label))
+        return self._write(rows, True, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows. Returns them as stored."""
-        return self._scan(self._write(rows, False, label))
+        return self._write(rows, False, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key. Returns them as stored.
 
-        Only the changes are written; every `compact_after` writes they are folded into a new full version.
+        Only the changes are written. They are folded into a new full version once they are about as large
+        as the last one, so a large table is not rewritten for the sake of a few small changes.
         """
         written = self.append(rows, label)
-        if len(_live(self.versions.committed())) > self.compact_after:
-            self.replace(self.read())
+        base, *changes = self._live()
+        if changes and len(changes) % self._compaction_interval == 0:
+            base_bytes, *change_bytes = (files.size_in_bytes(self.spark, version.path) for version in (base, *changes))
+            if 2 * sum(change_bytes) >= base_bytes or len(changes) >= MAX_CHANGE_FOLDERS:
+                self.replace(self.read())
         return written
 
-    def _write(self, rows: DataFrame, is_full: bool, label: str | None) -> Version:
-        if label is not None:
-            for version in self.versions.committed():
-                if version.label == label:
-                    return version
-        version = self.versions.begin(is_full, label)
-        rows.select([F.col(field.name).cast(field.dataType) for field in self.schema]).write.parquet(version.path)
-        self.versions.commit(version)
-        return version
+    def superseded(self) -> list[str]:
+        """The folders that new reads no longer use, for the storage's retention policy to expire."""
+        return [version.path for version in self.versions.newest_first()][len(self._live()) :]
+
+    def _live(self, before: Version | None = None) -> list[Version]:
+        """The last full version and those after it, oldest first."""
+        live = []
+        for version in self.versions.newest_first():
+            if before is None or version.number < before.number:
+                live.append(version)
+                if version.is_full:
+                    break
+        return live[::-1]
+
+    def _written_as(self, label: str | None) -> Version | None:
+        """The writer's last version, if it has this very label."""
+        if label is None:
+            return None
+        writer = label.rpartition(".")[0] + "."
+        last = next((version for version in self.versions.newest_first() if version.label.startswith(writer)), None)
+        return last if last and last.label == label else None
+
+    def _write(self, rows: DataFrame, is_full: bool, label: str | None) -> DataFrame:
+        version = self._written_as(label)
+        if version is None:
+            version = self.versions.begin(is_full, label)
+            columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+            rows.select(*columns, F.lit(version.number).alias("_version")).write.parquet(version.path)
+            self.versions.commit(version)
+        return self._scan(version).drop("_version")
 
     def _scan(self, *versions: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
-
-
-def _until(versions: list[Version], label: str | None) -> list[Version]:
-    labels = [version.label for version in versions]
-    return versions[: labels.index(label)] if label is not None and label in labels else versions
-
-
-def _live(versions: list[Version]) -> list[Version]:
-    start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
-    return versions[start:]
+        stored = StructType([*self.schema, StructField("_version", IntegerType())])
+        return self.spark.read.schema(stored).parquet(*(version.path for version in versions))

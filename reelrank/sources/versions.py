@@ -6,6 +6,7 @@ Each output takes one writer at a time.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,7 +31,7 @@ class Version:
     path: str
     number: int
     is_full: bool
-    label: str | None
+    label: str
 
     @classmethod
     def at(cls, path: str) -> "Version":
@@ -38,7 +39,7 @@ class Version:
         name = _FOLDER.fullmatch(path.rsplit("/", 1)[-1])
         if name is None:
             raise ValueError(f"{path} is not a version folder")
-        return cls(path, int(name["number"]), name["kind"] == "full", name["label"])
+        return cls(path, int(name["number"]), name["kind"] == "full", name["label"] or "")
 
 
 class Versions:
@@ -48,19 +49,18 @@ class Versions:
         self.spark = spark
         self.path = path
 
-    def committed(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/v[0-9]*/{SUCCESS}")
-        return [Version.at(marker.removesuffix(f"/{SUCCESS}")) for marker in markers]
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions. Each is checked only when it is reached, so old ones cost nothing."""
+        return (Version.at(path) for path in self._folders() if files.exists(self.spark, f"{path}/{SUCCESS}"))
 
     def latest(self) -> Version | None:
         """The newest complete version."""
-        return next(reversed(self.committed()), None)
+        return next(self.newest_first(), None)
 
     def begin(self, is_full: bool = True, label: str | None = None) -> Version:
         """Name the next folder, passing over any that a failed attempt left behind."""
-        taken = files.glob(self.spark, f"{self.path}/v[0-9]*")
-        number = Version.at(taken[-1]).number + 1 if taken else 1
+        last = next(self._folders(), None)
+        number = Version.at(last).number + 1 if last else 1
         suffix = f"-{checked_name(label)}" if label else ""
         return Version.at(f"{self.path}/v{number:09d}-{'full' if is_full else 'part'}{suffix}")
 
@@ -69,3 +69,6 @@ class Versions:
         marker = f"{version.path}/{SUCCESS}"
         if not files.exists(self.spark, marker):
             files.write_text(self.spark, marker, "")
+
+    def _folders(self) -> Iterator[str]:
+        return files.glob_backwards(self.spark, f"{self.path}/v[0-9]*")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank import defaults
 from reelrank.functions.ratings import is_valid_event
-from reelrank.operators import nearline, replay, similarity
+from reelrank.operators import nearline, similarity
 from reelrank.operators.joins import lookup
 from reelrank.operators.nearline import STANDARD_RULE, Rule
 from reelrank.operators.neighbors import NeighborIndex
@@ -15,6 +15,7 @@ from reelrank.operators.recommend import ranked_movies
 from reelrank.runtime import concurrently, materialize
 from reelrank.sources import schemas
 from reelrank.sources.inputs import stream_input
+from reelrank.sources.store import stream_entries
 from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, invalid_events, start_stream
 from reelrank.streaming.playback import AT_ONCE, Playback
 from reelrank.streaming.state import LiveIndex, RatingHistory
@@ -30,30 +31,35 @@ def start_nearline_recommender(
     *,
     trigger: str = defaults.TRIGGER,
     max_lateness: str | None = None,
+    serve: bool = False,
     rule: Rule = STANDARD_RULE,
 ) -> StreamingQuery:
     """Keep each user's rating history and publish the list of their last event that scored anything.
 
     A neighbour index published to the workspace takes effect with the next micro-batch. The history does not
-    depend on the index, so it carries over.
+    depend on the index, so it carries over. With `serve`, the lists also go into the serving store.
     """
     index, history = LiveIndex(workspace), RatingHistory(workspace, NAME, rule)
     lists, batches = workspace.table(schemas.NEARLINE_LISTS), workspace.table(schemas.NEARLINE_BATCHES)
     rejects = workspace.table(schemas.rejected_events(NAME))
+    store = workspace.store() if serve else None
+
+    def publish(results: DataFrame, label: str) -> None:
+        written = lists.upsert(results, label)
+        if store is not None:
+            store.nearline.upsert(stream_entries(written), label)
 
     def handle(batch: MicroBatch) -> None:
         neighbors, version = index.current()
         stamp = {"batch_id": F.lit(batch.id), "index_version": F.lit(version)}
         is_valid = is_valid_event()
         counts = batch.rows.agg(F.count_if(is_valid).alias("n_events"), F.count_if(~is_valid).alias("n_rejected"))
-
-        def publish(valid: DataFrame) -> None:
-            earlier, now = history.add(valid, batch.label)
-            lists.upsert(_last_results(valid, earlier, now, neighbors, rule).withColumns(stamp), batch.label)
-
+        valid = batch.rows.where(is_valid)
+        earlier = history.before(valid, batch.label)
         concurrently(
             workspace.spark,
-            lambda: publish(batch.rows.where(is_valid)),
+            lambda: publish(_last_results(valid, earlier, neighbors, rule).withColumns(stamp), batch.label),
+            lambda: history.record(valid, earlier, batch.label),
             lambda: rejects.append(invalid_events(batch.rows), batch.label),
             lambda: batches.append(counts.withColumns(stamp), batch.label),
         )
@@ -131,18 +137,13 @@ def stream_nearline_recent(
     return ranked_movies(workspace.table(schemas.RECENT_LISTS).read().drop("events"))
 
 
-def _last_results(events: DataFrame, earlier: DataFrame, now: DataFrame, index: NeighborIndex, rule: Rule) -> DataFrame:
-    """Score each user's last event; only where that gives nothing, replay their other events of the batch."""
-    last = nearline.last_events(events)
-    ranked = nearline.best_per_user(nearline.evidence(now, last, index, rule), rule.neighbors)
-    lists = materialize(to_lists(ranked, ["user_id", "event_id"], item_ids="item_id", scores="score"))
-    unanswered = last.join(lists, "user_id", "left_anti").select("user_id", F.col("event_id").alias("last_id"))
-    others = materialize(lookup(events, unanswered, "user_id").where("event_id < last_id").drop("last_id"))
-    timeline = replay.Timeline.of(others)
-    if not timeline.n_events:
-        return lists
-    their_past = lookup(earlier, others.select("user_id").distinct(), "user_id", "left_semi")
-    return lists.unionByName(replay.last_results(timeline, index, rule, their_past))
+def _last_results(events: DataFrame, earlier: DataFrame, index: NeighborIndex, rule: Rule) -> DataFrame:
+    """The list of each user's last event that scores anything, from their history up to that event."""
+    triggers = materialize(nearline.last_scoring_events(events, earlier, index, rule))
+    ends = triggers.select("user_id", F.col("event_id").alias("last_id"))
+    history = nearline.summarize(lookup(events, ends, "user_id").where("event_id <= last_id"), rule).union(earlier)
+    ranked = nearline.best_per_user(nearline.evidence(history, triggers, index, rule), rule.neighbors)
+    return to_lists(ranked, ["user_id", "event_id"], item_ids="item_id", scores="score")
 
 
 def _published_lists(workspace: Workspace) -> DataFrame:

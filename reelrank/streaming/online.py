@@ -8,6 +8,7 @@ from reelrank import defaults
 from reelrank.functions.packing import offline_key
 from reelrank.functions.ratings import is_valid_event
 from reelrank.operators.least_squares import refit
+from reelrank.operators.nearline import summarize
 from reelrank.operators.recommend import MovieRanker, ranked_movies
 from reelrank.operators.serving import pack_offline
 from reelrank.runtime import concurrently, materialize
@@ -51,10 +52,17 @@ def start_online_fold_in(
     model, history = workspace.model(), RatingHistory(workspace, "online")
     ranker, lists = MovieRanker(model.items, model.rank), workspace.table(schemas.ONLINE_LISTS)
 
-    def handle(batch: MicroBatch) -> None:
-        _, rated = history.add(batch.rows, batch.label)
+    def publish(rated: DataFrame, label: str) -> None:
         users = materialize(refit(rated, "user_id", model.items, model.rank, regularization))
-        lists.upsert(users.join(ranker.best(users, n, rated), "user_id", "left"), batch.label)
+        lists.upsert(users.join(ranker.best(users, n, rated), "user_id", "left"), label)
+
+    def handle(batch: MicroBatch) -> None:
+        earlier = history.before(batch.rows, batch.label)
+        concurrently(
+            workspace.spark,
+            lambda: publish(summarize(batch.rows).union(earlier), batch.label),
+            lambda: history.record(batch.rows, earlier, batch.label),
+        )
 
     valid = first_deliveries(events.where(is_valid_event()), max_lateness)
     return start_stream(workspace, "online", valid, handle, trigger)

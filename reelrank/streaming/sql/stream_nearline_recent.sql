@@ -8,7 +8,8 @@ WITH recent AS (
 ), scored AS (
     SELECT c.user_id, c.item_id,
         avg(sim * rating) + log2(greatest(count_if(rating >= 3), 1)) - log2(greatest(count_if(rating < 3), 1)) AS score
-    FROM recent h JOIN index_edges n USING (item_id) JOIN offered c ON c.user_id = h.user_id AND c.item_id = n.neighbor_id
+    FROM recent h JOIN index_edges n USING (item_id)
+    JOIN offered c ON c.user_id = h.user_id AND c.item_id = n.neighbor_id
     WHERE sim > 0.7 GROUP BY ALL
 )
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, item_id)::INT AS rank,

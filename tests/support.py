@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.definitions import definition_of
+from reelrank.model import FactorModel
 from reelrank.sources.inputs import SCHEMAS
 
 TOLERANCE = 1e-9
@@ -60,6 +62,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(zip(*columns), key=_sort_key)
 
 
+def saved_vectors(model: FactorModel) -> list[dict[int, np.ndarray]]:
+    """The user vectors and the movie vectors by id."""
+    return [{row[0]: np.array(row[-1]) for row in rows_of(side)} for side in (model.users, model.items)]
+
+
 def assert_rows(result: DataFrame | list[tuple], expected, tolerance: float = TOLERANCE) -> None:
     """The same rows in any order, floats up to a tolerance."""
     actual = rows_of(result) if isinstance(result, DataFrame) else sorted(result, key=_sort_key)
