@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs import JOBS, STREAMS
+from reelrank.runtime import scratch_scope
 from reelrank.sources.inputs import stream_folder
 from reelrank.sources.wire import stream_text
 from reelrank.workspace import Workspace
@@ -25,22 +26,32 @@ _SOURCES = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job to its end, or follow a live stream."""
+    """Run a job to its end, or follow a live stream. Scratch files are freed when the command ends."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"reelrank {args.name}").getOrCreate()
-    if args.command == "run":
-        job = JOBS[args.name]
-        result = job(spark, args.data_dir, **_options(job, args))
-        if args.result_dir:
-            result.write.parquet(args.result_dir)
-        else:
-            result.show()
+    with scratch_scope(spark):
+        (_run if args.command == "run" else _follow)(spark, args)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = JOBS[args.name]
+    result = job(spark, args.data_dir, **_options(job, args))
+    if args.result_dir:
+        result.write.parquet(args.result_dir)
     else:
-        start = STREAMS[args.name]
-        sources = [_open_source(spark, name, getattr(args, name)) for name in _source_names(start)]
-        start(Workspace(spark, args.data_dir, args.out_dir), *sources, **_options(start, args)).awaitTermination()
+        result.show()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    start = STREAMS[args.name]
+    sources = [_open_source(spark, name, getattr(args, name)) for name in _source_names(start)]
+    query = start(Workspace(spark, args.data_dir, args.out_dir), *sources, **_options(start, args))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -17,6 +17,12 @@ class FactorModel:
     items: DataFrame
     rank: int = defaults.RANK
 
+    def narrowed_to(self, pairs: DataFrame) -> "FactorModel":
+        """Only the vectors that a micro-batch needs, so that a large model is scanned but not shuffled."""
+        users = self.users.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+        items = self.items.join(pairs.select("item_id").distinct(), "item_id", "left_semi")
+        return FactorModel(users, items, self.rank)
+
     def vectors(self) -> DataFrame:
         """Both sides in one table, with `side` and `entity_id` in place of the two id columns."""
         return both_sides(self.users, self.items)

@@ -15,9 +15,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
     the join's partitioning, which fails as soon as an aggregation or window on the same key adjoins the
     join. Joining on a one-to-one image of the key gives the join a partitioning of its own.
 
+    `rows` is never broadcast: Spark takes exploded rows to be as small as the file they came from.
+
     `how` is 'inner' or one of the left joins. The first key column is a bigint, a string or a timestamp.
     """
     first, *others = [key] if isinstance(key, str) else key
     image = _IMAGES[type(rows.schema[first].dataType)](F.col(first))
-    found = table.select(image.alias("_key"), *(name for name in table.columns if name != first))
-    return rows.withColumn("_key", image).join(found, ["_key", *others], how).drop("_key")
+    found = table.withColumn("_key", image).withColumnRenamed(first, "_found")
+    joined = rows.withColumn("_key", image).join(found, ["_key", *others], "left" if how == "inner" else how)
+    if how == "inner":
+        # A plain test for null would let the optimizer turn this back into an inner join.
+        joined = joined.where(F.coalesce(F.col(first) == F.col("_found"), F.lit(False)))
+    return joined.drop("_key", "_found")

@@ -36,6 +36,13 @@ class NeighborIndex:
         """Cut pairs to each movie's best `k`."""
         return cls.of(materialize(edges_to_lists(strongest_edges(pairs, k))))
 
+    def narrowed_to(self, rated: DataFrame) -> "NeighborIndex":
+        """Enough of the index for the `item_id`s of a micro-batch, so a large one is scanned but not shuffled."""
+        if self.is_small:
+            return self
+        needed = self.lists.join(rated.select("item_id").distinct(), "item_id", "left_semi")
+        return NeighborIndex.of(materialize(needed))
+
     def attach(self, rows: DataFrame, on: str, how: str, **arrays: str) -> DataFrame:
         """Add the list of the movie in column `on`; `arrays` maps each new column to `neighbor_ids` or `sims`."""
         lists = self.lists.select("item_id", *arrays.values()).toDF(on, *arrays)

@@ -85,7 +85,7 @@ def start_prediction_error(
     def handle(batch: MicroBatch) -> None:
         rows = batch.rows.withColumn("window_start", window_start(F.col("ts"), _HOUR_SECONDS))
         earlier = table.read(matching=rows.select("window_start").distinct(), before=batch.label)
-        terms = predict(rows, model).select(
+        terms = predict(rows, model.narrowed_to(rows)).select(
             "window_start", F.lit(1), error.isNotNull().cast("int"), error, error * error
         )
         sums = (F.sum(name).alias(name) for name in earlier.columns[1:])

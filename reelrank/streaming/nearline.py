@@ -88,7 +88,8 @@ def start_recent_recommender(
         known = stored.select("user_id", F.inline("events")).unionByName(batch.rows).distinct()
         recent = materialize(top_k(known, ["user_id"], [F.desc("ts"), F.desc("event_id")], max_history))
         triggers = recent.where("rank = 1").select("user_id", F.col("item_id").alias("trigger_item_id"))
-        scored = nearline.evidence(nearline.summarize(recent, rule), triggers, index.current()[0], rule)
+        neighbors, _ = index.current()
+        scored = nearline.evidence(nearline.summarize(recent, rule), triggers, neighbors.narrowed_to(recent), rule)
         lists = to_lists(nearline.best_per_user(scored, n), ["user_id"], item_ids="item_id", scores="score")
         histories = recent.groupBy("user_id").agg(in_order("rank", event).alias("events"))
         state.upsert(histories.join(lists, "user_id", "left"), batch.label)
@@ -139,6 +140,7 @@ def stream_nearline_recent(
 
 def _last_results(events: DataFrame, earlier: DataFrame, index: NeighborIndex, rule: Rule) -> DataFrame:
     """The list of each user's last event that scores anything, from their history up to that event."""
+    index = index.narrowed_to(events.select("item_id").union(earlier.select("item_id")))
     triggers = materialize(nearline.last_scoring_events(events, earlier, index, rule))
     ends = triggers.select("user_id", F.col("event_id").alias("last_id"))
     history = nearline.summarize(lookup(events, ends, "user_id").where("event_id <= last_id"), rule).union(earlier)

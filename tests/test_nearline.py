@@ -109,7 +109,8 @@ def test_last_scoring_events_take_the_earlier_history_into_account(spark, busy_l
     events, lists, index = busy_log
     earlier, new = nearline.summarize(frame(spark, EVENTS, events[:90])), frame(spark, EVENTS, events[90:])
 
-    found = nearline.last_scoring_events(new, earlier, index, Rule(exclude_rated=exclude_rated))
+    narrowed = index.narrowed_to(frame(spark, EVENTS, events))
+    found = nearline.last_scoring_events(new, earlier, narrowed, Rule(exclude_rated=exclude_rated))
 
     outcomes = list(_scores_at_each_event(events, lists, exclude_rated))[90:]
     assert_rows(found.select("user_id", "event_id"), {user: at for at, user, scores in outcomes if scores}.items())

@@ -40,6 +40,14 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     assert "skew=true" in _final_plan(totals(lookup(rows, sizes, "key")), capsys)
 
 
+def test_looked_up_rows_are_never_broadcast(spark, capsys):
+    exploded = spark.range(3).select(F.explode(F.array("id", F.lit(None), F.lit(-1))).alias("id"))
+    joined = lookup(exploded, spark.range(1000).withColumn("twice", F.col("id") * 2), "id")
+
+    assert "BuildLeft" not in _final_plan(joined, capsys)
+    assert_rows(joined, [(0, 0), (1, 2), (2, 4)])
+
+
 def test_a_large_group_is_numbered_by_several_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(900).withColumn("key", F.greatest(F.col("id") % 4, F.lit(2)))
