@@ -70,17 +70,21 @@ def test_a_narrow_cone_of_queries_skips_most_targets():
 def test_shared_raters_equal_the_dense_product(seed, min_common):
     random = np.random.default_rng(seed)
     left, right = (random.random((30, n)) * (random.random((30, n)) < random.random((30, 1))) for n in (9, 6))
-    active = left.any(axis=1) & right.any(axis=1)
-    left, right = left[active], right[active]
-    blocks = [corating.Block.of((side > 0).sum(axis=1), np.nonzero(side)[1], side[side > 0]) for side in (left, right)]
+    n_busy = min(min_common - 1, corating.MAX_BUSY_USERS)
+    listed = left.any(axis=1) & right.any(axis=1) & (np.arange(30) >= n_busy)
 
-    with mock.patch.object(corating, "CHUNK_PRODUCTS", 50):
+    def block(side):
+        users, items = np.nonzero(side[listed])
+        return corating.Block.of(np.bincount(users), items, side[listed][users, items], list(side[:n_busy, items]))
+
+    blocks = block(left), block(right)
+    with mock.patch.multiple(corating, CHUNK_PRODUCTS=50, CHUNKS_PER_RESULT=2):
         chunks = list(corating.shared_raters(*blocks, min_common))
 
     found = [
-        (int(blocks[0].movie_ids[row]), int(blocks[1].movie_ids[column]), float(dot), int(n))
+        (int(blocks[0].movie_ids[row]), int(blocks[1].movie_ids[column]), float(dot + busy_dot), int(n + n_busy))
         for chunk in chunks
-        for row, column, dot, n in zip(*chunk)
+        for row, column, dot, n, busy_dot, n_busy in zip(*chunk)
     ]
     dots, counts = left.T @ right, (left.T > 0).astype(int) @ (right > 0)
     wanted = np.argwhere(counts >= min_common).tolist()

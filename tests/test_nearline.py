@@ -116,6 +116,15 @@ def test_last_scoring_events_take_the_earlier_history_into_account(spark, busy_l
     assert_rows(found.select("user_id", "event_id"), {user: at for at, user, scores in outcomes if scores}.items())
 
 
+def test_feedback_fetches_the_lists_of_stored_movies_that_no_event_leads_to(spark):
+    lists = NeighborIndex.from_pairs(frame(spark, "item_similarities", [(1, 2, 0.6), (9, 2, 0.8)])).lists
+    scorer = FeedbackScorer(NeighborIndex(lists, is_small=False))
+
+    found = scorer.apply(frame(spark, EVENTS, [(5, 7, 1, 1.0)]), frame(spark, LISTS, [(7, [9], [5.0])]))
+
+    assert_rows(found, [(7, [2], [4.0], 1, 5)])
+
+
 @pytest.mark.parametrize("is_small", [True, False])
 def test_feedback_in_segments_equals_the_sequential_run(spark, busy_log, is_small):
     events, lists, index = busy_log

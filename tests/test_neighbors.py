@@ -30,7 +30,7 @@ def test_corating_with_a_hit_movie_and_a_user_who_rated_everything(spark):
     ratings = [(*pair, draw.randrange(1, 11) / 2) for pair in pairs + pairs[:40]]
     rows = frame(spark, "user_id bigint, item_id bigint, rating double", ratings)
 
-    assert_rows(corating.corating_edges(rows, k=6, min_common=4, block_ratings=60), brute_force.corating(ratings, 6, 4))
+    assert_rows(corating.corating_edges(rows, k=6, min_common=4, tile_ratings=100), brute_force.corating(ratings, 6, 4))
 
 
 def test_a_long_shuffled_chain_is_one_group(spark):
