@@ -10,6 +10,7 @@ RANK = 10
 ITERATIONS = 10
 REGULARIZATION = 0.01
 SEED = 7
+RUN_TAG = "latest"
 
 # Movies are neighbours from this cosine on (inclusive); a movie keeps its best NEIGHBORS of them.
 MIN_SIMILARITY = 0.6

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They read no paths and publish nothing."""
+"""Functions from DataFrames to DataFrames. They publish nothing, though some store intermediate results."""

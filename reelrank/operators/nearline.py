@@ -20,7 +20,7 @@ from reelrank.functions.numbers import rank_key
 from reelrank.operators.joins import lookup
 from reelrank.operators.neighbors import NeighborIndex
 from reelrank.operators.ranking import best_first, to_rows, top_k
-from reelrank.runtime import spread
+from reelrank.runtime import materialize, spread
 
 _CANDIDATE = ["user_id", "candidate_id"]
 _FIRST_ID = -(2**63)
@@ -75,23 +75,17 @@ def last_events(events: DataFrame) -> DataFrame:
 def last_scoring_events(events: DataFrame, earlier: DataFrame, index: NeighborIndex, rule: Rule) -> DataFrame:
     """Like `last_events`, but each user's last event that scores anything, given their `earlier` history.
 
-    A candidate can score from its first evidence until it is rated, so it is enough to know, per user and
-    candidate, when the evidence began and which event last offered it.
+    An event is its own evidence, so a last event with a strong neighbour left to recommend surely scores.
+    Only the few other users need a search.
     """
     before_all = F.lit(_FIRST_ID).alias("event_id")
     moments = events.select("user_id", "item_id", "event_id").union(earlier.select("user_id", "item_id", before_all))
-    offers = fan_out(spread(moments, *moments.columns), index)
+    last = last_events(events)
+    strong = fan_out(last.withColumn("item_id", F.col("trigger_item_id")), index).where(rule.is_evidence())
     if rule.exclude_rated:
-        first_ratings = moments.groupBy("user_id", F.col("item_id").alias("candidate_id"))
-        offers = lookup(offers, first_ratings.agg(F.min("event_id").alias("rated_at")), _CANDIDATE, "left")
-        offers = offers.where("rated_at IS NULL OR event_id < rated_at")
-    spans = offers.where(F.col("neighbor_rank").between(1, rule.neighbors)).groupBy(_CANDIDATE)
-    spans = spans.agg(
-        F.min(F.when(rule.is_evidence(), F.col("event_id"))).alias("evident_at"),
-        F.max("event_id").alias("event_id"),
-        F.max_by("item_id", "event_id").alias("item_id"),
-    )
-    return last_events(spans.where((F.col("event_id") >= F.col("evident_at")) & (F.col("event_id") > _FIRST_ID)))
+        strong = strong.join(moments.select("user_id", "item_id").distinct().toDF(*_CANDIDATE), _CANDIDATE, "left_anti")
+    sure = materialize(strong.select(last.columns).distinct())
+    return sure.union(_search_scoring_events(lookup(moments, sure, "user_id", "left_anti"), index, rule))
 
 
 def newest_ratings(ratings: DataFrame) -> DataFrame:
@@ -174,6 +168,22 @@ def score_pairs(history: DataFrame, pairs: DataFrame, index: NeighborIndex, rule
     return lookup(pairs, _weigh(terms, ["user_id"]).select("user_id", "item_id", "score"), ["user_id", "item_id"])
 
 
+def _search_scoring_events(moments: DataFrame, index: NeighborIndex, rule: Rule) -> DataFrame:
+    """A candidate can score from its first evidence until it is rated; find the last event to offer one in time."""
+    offers = fan_out(spread(moments, *moments.columns), index)
+    if rule.exclude_rated:
+        first_ratings = moments.groupBy("user_id", F.col("item_id").alias("candidate_id"))
+        offers = lookup(offers, first_ratings.agg(F.min("event_id").alias("rated_at")), _CANDIDATE, "left")
+        offers = offers.where("rated_at IS NULL OR event_id < rated_at")
+    spans = offers.where(F.col("neighbor_rank").between(1, rule.neighbors)).groupBy(_CANDIDATE)
+    spans = spans.agg(
+        F.min(F.when(rule.is_evidence(), F.col("event_id"))).alias("evident_at"),
+        F.max("event_id").alias("event_id"),
+        F.max_by("item_id", "event_id").alias("item_id"),
+    )
+    return last_events(spans.where((F.col("event_id") >= F.col("evident_at")) & (F.col("event_id") > _FIRST_ID)))
+
+
 def _weigh(terms: DataFrame, group: list[str], *extra: Column) -> DataFrame:
     counts = F.col("neighbor_rank") > 0
     sums = terms.groupBy(*group, "candidate_id").agg(

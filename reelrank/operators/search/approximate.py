@@ -12,7 +12,7 @@ from reelrank.kernels import arrays
 from reelrank.operators.ranking import best_first, to_rows, top_k
 from reelrank.operators.search.blocks import LISTS, Ask, block_of, top_in_block, vectors_of
 from reelrank.operators.search.broadcast import BroadcastIndex
-from reelrank.operators.search.cells import CellIndex, hash_sample
+from reelrank.operators.search.cells import CellIndex, hash_sample, without_surplus_copies
 from reelrank.runtime import concurrently
 
 RECALL = 0.97
@@ -25,6 +25,7 @@ def approximate_top(queries: DataFrame, targets: DataFrame, ask: Ask, is_cosine:
 
     Lists are full and scores are true; only the choice of matches is approximate. Reruns give the same rows.
     """
+    targets = without_surplus_copies(targets, ask)
     n_targets = targets.count()
     if n_targets <= MIN_CELL_ROWS:
         return BroadcastIndex(targets, is_cosine).top(queries, ask)

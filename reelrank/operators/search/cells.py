@@ -21,6 +21,7 @@ from reelrank.kernels import arrays
 from reelrank.kernels.clustering import fit_centres, nearest_centres
 from reelrank.kernels.matching import Vectors
 from reelrank.operators.joins import lookup
+from reelrank.operators.ranking import top_k
 from reelrank.operators.search import blocks
 from reelrank.operators.search.blocks import LISTS, PAIRS, Ask, block_of, vectors_of
 from reelrank.runtime import materialize, spread, task_count
@@ -68,6 +69,13 @@ def hash_sample(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
     return rows.where(draw < 2.0**52 * 2 * size / max(n_rows, 1)).orderBy(draw, "id").limit(size)
 
 
+def without_surplus_copies(targets: DataFrame, ask: Ask) -> DataFrame:
+    """Equal vectors tie and ties go to the lower id, so without exclusions only their first k + 1 can be matches."""
+    if ask.excluded is not None:
+        return targets
+    return materialize(top_k(targets, ["features"], [F.col("id")], ask.k + 1).drop("rank"))
+
+
 class CellIndex:
     """Targets stored by cell in the shared folder. Only a bounded sample and the cells' summaries are collected."""
 

@@ -6,7 +6,6 @@ from reelrank import defaults
 from reelrank.operators import merges, nearline, replay, serving
 from reelrank.operators.feedback import FEEDBACK_RULE, FeedbackScorer
 from reelrank.operators.nearline import STANDARD_RULE, Rule
-from reelrank.operators.neighbors import NeighborIndex
 from reelrank.operators.recommend import ranked_movies
 from reelrank.operators.replay import Timeline
 from reelrank.runtime import concurrently, materialize
@@ -40,9 +39,9 @@ def nearline_keep_rated(
 def nearline_candidates(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """List the neighbours of each user's latest movie that neither their events nor their history holds."""
     workspace = Workspace(spark, data_dir, out_dir)
-    events = workspace.events()
+    events, index = _events_and_index(workspace)
     seen = events.select("user_id", "item_id").union(workspace.ratings().select("user_id", "item_id"))
-    found = nearline.candidates(nearline.last_events(events), workspace.neighbor_index(), seen)
+    found = nearline.candidates(nearline.last_events(events), index, seen)
     return found.select("user_id", "item_id", "event_id", "sim", "neighbor_rank")
 
 
@@ -50,8 +49,8 @@ def nearline_evidence(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, rule: Rule = KEEP_RATED_RULE
 ) -> DataFrame:
     """Explain each candidate of a user's latest event by the figures behind its score and its strongest witness."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    return nearline.explained_evidence(workspace.events(), workspace.neighbor_index(), rule).select(
+    events, index = _events_and_index(Workspace(spark, data_dir, out_dir))
+    return nearline.explained_evidence(events, index, rule).select(
         "user_id", "item_id", "likes", "dislikes", "mean_weighted", "because_item_id", "already_rated"
     )
 
@@ -119,17 +118,20 @@ def feedback_replay(
 ) -> DataFrame:
     """Rebuild feedback mode's lists from the event log, starting empty, and store them by user."""
     workspace = Workspace(spark, data_dir, out_dir)
-    lists = FeedbackScorer(workspace.neighbor_index(), rule).apply(workspace.events())
-    stored = workspace.table(schemas.FEEDBACK_STATE).replace(lists)
+    events, index = _events_and_index(workspace)
+    stored = workspace.table(schemas.FEEDBACK_STATE).replace(FeedbackScorer(index, rule).apply(events))
     return ranked_movies(stored).select("user_id", "item_id", "score", "n_updates")
 
 
-def timeline_and_index(workspace: Workspace) -> tuple[Timeline, NeighborIndex]:
-    """The two inputs of a replay, prepared side by side."""
-    timeline, index = concurrently(workspace.spark, lambda: Timeline.of(workspace.events()), workspace.neighbor_index)
-    return timeline, index
+def timeline_and_index(workspace: Workspace) -> list:
+    """The `Timeline` of the logged events and the `NeighborIndex`, prepared side by side."""
+    return concurrently(workspace.spark, lambda: Timeline.of(materialize(workspace.events())), workspace.neighbor_index)
+
+
+def _events_and_index(workspace: Workspace) -> list:
+    return concurrently(workspace.spark, lambda: materialize(workspace.events()), workspace.neighbor_index)
 
 
 def _score_last_events(workspace: Workspace, rule: Rule) -> DataFrame:
-    events, index = workspace.events(), workspace.neighbor_index()
+    events, index = _events_and_index(workspace)
     return nearline.evidence(nearline.summarize(events, rule), nearline.last_events(events), index, rule)

@@ -91,3 +91,9 @@ def report(spark: SparkSession, figures: list[dict[str, Any]], schema: str) -> D
     fields = StructType.fromDDL(schema)
     rows = [[F.lit(row[field.name]).cast(field.dataType).alias(field.name) for field in fields] for row in figures]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(F.struct, rows))))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(nulls).limit(0)

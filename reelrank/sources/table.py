@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
+from reelrank.runtime import no_rows
 from reelrank.sources import files
 from reelrank.sources.versions import Version, Versions
 
@@ -52,8 +53,7 @@ class Table:
         """
         live = self._live(self._written_as(before))
         if not live:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, self.schema.toDDL())
 
         def scan(versions: list[Version]) -> DataFrame:
             rows = self._scan(*versions)

@@ -1,15 +1,17 @@
 """Where a job finds its inputs and keeps its outputs."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank import defaults
 from reelrank.functions.ratings import is_valid_event, is_valid_rating, rejection_reason
 from reelrank.model import FactorModel, usable_vectors
 from reelrank.operators.neighbors import NeighborIndex, uncut_edges
-from reelrank.runtime import scratch_path, shared_folder
+from reelrank.runtime import no_rows, scratch_path, shared_folder
 from reelrank.sources import feeds, files, schemas
-from reelrank.sources.inputs import input_path, read_input
+from reelrank.sources.inputs import SCHEMAS, input_path, read_input
 from reelrank.sources.models import ModelRegistry
 from reelrank.sources.store import ServingStore
 from reelrank.sources.table import Table, TableSpec
@@ -17,6 +19,8 @@ from reelrank.sources.versions import Versions
 
 _MIN_SPLIT_BYTES = 4 * 2**20
 
+log = logging.getLogger(__name__)
+
 
 class Workspace:
     """A folder of raw input tables, which is only read, and a folder for everything that jobs write.
@@ -32,11 +36,19 @@ class Workspace:
         self.data_dir = str(data_dir)
         self.out_dir = str(out_dir or scratch_path(spark, "workspace"))
         self.models = ModelRegistry(spark, str(model_dir or f"{self.out_dir}/models"))
+        self._has_model_dir = model_dir is not None
 
     def input(self, name: str) -> DataFrame:
         """A raw input table."""
         return read_input(self.spark, self.data_dir, name)
 
+    def starting_rows(self, name: str) -> DataFrame:
+        """The raw input table that a stored one starts from; no rows if the input lacks it."""
+        if files.exists(self.spark, input_path(self.data_dir, name)):
+            return self.input(name)
+        log.warning("%s holds no table %s, so the stored one starts empty", self.data_dir, name)
+        return no_rows(self.spark, SCHEMAS[name])
+
     def table(self, spec: TableSpec) -> Table:
         """A stored table, which need not exist yet."""
         return Table(self.spark, self.out_dir, spec)
@@ -54,9 +66,10 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(self.export(f"quarantine/{name}", rows.write.parquet))
 
     def lines(self, feed: str, source: str | None = None) -> DataFrame:
-        """The lines of the text files at `source`, or else those delivered under a feed's name."""
+        """The lines of the text files or the newest export at `source`, or else those delivered for a feed."""
         if source is not None:
-            return feeds.read_lines(self.spark, source)
+            export = Versions(self.spark, source).latest()
+            return feeds.read_lines(self.spark, export.path if export else source)
         delivered = self.input("file_lines")
         return delivered.where(delivered["feed"] == feed).drop("feed")
 
@@ -68,9 +81,9 @@ class Workspace:
         """The ratings with both ids and a value on the star scale."""
         return self.ratings().where(is_valid_rating())
 
-    def set_aside_invalid_ratings(self) -> int:
-        """Quarantine the other ratings with a reason, and count them."""
-        invalid = self.ratings().where(~is_valid_rating()).withColumn("reason", rejection_reason())
+    def set_aside_invalid(self, ratings: DataFrame) -> int:
+        """Quarantine the ratings that are not valid, with a reason, and count them."""
+        invalid = ratings.where(~is_valid_rating()).withColumn("reason", rejection_reason())
         return self.quarantine("ratings", invalid).count()
 
     def holdout(self) -> DataFrame:
@@ -99,11 +112,15 @@ class Workspace:
         return self._stored_or_input(schemas.MOVIE_LINKS)
 
     def model(self, run_tag: str | None = None) -> FactorModel:
-        """The model saved under a tag, or else the one in service: the last promoted, or the input's vectors."""
-        if run_tag is not None:
-            return self.models.load(run_tag)
-        if current := self.models.current():
+        """The model saved under a tag, or else the one in service.
+
+        That is the model last promoted. Without one, it is the default tag's in an explicit `model_dir`, and
+        otherwise the input's vectors.
+        """
+        if run_tag is None and (current := self.models.current()):
             return current.load()
+        if run_tag is not None or self._has_model_dir:
+            return self.models.load(run_tag or defaults.RUN_TAG)
         return FactorModel(usable_vectors(self.input("user_factors")), usable_vectors(self.input("item_factors")))
 
     def similar_pairs(self) -> DataFrame:
@@ -133,8 +150,8 @@ class Workspace:
         """The serving store, for writing. It starts as a copy of the input's dump, if there is one, or empty."""
         store = ServingStore(self.spark, self.out_dir)
         if not store.exists():
-            has_dump = from_dump and files.exists(self.spark, input_path(self.data_dir, "cache_entries"))
-            store.seed(self.input("cache_entries") if has_dump else store.entries())
+            empty = no_rows(self.spark, SCHEMAS["cache_entries"])
+            store.seed(self.starting_rows("cache_entries") if from_dump else empty)
         return store
 
     def _stored_or_input(self, spec: TableSpec) -> DataFrame:
