@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"reelrank {args.name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"reelrank {args.name}").config("spark.ui.enabled", args.ui).getOrCreate()
     with scratch_scope(spark):
         (_run if args.command == "run" else _follow)(spark, args)
 
@@ -78,6 +78,7 @@ def _add_command(commands: Any, name: str, function: Callable) -> argparse.Argum
     description = inspect.getdoc(function)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("--data-dir", required=True, help="the folder of input tables")
+    command.add_argument("--ui", action="store_true", help="serve Spark's web page while the command runs")
     for option in _keywords(function):
         if dataclasses.is_dataclass(option.default):
             for field in dataclasses.fields(option.default):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.numbers import rank_key
+from reelrank.functions.once import once
 from reelrank.operators.joins import lookup
 from reelrank.operators.neighbors import NeighborIndex
 from reelrank.operators.ranking import best_first, to_rows, top_k
@@ -107,8 +108,7 @@ def fan_out(rows: DataFrame, index: NeighborIndex, among: Column | None = None)
     else:
         rank = F.zeroifnull(F.array_position("neighbor_ids", F.col("candidate_id"))).cast("int")
         repeated = listed.withColumn("candidate_id", F.explode(F.array_intersect(members, among)))
-        # Coming out of a generator, the rank is searched for once instead of at every use.
-        repeated = repeated.withColumn("neighbor_rank", F.explode(F.array(rank)))
+        repeated = repeated.withColumn("neighbor_rank", once(rank))
     sim = F.get("sims", F.col("neighbor_rank") - 1)
     return repeated.select(*rows.columns, "candidate_id", "neighbor_rank", sim.alias("sim"))
 

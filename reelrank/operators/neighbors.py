@@ -13,8 +13,8 @@ from reelrank.operators.ranking import best_first, in_order, number_rows, to_lis
 from reelrank.operators.similarity import similar_pairs
 from reelrank.runtime import materialize
 
-# 64 MB of ids and similarities.
-MAX_BROADCAST_ENTRIES = 4_000_000
+# At most 256 MB of ids and similarities.
+MAX_BROADCAST_ENTRIES = 16_000_000
 MAX_ROW_ENTRIES = 100_000
 
 
@@ -27,8 +27,8 @@ class NeighborIndex:
 
     @classmethod
     def of(cls, lists: DataFrame, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES) -> "NeighborIndex":
-        """Measure lists that are already stored."""
-        n_entries = lists.agg(F.sum(F.size("neighbor_ids"))).first()[0] or 0
+        """Measure lists that are already stored, counting each as long as the longest."""
+        n_entries = lists.agg(F.count("*") * F.max(F.size("neighbor_ids"))).first()[0] or 0
         return cls(lists, n_entries <= max_broadcast_entries)
 
     @classmethod

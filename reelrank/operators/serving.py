@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions import packing
 from reelrank.functions.catalog import imdb_key, short_title
-from reelrank.functions.text import parse_id, six_decimals
+from reelrank.functions.once import once
+from reelrank.functions.text import six_decimals
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import in_order, number_rows, top_k
 
@@ -30,7 +31,7 @@ def list_entries(lists: DataFrame, limit: int | None = None) -> DataFrame:
     shown = F.col("entries") if limit is None else F.slice("entries", 1, limit)
     list_size = F.size("entries").cast("bigint").alias("list_size")
     rows = split.select(*kept, list_size, F.posexplode(shown).alias("pos", "entry"))
-    return rows.withColumns({"pos": F.col("pos") + 1, "item_id": packing.entry_item(F.col("entry"))})
+    return rows.withColumn("pos", F.col("pos") + 1).withColumn("item_id", once(packing.entry_item(F.col("entry"))))
 
 
 def in_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
 def unpack(store: DataFrame) -> DataFrame:
     """Every entry of every list, typed. `is_good` tells whether it is spelled as its tier requires."""
     entry, is_nearline = F.col("entry"), F.col("tier") == "nearline"
-    entries = list_entries(user_lists(store)).withColumn("score", F.when(is_nearline, packing.entry_score(entry)))
-    is_good = F.when(is_nearline, F.col("score").isNotNull()).otherwise(parse_id(entry).isNotNull())
-    return entries.withColumn("is_good", is_good)
+    entries = list_entries(user_lists(store)).withColumn("score", once(F.when(is_nearline, packing.entry_score(entry))))
+    is_bare_id = F.col("item_id").isNotNull() & ~entry.contains(",")
+    return entries.withColumn("is_good", F.when(is_nearline, F.col("score").isNotNull()).otherwise(is_bare_id))
 
 
 def pack_offline(lists: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def pack_nearline(scored: DataFrame) -> DataFrame:
 def stored_lists(users: DataFrame, store: DataFrame) -> DataFrame:
     """The well-formed entries of these users' nearline lists, as `user_id, item_ids, scores`."""
     found = users.withColumn("cache_key", packing.nearline_key(F.col("user_id"))).join(store, "cache_key")
-    parsed = found.select("user_id", packing.scored_entries(F.col("cache_value")).alias("entries"))
+    parsed = found.withColumn("entries", once(packing.scored_entries(F.col("cache_value"))))
     return parsed.select("user_id", F.col("entries.item_id").alias("item_ids"), F.col("entries.score").alias("scores"))
 
 

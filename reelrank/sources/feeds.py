@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.once import once
 from reelrank.functions.ratings import on_scale
 from reelrank.functions.text import DECIMAL, ID, matches
 from reelrank.runtime import materialize
@@ -107,7 +108,7 @@ def _without_header(lines: DataFrame) -> DataFrame:
 def _typed(lines: DataFrame, fields: list[_Field], values: list[Column], reason: Column) -> DataFrame:
     is_good = F.col("verdict").isNull()
     typed = [F.when(is_good, value.try_cast(field.type)).alias(field.name) for field, value in zip(fields, values)]
-    return lines.withColumn("verdict", reason).select(*LINE_COLUMNS, *typed, F.col("verdict").alias("reason"))
+    return lines.withColumn("verdict", once(reason)).select(*LINE_COLUMNS, *typed, F.col("verdict").alias("reason"))
 
 
 def _parse_numbers(lines: DataFrame, fields: list[_Field]) -> DataFrame:

@@ -124,10 +124,12 @@ class Workspace:
         return FactorModel(usable_vectors(self.input("user_factors")), usable_vectors(self.input("item_factors")))
 
     def similar_pairs(self) -> DataFrame:
-        """The uncut `item_id, neighbor_id, sim` pairs: those of the stored neighbour lists, or else the input's."""
+        """Uncut `item_id, neighbor_id, sim` pairs of different, similar movies: the stored lists' or the input's."""
         lists = self.table(schemas.NEIGHBOR_LISTS)
-        pairs = uncut_edges(lists.read()) if lists.exists() else self.input("item_similarities")
-        return pairs.select("item_id", "neighbor_id", "sim")
+        if not lists.exists():
+            return self.input("item_similarities")
+        pairs = uncut_edges(lists.read()).select("item_id", "neighbor_id", "sim")
+        return pairs.where("item_id != neighbor_id AND sim > 0")
 
     def neighbor_index(self) -> NeighborIndex:
         """The published neighbour index, or else the similar pairs cut to one."""
