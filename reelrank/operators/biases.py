@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.model import both_sides
 from reelrank.operators.joins import lookup
-from reelrank.operators.least_squares import OTHER_SIDE
+from reelrank.operators.least_squares import OTHER_SIDE, rating_totals
 from reelrank.operators.metrics import mean_rating
 from reelrank.runtime import materialize
 
@@ -17,15 +17,15 @@ DAMPING = 10
 def fit_biases(ratings: DataFrame, iterations: int = defaults.ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Refit movie and user offsets in turn, from zero. Returns `side, entity_id, n_ratings, bias, global_mean`."""
     global_mean = mean_rating(ratings) or 0.0
-    deviations = ratings.select("user_id", "item_id", (F.col("rating") - global_mean).alias("deviation"))
+    deviations = materialize(rating_totals(ratings.withColumn("rating", F.col("rating") - global_mean)))
+    fit = F.sum("n").alias("n_ratings"), (F.expr("sum(total - n * bias)") / (F.sum("n") + damping)).alias("bias")
 
     def refit(side: str, other: DataFrame | None) -> DataFrame:
         if other is None:
             rows = deviations.withColumn("bias", F.lit(0.0))
         else:
             rows = lookup(deviations, other.drop("n_ratings"), OTHER_SIDE[side])
-        bias = F.expr("sum(deviation - bias)") / (F.count("*") + damping)
-        return materialize(rows.groupBy(side).agg(F.count("*").alias("n_ratings"), bias.alias("bias")))
+        return materialize(rows.groupBy(side).agg(*fit))
 
     users = None
     for _ in range(iterations):

@@ -1,5 +1,7 @@
 """The neighbour index as a graph: components, short paths and random walks."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,27 +88,29 @@ def walk_weights(
 ) -> DataFrame:
     """PageRank over each movie's `k` strongest edges, weighted by similarity, as `item_id, weight, in_degree`.
 
-    The weights add up to 1, so whatever does not flow along an edge is the share that all movies get alike.
-    A step therefore carries forward only what flowed, and adds up that `base` share from the flows' total.
+    In each step, whatever weight does not flow along an edge is handed to all movies alike. The final weights
+    are therefore a mix of waves: where an even hand-out stands after 0, 1, 2... steps. Spark computes the waves,
+    one join and one aggregation each, and their totals tell how large each step's hand-out was.
     """
     edges, movies = concurrently(
         pairs.sparkSession,
         lambda: _with_shares(strongest_edges(pairs, k), follow),
         lambda: materialize(movies_of(pairs)),
     )
-    n_movies = max(movies.count(), 1)
-
-    def weighted(rows: DataFrame, received: DataFrame) -> DataFrame:
-        base = received.agg((1 - F.zeroifnull(F.sum("received"))) / n_movies).scalar()
-        return rows.join(received, "item_id", "left").withColumn("weight", F.zeroifnull("received") + base)
-
-    received = movies.limit(0).withColumn("received", F.lit(0.0))
+    waves = [movies.withColumn("weight", F.lit(1.0))]
     for _ in range(steps):
-        flows = weighted(edges, received).groupBy("neighbor_id").agg(F.expr("sum(weight * share)"))
-        received = materialize(flows.toDF("item_id", "received"))
-    in_degrees = edges.groupBy(F.col("neighbor_id").alias("item_id")).count()
-    weights = weighted(movies, received).join(in_degrees, "item_id", "left")
-    return weights.select("item_id", "weight", F.zeroifnull("count").alias("in_degree"))
+        arrived = lookup(edges, waves[-1], "item_id").groupBy("neighbor_id").agg(F.expr("sum(weight * share)"))
+        waves.append(materialize(arrived.toDF("item_id", "weight")))
+    aged = reduce(DataFrame.union, (wave.withColumn("age", F.lit(age)) for age, wave in enumerate(waves)))
+    totals = dict(aged.groupBy("age").sum("weight").collect())
+
+    handouts: list[float] = []
+    for _ in waves:
+        flowing = sum(handout * totals.get(age, 0) for age, handout in enumerate(handouts, 1))
+        handouts.insert(0, (1 - flowing) / totals.get(0, 1))
+    weights = aged.groupBy("item_id").agg(F.sum(F.col("weight") * F.lit(handouts)[F.col("age")]).alias("weight"))
+    in_degrees = edges.groupBy(F.col("neighbor_id").alias("item_id")).agg(F.count("*").alias("in_degree"))
+    return weights.join(in_degrees, "item_id", "left").fillna(0, "in_degree")
 
 
 def _with_shares(edges: DataFrame, follow: float) -> DataFrame:

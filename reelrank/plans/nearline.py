@@ -6,6 +6,7 @@ from reelrank import defaults
 from reelrank.operators import merges, nearline, replay, serving
 from reelrank.operators.feedback import FEEDBACK_RULE, FeedbackScorer
 from reelrank.operators.nearline import STANDARD_RULE, Rule
+from reelrank.operators.neighbors import NeighborIndex
 from reelrank.operators.recommend import ranked_movies
 from reelrank.operators.replay import Timeline
 from reelrank.runtime import concurrently, materialize
@@ -123,12 +124,12 @@ def feedback_replay(
     return ranked_movies(stored).select("user_id", "item_id", "score", "n_updates")
 
 
-def timeline_and_index(workspace: Workspace) -> list:
-    """The `Timeline` of the logged events and the `NeighborIndex`, prepared side by side."""
+def timeline_and_index(workspace: Workspace) -> tuple[Timeline, NeighborIndex]:
+    """The two inputs of a replay, prepared side by side."""
     return concurrently(workspace.spark, lambda: Timeline.of(materialize(workspace.events())), workspace.neighbor_index)
 
 
-def _events_and_index(workspace: Workspace) -> list:
+def _events_and_index(workspace: Workspace) -> tuple[DataFrame, NeighborIndex]:
     return concurrently(workspace.spark, lambda: materialize(workspace.events()), workspace.neighbor_index)
 
 

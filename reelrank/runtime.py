@@ -79,11 +79,11 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(width, F.xxhash64(*columns))
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)
 
 
 def report(spark: SparkSession, figures: list[dict[str, Any]], schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from reelrank.operators.ranking import to_rows
 from reelrank.operators.search import Ask, BroadcastIndex, CellIndex, exact_index
+from reelrank.operators.search.approximate import approximate_top
 from reelrank.plans import neighbors, offline
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of, write_inputs
@@ -97,6 +98,16 @@ def test_approximate_neighbors_are_full_mostly_right_and_repeatable(spark, large
     assert rows == rows_of(neighbors.approx_item_neighbors(spark, folder, k=30))
 
 
+def test_approximate_search_lists_the_lowest_ids_among_copies(spark, targets):
+    points = frame(spark, POINTS, _as_rows(targets))
+    copies = {key: vector for key, vector in targets.items() if list(vector) == [2, 1, 0, 1]}
+
+    found = approximate_top(points, points, Ask(5, skip_self=True), is_cosine=True, recall=0.9)
+
+    expected = brute_force.search(copies, targets, 5, True, excluded=zip(targets, targets))
+    assert_rows([row for row in rows_of(_ranked(found)) if row[0] in copies], expected)
+
+
 def test_threshold_sizes_are_close_to_the_true_counts(spark, large_model):
     folder, _, items = large_model
     cosines = _cosines(items)

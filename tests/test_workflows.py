@@ -11,6 +11,7 @@ from reelrank.definitions import definition_of
 from reelrank.functions import packing
 from reelrank.jobs import JOBS, STREAMS
 from reelrank.plans import serving, workflows
+from reelrank.sources.models import ModelError
 from reelrank.workspace import Workspace
 from tests import brute_force
 from tests.support import assert_matches_definition, assert_rows, query, rows_of, saved_vectors, write_inputs
@@ -76,6 +77,22 @@ def test_options_reach_the_job(spark, data_dir, out_dir):
     assert_matches_definition(JOBS["nearline_keep_rated"], spark.read.parquet(out_dir), data_dir)
 
 
+def test_a_workspace_can_start_from_csv_files_alone(spark, tmp_path, out_dir):
+    files = {"ratings": "header\n1,1,4,5\n1,1,2,4\n", "movies": 'header\n1,"A, The",War\n', "holdout": "1,1,3\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+
+    def run(job, source, **options):
+        return rows_of(JOBS[job](spark, str(tmp_path), out_dir=out_dir, source=str(tmp_path / source), **options))
+
+    assert run("ratings_upsert", "ratings") == [(1, 1, 4.0, 5, "inserted")]
+    assert run("catalog_upsert", "movies") == [(1, "A, The", "War", "inserted")]
+    run("train_model_from_csv", "ratings", promote=True)
+    assert_rows(run("evaluate_holdout_file", "holdout"), [(0, 1, 0, 0.0)], tolerance=0.02)
+    with pytest.raises(ModelError):
+        run("evaluate_holdout_file", "holdout", model_dir=str(tmp_path / "no-models"))
+
+
 def test_following_text_files_keeps_their_order(spark, tables, tmp_path, out_dir):
     events = [event for event in brute_force.valid_events(tables["rating_events"]) if 0.5 <= event[3] <= 5]
     folder = write_inputs(tmp_path / "in", item_similarities=tables["item_similarities"])
