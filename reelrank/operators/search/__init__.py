@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from reelrank.operators.search.blocks import Ask
 from reelrank.operators.search.broadcast import BroadcastIndex
-from reelrank.operators.search.cells import CellIndex
+from reelrank.operators.search.cells import CellIndex, without_surplus_copies
 
 __all__ = ["Ask", "BroadcastIndex", "CellIndex", "VectorIndex", "exact_index"]
 
@@ -22,10 +22,19 @@ VectorIndex = BroadcastIndex | CellIndex
 
 
 def exact_index(
-    targets: DataFrame, rank: int, is_cosine: bool = False, max_broadcast_numbers: int = MAX_BROADCAST_NUMBERS
+    targets: DataFrame,
+    rank: int,
+    is_cosine: bool = False,
+    only_for: Ask | None = None,
+    max_broadcast_numbers: int = MAX_BROADCAST_NUMBERS,
 ) -> VectorIndex:
-    """Count the targets; broadcast them if they are few, and spread them over cells if not."""
+    """Count the targets; broadcast them if they are few, and spread them over cells if not.
+
+    An index that is `only_for` one ask may leave out targets that cannot be among its answers.
+    """
     n_targets = targets.count()
     if n_targets * rank <= max_broadcast_numbers:
         return BroadcastIndex(targets, is_cosine)
+    if only_for is not None:
+        return exact_index(without_surplus_copies(targets, only_for), rank, is_cosine, None, max_broadcast_numbers)
     return CellIndex(targets, is_cosine, n_targets, EXACT_CELL_ROWS)

@@ -1,5 +1,7 @@
 """The nearline tier on users' real ratings, which are kept apart from the lists they lead to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from reelrank.sources import schemas
 from reelrank.sources.inputs import stream_input
 from reelrank.sources.store import stream_entries
 from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, invalid_events, start_stream
-from reelrank.streaming.playback import AT_ONCE, Playback
+from reelrank.streaming.playback import play
 from reelrank.streaming.state import LiveIndex, RatingHistory
 from reelrank.workspace import Workspace
 
@@ -107,8 +109,7 @@ def stream_nearline_recommender(
 ) -> DataFrame:
     """Play the logged events through the nearline recommender and return each user's final list."""
     workspace = Workspace(spark, data_dir, out_dir)
-    playback = Playback(workspace, NAME, "rating_events", "event_id", n_batches)
-    playback.play(start_nearline_recommender(workspace, playback.stream(), trigger=AT_ONCE, rule=rule))
+    play(workspace, "rating_events", partial(start_nearline_recommender, rule=rule), n_batches)
     return _published_lists(workspace).drop("index_version")
 
 
@@ -120,12 +121,12 @@ def stream_index_hot_swap(
     Returns each user's final list with the version of the index that produced it.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    model, published = workspace.model(), workspace.table(schemas.NEIGHBOR_INDEX)
-    playback = Playback(workspace, NAME, "rating_events", "event_id", n_batches)
-    playback.play(
-        start_nearline_recommender(workspace, playback.stream(), trigger=AT_ONCE),
-        halfway=lambda: published.replace(similarity.nearest_lists(model.items, model.rank)),
-    )
+    model = workspace.model()
+
+    def publish_index() -> None:
+        workspace.table(schemas.NEIGHBOR_INDEX).replace(similarity.nearest_lists(model.items, model.rank))
+
+    play(workspace, "rating_events", start_nearline_recommender, n_batches, halfway=publish_index)
     return _published_lists(workspace)
 
 

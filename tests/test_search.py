@@ -37,6 +37,7 @@ def test_only_few_targets_are_broadcast(spark, targets):
     rows = frame(spark, POINTS, _as_rows(targets))
     assert isinstance(exact_index(rows, 4, max_broadcast_numbers=600), BroadcastIndex)
     assert isinstance(exact_index(rows, 4, max_broadcast_numbers=599), CellIndex)
+    assert isinstance(exact_index(rows, 4, only_for=Ask(5), max_broadcast_numbers=4 * 106), BroadcastIndex)
 
 
 def test_cells_find_the_best_dot_products_despite_exclusions(spark, targets):
