@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="reelrank-")
     if context.getCheckpointDir() is None:
@@ -75,7 +75,11 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     that the rows are already partitioned by. Partitioning by their hash avoids both.
     """
     spark = rows.sparkSession
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    width = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if _is_single_machine(spark):
+        # A cluster may still grow, but here further tasks would only add overhead.
+        width = min(width, 2 * cores)
     return rows.repartition(width, F.xxhash64(*columns))
 
 
@@ -97,3 +101,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
     return spark.range(0).select(nulls).limit(0)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
