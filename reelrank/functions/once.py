@@ -1,5 +1,7 @@
 """Keep a costly expression from being evaluated again and again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     regular expression many times over. It leaves the output of a generator alone.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of the value, which is computed once however often `body` uses it, inside lambdas too."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,16 +16,9 @@ WALK_STEPS = 20
 
 
 def components(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """`item_id, group_id, group_size` for every movie, a group being all that links of this strength connect.
-
-    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond". It
-    flattens each component into a star around its lowest id in about log(n) passes, however long its chains.
-    """
-    links = pairs.where((F.col("sim") >= min_similarity) & (F.col("item_id") != F.col("neighbor_id")))
-    ends = ("item_id", "neighbor_id")
-    links = materialize(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    """`item_id, group_id, group_size` for every movie, a group being all that links of this strength connect."""
+    strong = pairs.where(F.col("sim") >= min_similarity)
+    links = lowest_reachable(strong.select("item_id", "neighbor_id"))
     groups = movies_of(pairs).join(links.toDF("item_id", "low"), "item_id", "left")
     groups = groups.select("item_id", F.coalesce("low", "item_id").alias("group_id"))
     followers = links.groupBy(F.col("low").alias("group_id")).count()
@@ -34,6 +27,19 @@ def components(pairs: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
+def lowest_reachable(pairs: DataFrame) -> DataFrame:
+    """`high, low`: each id from which the two-column links lead to a lower one, and the lowest that they lead to.
+
+    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond". It
+    flattens each component into a star around its lowest id in about log(n) passes, however long its chains.
+    """
+    links = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
+    links = materialize(links.where("high != low").distinct())
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
 def _lowest_neighbors(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -45,14 +51,14 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Tie each movie and all its lower neighbours to the lowest of them."""
+    """Tie each id and all its lower neighbours to the lowest of them."""
     tied = lookup(links, _lowest_neighbors(links), "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return tied.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether every movie that points at a lower one has no other link."""
+    """Whether every id that points at a lower one has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "item_id"))
     roles = ends.groupBy("item_id").agg(F.count("*").alias("n_links"), F.max("is_high").alias("points"))
     return roles.where("points = 1 AND n_links > 1").isEmpty()

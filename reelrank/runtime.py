@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ from reelrank.sources import files
 MAX_TASKS = 200_000
 MAX_CONCURRENT_JOBS = 6
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,6 +53,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    They otherwise stay until a garbage collection, so that a job of many steps needs the disk of all at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there.
 
@@ -63,6 +80,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the named aggregates over the written rows."""
+    written = materialize(rows)
+    return written, written.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
+
+
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """Enough tasks to keep every core busy and to give none much more than `rows_per_task`."""
     return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task)))
