@@ -3,16 +3,13 @@
 import numpy as np
 
 
-def normal_equations(
-    vectors: np.ndarray, codes: np.ndarray, counts: np.ndarray, totals: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per run of `sizes` entries, the upper triangle of `sum(count * v v')` and `sum(total * v)`, v by its code."""
-    columns, starts = np.ascontiguousarray(vectors.T).take(codes, axis=1), np.cumsum(sizes) - sizes
-    grams = []
-    for at, column in enumerate(columns):
-        weighted = column * counts
-        grams += [np.add.reduceat(weighted * other, starts) for other in columns[at:]]
-    return np.column_stack(grams), np.column_stack([np.add.reduceat(column * totals, starts) for column in columns])
+def normal_equations(vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per run of `sizes` columns v of `vectors`, the upper triangle of `sum(weight * v v')`, then `sum(target * v)`."""
+    starts, sums = np.cumsum(sizes) - sizes, []
+    for at, dimension in enumerate(vectors):
+        weighted = dimension * weights
+        sums += [np.add.reduceat(weighted * other, starts) for other in vectors[at:]]
+    return np.column_stack(sums + [np.add.reduceat(dimension * targets, starts) for dimension in vectors])
 
 
 def solve(upper_grams: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:

@@ -1,13 +1,14 @@
 """The baseline predictor: the global mean plus an offset per user and per movie."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.model import both_sides
-from reelrank.operators.joins import lookup
-from reelrank.operators.least_squares import OTHER_SIDE, rating_totals
+from reelrank.operators import als
 from reelrank.operators.metrics import mean_rating
+from reelrank.operators.sparse import Vectors, iterating
 from reelrank.runtime import materialize
 
 # Each offset is pulled towards zero as if by this many average ratings.
@@ -17,18 +18,22 @@ DAMPING = 10
 def fit_biases(ratings: DataFrame, iterations: int = defaults.ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Refit movie and user offsets in turn, from zero. Returns `side, entity_id, n_ratings, bias, global_mean`."""
     global_mean = mean_rating(ratings) or 0.0
-    deviations = materialize(rating_totals(ratings.withColumn("rating", F.col("rating") - global_mean)))
-    fit = F.sum("n").alias("n_ratings"), (F.expr("sum(total - n * bias)") / (F.sum("n") + damping)).alias("bias")
-
-    def refit(side: str, other: DataFrame | None) -> DataFrame:
-        if other is None:
-            rows = deviations.withColumn("bias", F.lit(0.0))
-        else:
-            rows = lookup(deviations, other.drop("n_ratings"), OTHER_SIDE[side])
-        return materialize(rows.groupBy(side).agg(*fit))
-
-    users = None
-    for _ in range(iterations):
-        items = refit("item_id", users)
-        users = refit("user_id", items)
-    return both_sides(users, items).withColumn("global_mean", F.lit(global_mean))
+
+    def add_up(others: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        n, deviation = weights
+        return np.add.reduceat(np.column_stack([n, deviation - n * others[1]]), np.cumsum(sizes) - sizes)
+
+    def finish(sums: np.ndarray) -> np.ndarray:
+        return np.column_stack([sums[:, 0], sums[:, 1] / (sums[:, 0] + damping)])
+
+    def table(offsets: Vectors, side: str) -> DataFrame:
+        return offsets.rows().selectExpr(f"id AS {side}", "bigint(features[0]) AS n_ratings", "features[1] AS bias")
+
+    with als.trainer(ratings.withColumn("rating", F.col("rating") - global_mean)) as blocked:
+        zeros = blocked.totals.select("user_id").distinct().withColumn("features", F.lit([0.0, 0.0]))
+        with iterating(zeros, 2, max(blocked.by_user.n_rows, blocked.by_item.n_rows)) as users:
+            for _ in range(iterations):
+                items = blocked.by_item.step(users, add_up, finish)
+                users = blocked.by_user.step(items, add_up, finish)
+            offsets = materialize(both_sides(table(users, "user_id"), table(items, "item_id")))
+    return offsets.withColumn("global_mean", F.lit(global_mean))

@@ -1,7 +1,8 @@
 """The neighbour index as a graph: components, short paths and random walks."""
 
-from functools import reduce
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from reelrank import defaults
 from reelrank.operators.joins import lookup
 from reelrank.operators.neighbors import NeighborIndex, lists_to_edges, movies_of, strongest_edges
 from reelrank.operators.ranking import best_first, to_rows, top_k
+from reelrank.operators.sparse import SparseMatrix, iterating
 from reelrank.runtime import concurrently, materialize, spread
 
 FOLLOW_PROBABILITY = 0.85
@@ -94,29 +96,33 @@ def walk_weights(
 ) -> DataFrame:
     """PageRank over each movie's `k` strongest edges, weighted by similarity, as `item_id, weight, in_degree`.
 
-    In each step, whatever weight does not flow along an edge is handed to all movies alike. The final weights
-    are therefore a mix of waves: where an even hand-out stands after 0, 1, 2... steps. Spark computes the waves,
-    one join and one aggregation each, and their totals tell how large each step's hand-out was.
+    In each step, whatever weight does not flow along an edge is handed to all movies alike. That hand-out is one
+    number, so a step only has to pass the weights that arrived along edges through the fixed matrix of shares.
     """
     edges, movies = concurrently(
         pairs.sparkSession,
         lambda: _with_shares(strongest_edges(pairs, k), follow),
         lambda: materialize(movies_of(pairs)),
     )
-    waves = [movies.withColumn("weight", F.lit(1.0))]
-    for _ in range(steps):
-        arrived = lookup(edges, waves[-1], "item_id").groupBy("neighbor_id").agg(F.expr("sum(weight * share)"))
-        waves.append(materialize(arrived.toDF("item_id", "weight")))
-    aged = reduce(DataFrame.union, (wave.withColumn("age", F.lit(age)) for age, wave in enumerate(waves)))
-    totals = dict(aged.groupBy("age").sum("weight").collect())
-
-    handouts: list[float] = []
-    for _ in waves:
-        flowing = sum(handout * totals.get(age, 0) for age, handout in enumerate(handouts, 1))
-        handouts.insert(0, (1 - flowing) / totals.get(0, 1))
-    weights = aged.groupBy("item_id").agg(F.sum(F.col("weight") * F.lit(handouts)[F.col("age")]).alias("weight"))
-    in_degrees = edges.groupBy(F.col("neighbor_id").alias("item_id")).agg(F.count("*").alias("in_degree"))
-    return weights.join(in_degrees, "item_id", "left").fillna(0, "in_degree")
+    n_movies = movies.count()
+    handout = 1 / max(n_movies, 1)
+    with (
+        SparseMatrix(edges.select("neighbor_id", "item_id", "share")) as shares,
+        iterating(movies.withColumn("weight", F.lit([0.0])), 1, n_movies) as arrived,
+    ):
+        for _ in range(steps if n_movies else 0):
+            arrived = shares.step(arrived, partial(_flow, handout), lambda sums: sums)
+            handout = (1 - arrived.total(lambda weights: weights.sum(axis=0)).item()) / n_movies
+        flowed = materialize(arrived.rows().selectExpr("id AS item_id", "features[0] AS flow"))
+    in_degrees = edges.groupBy(F.col("neighbor_id").alias("item_id")).count()
+    weighed = movies.join(flowed, "item_id", "left").join(in_degrees, "item_id", "left")
+    return weighed.select(
+        "item_id", (F.zeroifnull("flow") + handout).alias("weight"), F.zeroifnull("count").alias("in_degree")
+    )
+
+
+def _flow(handout: float, arrived: np.ndarray, shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(((arrived + handout) * shares).T, np.cumsum(sizes) - sizes)
 
 
 def _with_shares(edges: DataFrame, follow: float) -> DataFrame:

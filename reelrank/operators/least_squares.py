@@ -1,19 +1,14 @@
-"""Fit the vectors of one side of a factor model while the other side stays fixed."""
+"""Fit the vectors of one side of a factor model once, while the other side stays fixed."""
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.kernels import arrays, ridge
 from reelrank.operators.joins import lookup
-from reelrank.runtime import concurrently, materialize, task_count
 
 OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
-BLOCK_PAIRS = 1_000_000
-_FITTED = "id bigint, n_ratings bigint, features array<double>"
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
@@ -22,92 +17,29 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
 
 
 def refit(
-    totals: DataFrame,
-    side: str,
-    fixed: DataFrame,
-    rank: int,
-    regularization: float = defaults.REGULARIZATION,
-    implicit: bool = False,
+    totals: DataFrame, side: str, fixed: DataFrame, rank: int, regularization: float = defaults.REGULARIZATION
 ) -> DataFrame:
     """For each id of `side`, the x that minimises `sum((rating - x.v)^2) + regularization * n * x.x`.
 
     The sum runs over the id's `n_ratings` ratings whose other side has a vector v in `fixed`; an id without
-    any gets no row. With `implicit`, each pair is a preference of 1 with confidence 1 + `total`, and all other
-    pairs are preferences of 0.
+    any gets no row.
 
     The normal equations are plain sums, which Spark adds up map-side, so a hot id costs no task more than
     its share. Python only solves the small systems.
     """
-    upper = np.triu_indices(rank)
-    weight, target = ("total", "(1 + total)") if implicit else ("n", "total")
-
-    def gram(scale: str) -> Column:
-        sums = (f"sum({scale} * features[{i}] * features[{j}])" for i, j in zip(*upper))
-        return F.expr(f"array({', '.join(sums)})")
-
-    moments = F.array(*(F.expr(f"sum({target} * features[{i}])") for i in range(rank)))
+    products = ", ".join(f"sum(n * features[{i}] * features[{j}])" for i, j in zip(*np.triu_indices(rank)))
+    moments = F.array(*(F.expr(f"sum(total * features[{i}])") for i in range(rank)))
     equations = (
         lookup(totals, fixed.select(OTHER_SIDE[side], "features"), OTHER_SIDE[side])
         .groupBy(side)
-        .agg(F.sum("n").alias("n_ratings"), gram(weight).alias("gram"), moments.alias("moments"))
+        .agg(F.sum("n").alias("n_ratings"), F.expr(f"array({products})").alias("gram"), moments.alias("moments"))
     )
-    unrated = np.array(fixed.agg(gram("1")).first()[0], dtype=float) if implicit else 0.0
 
     def solve(batches):
         for rows in batches:
-            grams, targets = arrays.matrix(rows["gram"]) + unrated, arrays.matrix(rows["moments"])
-            yield from _solved(rows[side], rows["n_ratings"], grams, targets, regularization).to_batches()
-
-    return equations.mapInArrow(solve, _FITTED).withColumnRenamed("id", side)
-
-
-class RepeatedRefit:
-    """`refit` for ratings that stay the same while the fixed vectors change, as in alternating least squares.
-
-    The ids are dealt into blocks once, each with its ratings as arrays. After that a fixed vector travels once
-    to each block that needs it instead of once per rating. Ids too hot for a block go through `refit`.
-    """
-
-    def __init__(self, totals: DataFrame, side: str, rank: int, regularization: float, block_pairs: int = BLOCK_PAIRS):
-        self._side, self._rank, self._regularization = side, rank, regularization
-        spark = totals.sparkSession
-        hot = totals.groupBy(side).count().where(F.col("count") > block_pairs // 4).select(side)
-        hot, n_pairs = concurrently(spark, lambda: materialize(hot), totals.count)
-        self._n_blocks = task_count(spark, n_pairs, block_pairs)
-        self._hot_totals = None if hot.isEmpty() else materialize(lookup(totals, hot, side, "left_semi"))
-
-        pairs = F.collect_list(F.struct(F.col(OTHER_SIDE[side]).alias("other_id"), "n", "total"))
-        packs = lookup(totals, hot, side, "left_anti").repartition(self._n_blocks, side).groupBy(side)
-        packs = packs.agg(F.sum("n").alias("n_ratings"), pairs.alias("pairs"))
-        block = F.pmod(F.xxhash64(side), F.lit(self._n_blocks)).cast("int").alias("block")
-        self._packs = materialize(packs.select(block, side, "n_ratings", "pairs.other_id", "pairs.n", "pairs.total"))
-        needs = self._packs.select("block", F.explode("other_id")).distinct()
-        self._needs = materialize(needs.toDF("needed_by", OTHER_SIDE[side]))
-
-    def __call__(self, fixed: DataFrame) -> DataFrame:
-        """The vectors of this side, given one for every id of the other."""
-        side, regularization = self._side, self._regularization
-
-        def solve_block(packs: pa.Table, vectors: pa.Table) -> pa.Table:
-            codes = np.asarray(pc.index_in(pc.list_flatten(packs["other_id"]), vectors[OTHER_SIDE[side]]))
-            entries = arrays.values(packs["n"]), arrays.values(packs["total"]), arrays.lengths(packs["n"])
-            equations = ridge.normal_equations(arrays.matrix(vectors["features"]), codes, *entries)
-            return _solved(packs[side], packs["n_ratings"], *equations, regularization)
-
-        def by_block(rows: DataFrame, column: str) -> GroupedData:
-            return rows.repartitionById(self._n_blocks, column).groupBy(column)
-
-        needed = lookup(self._needs, fixed.select(OTHER_SIDE[side], "features"), OTHER_SIDE[side])
-        blocks = by_block(self._packs, "block").cogroup(by_block(needed, "needed_by"))
-        fitted = blocks.applyInArrow(solve_block, _FITTED).withColumnRenamed("id", side)
-        if self._hot_totals is None:
-            return fitted
-        return fitted.union(refit(self._hot_totals, side, fixed, self._rank, regularization))
-
+            penalties = regularization * np.asarray(rows["n_ratings"])
+            solutions = ridge.solve(arrays.matrix(rows["gram"]), arrays.matrix(rows["moments"]), penalties)
+            features = arrays.list_array(solutions.ravel(), np.full(*solutions.shape))
+            yield rows.select([side, "n_ratings"]).append_column("features", features)
 
-def _solved(
-    ids: arrays.ArrowColumn, counts: arrays.ArrowColumn, grams: np.ndarray, moments: np.ndarray, regularization: float
-) -> pa.Table:
-    solutions = ridge.solve(grams, moments, regularization * np.asarray(counts))
-    features = arrays.list_array(solutions.ravel(), np.full(*solutions.shape))
-    return pa.table({"id": ids, "n_ratings": counts, "features": features})
+    return equations.mapInArrow(solve, f"{side} bigint, n_ratings bigint, features array<double>")

@@ -3,9 +3,10 @@
 import math
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -80,6 +81,26 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def rolling_scratch(spark: SparkSession, keep: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for loops. It keeps only its last `keep` results, and frees those when the block ends."""
+    folders: deque[ExitStack] = deque()
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(ExitStack())
+        path = folders[-1].enter_context(files.TemporaryFolder(spark, scratch_path(spark, "step"))) + "/rows"
+        rows.write.parquet(path)
+        while len(folders) > keep:
+            folders.popleft().close()
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            folder.close()
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and the named aggregates over the written rows."""
     written = materialize(rows)
@@ -127,4 +148,4 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
