@@ -9,10 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelrank.kernels.arrays import best_per_row, find, rank_key
+from reelrank.kernels.arrays import best_per_row, find, rank_key, run_starts
+from reelrank.kernels.clustering import fit_centres, nearest_centres
 
 CONE_SIZE = 256
 MIN_SEEDS = 512
+PATCH_SIZE = 96
 # A tile of products stays in the processor's cache; a stripe of tiles is shortlisted at once.
 TILE_WIDTH = 256
 STRIPE_WIDTH = 2048
@@ -77,6 +79,56 @@ def best_matches(
         yield members, _scan(queries.take(members), targets, k, floors[members], bans, decimals)
 
 
+def best_matches_above(
+    queries: Vectors, targets: Vectors, k: int, floors: np.ndarray, banned: list[np.ndarray] | None, decimals: int
+) -> Iterator[tuple[np.ndarray, Matches]]:
+    """Gives what `best_matches` does, faster where the floors are high already and the queries point every way.
+
+    The targets are grouped into narrow patches, and each patch meets only the queries within its angular reach.
+    """
+    cutoffs, directions = floors - _slack(queries, targets), queries.directions()
+    bans = [row * len(targets.ids) + ban[ban >= 0] for row, ban in enumerate(banned or ())]
+    bans = np.unique(np.concatenate([np.empty(0, np.int64), *bans]))
+    found, n_found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    for columns in _patches(targets.directions()):
+        patch = targets.take(columns)
+        visitors = np.flatnonzero(queries.norms * _reach(directions, patch) >= cutoffs)
+        for members in np.split(visitors, range(STRIPE_WIDTH, len(visitors), STRIPE_WIDTH)):
+            at, rows = _marked(_beats(queries.take(members), patch.points, cutoffs[members]))
+            rows, at = members[rows], columns[at]
+            is_allowed = find(bans, rows * len(targets.ids) + at) < 0
+            rows, at = rows[is_allowed], at[is_allowed]
+            found.append((rows, at, _scores(queries, targets, rows, at)))
+            n_found += len(rows)
+            if n_found > k * len(floors):
+                found, n_found = [_keep_best(_by_target(found), k, floors, decimals)], 0
+    yield np.arange(len(floors)), _keep_best(_by_target(found), k, floors, decimals)
+
+
+def _patches(directions: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of about `PATCH_SIZE` targets, and never more than a tile, that point nearly the same way."""
+    n_patches = -(-len(directions) // PATCH_SIZE)
+    sample = np.random.default_rng(0).permutation(directions)[: 24 * n_patches]
+    patch_of = nearest_centres(directions, fit_centres(sample, n_patches))
+    order = np.argsort(patch_of)
+    for members in np.split(order, run_starts(patch_of[order])[1:]):
+        yield from np.split(members, range(TILE_WIDTH, len(members), TILE_WIDTH))
+
+
+def _reach(directions: np.ndarray, patch: Vectors) -> np.ndarray:
+    """For each unit vector, a bound on its product with any target of the patch."""
+    axis = _axis(patch)
+    cosine, along = np.clip((patch.directions() @ axis).min(), -1, 1), directions @ axis
+    nearest = along * cosine + np.sqrt(np.maximum(1 - along**2, 0) * (1 - cosine**2))
+    return patch.norms.max() * (np.where(along >= cosine, 1, np.maximum(nearest, 0)) + 1e-6)
+
+
+def _by_target(found: list[Matches]) -> list[Matches]:
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    order = np.argsort(columns, kind="stable")
+    return [(rows[order], columns[order], scores[order])]
+
+
 def _scan(
     cone: Vectors, targets: Vectors, k: int, floors: np.ndarray, bans: list[np.ndarray], decimals: int
 ) -> Matches:

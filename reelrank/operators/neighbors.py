@@ -10,8 +10,8 @@ from reelrank.functions.catalog import genre_list
 from reelrank.functions.numbers import jaccard
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import best_first, in_order, number_rows, to_lists, to_rows, top_k
-from reelrank.operators.similarity import similar_pairs
-from reelrank.runtime import materialize
+from reelrank.operators.similarity import nearest_lists
+from reelrank.runtime import concurrently, materialize
 
 # At most 256 MB of ids and similarities.
 MAX_BROADCAST_ENTRIES = 16_000_000
@@ -26,10 +26,10 @@ class NeighborIndex:
     is_small: bool
 
     @classmethod
-    def of(cls, lists: DataFrame, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES) -> "NeighborIndex":
+    def of(cls, lists: DataFrame, max_broadcast_entries: int | None = None) -> "NeighborIndex":
         """Measure lists that are already stored, counting each as long as the longest."""
         n_entries = lists.agg(F.count("*") * F.max(F.size("neighbor_ids"))).first()[0] or 0
-        return cls(lists, n_entries <= max_broadcast_entries)
+        return cls(lists, n_entries <= (max_broadcast_entries or MAX_BROADCAST_ENTRIES))
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame, k: int = defaults.NEIGHBORS) -> "NeighborIndex":
@@ -118,15 +118,16 @@ def cut_losses(pairs: DataFrame, lists: DataFrame, strong_above: float = default
 def extend_with_new_movies(pairs: DataFrame, items: DataFrame, rank: int, k: int, min_similarity: float) -> DataFrame:
     """Ranked edges after adding the movies that have a vector but no pair, with the flag `is_added`.
 
-    Only the new movies are searched for; each pair found enters the lists of both its movies.
+    New movies search among all, and the others only among the new. Both searches cut to `k` where they run.
     """
-    newcomers = items.join(movies_of(pairs), "item_id", "left_anti")
-    mirrored = F.array(
-        F.struct("item_id", "neighbor_id"),
-        F.struct(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id")),
+    marked = materialize(items.join(movies_of(pairs).withColumn("is_known", F.lit(True)), "item_id", "left"))
+    newcomers, known = marked.where("is_known IS NULL"), marked.where("is_known")
+    found = concurrently(
+        items.sparkSession,
+        lambda: nearest_lists(marked, rank, k, min_similarity, starts=newcomers),
+        lambda: nearest_lists(newcomers, rank, k, min_similarity, starts=known),
     )
-    found = similar_pairs(items, rank, min_similarity, starts=newcomers).select(F.inline(mirrored), "sim")
-    added = found.groupBy("item_id", "neighbor_id").agg(F.max("sim").alias("sim"))
+    added = lists_to_edges(found[0].union(found[1])).drop("rank")
     both = pairs.withColumn("is_added", F.lit(False)).unionByName(added.withColumn("is_added", F.lit(True)))
     return top_k(both, ["item_id"], best_first("sim", "neighbor_id"), k)
 

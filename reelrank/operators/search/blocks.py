@@ -1,7 +1,7 @@
 """What a search asks for, and how one task answers it against one block of targets."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,7 +43,9 @@ def block_of(rows: Rows, is_cosine: bool) -> Vectors:
     return vectors_of(rows.sort_by("id"), is_cosine)
 
 
-def top_in_block(rows: Rows, block: Vectors, k: int, skip_self: bool, decimals: int) -> Iterator[pa.RecordBatch]:
+def top_in_block(
+    rows: Rows, block: Vectors, k: int, skip_self: bool, decimals: int, match: Callable = best_matches
+) -> Iterator[pa.RecordBatch]:
     """Answer queries given as `id, features, floor` and perhaps `excluded`, an array of target ids."""
     if not (rows.num_rows and len(block.ids)):
         return
@@ -55,7 +57,7 @@ def top_in_block(rows: Rows, block: Vectors, k: int, skip_self: bool, decimals:
     if skip_self:
         own = arrays.find(block.ids, queries.ids)[:, None]
         banned = list(own) if banned is None else list(map(np.append, banned, own))
-    for members, (row, column, score) in best_matches(queries, block, k, np.asarray(rows["floor"]), banned, decimals):
+    for members, (row, column, score) in match(queries, block, k, np.asarray(rows["floor"]), banned, decimals):
         answered, sizes = np.unique(row, return_counts=True)
         yield _lists(queries.ids[members[answered]], block.ids[column], score, sizes)
 

@@ -4,6 +4,9 @@ No target in a cell scores more than `query . centre + |query| * radius`. A quer
 promising cells. The k-th best score found there is a floor, and the query then visits only those other cells
 whose bound reaches it. That is exact. Limiting the visits to the most promising cells makes it approximate.
 
+Cells are as large as a task, and so too wide for that bound to spare many cosines. Two more bounds do: a cell is
+passed over if its border lies farther off than the floor allows, and within a cell only narrow patches are compared.
+
 A crowded cell is cut into pieces, and the queries of a popular cell into shards, so a task is bounded on
 both sides however the vectors are distributed.
 """
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelrank.kernels import arrays
 from reelrank.kernels.clustering import fit_centres, nearest_centres
-from reelrank.kernels.matching import Vectors
+from reelrank.kernels.matching import Vectors, best_matches, best_matches_above
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.search import blocks
@@ -58,10 +61,20 @@ class Cells:
         """A query-by-cell mask of the cells that may reach a query's floor, among its `probes` most promising."""
         spread = self.radii + 1e-9 * (self.radii + np.linalg.norm(self.centres, axis=1))
         mask = queries.points @ self.centres.T + np.outer(queries.norms, spread) >= floors[:, None]
+        if queries.is_cosine:
+            mask &= self._borders_within(queries, np.sqrt(2 - 2 * np.clip(floors, -1, 1)))
         if probes is not None:
             np.put_along_axis(mask, self.by_promise(queries)[:, probes:], False, axis=1)
         return mask & (self.sizes > 0)
 
+    def _borders_within(self, queries: Vectors, distances: np.ndarray) -> np.ndarray:
+        """A target is nearer to its own centre than to the query's, so it lies beyond the plane half way between."""
+        squares = (self.centres**2).sum(axis=1)
+        closeness = queries.points @ self.centres.T - squares / 2
+        own = closeness.argmax(axis=1)
+        apart = np.sqrt(np.maximum(squares[own, None] + squares - 2 * self.centres[own] @ self.centres.T, 0))
+        return closeness.max(axis=1, keepdims=True) - closeness <= distances[:, None] * apart + 1e-6
+
 
 def hash_sample(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
     """Up to `size` of the `n_rows` rows, in an order that is random but the same on every run."""
@@ -118,6 +131,11 @@ class CellIndex:
         def answer(rows, block):
             return blocks.top_in_block(rows, block, k, skip_self, decimals)
 
+        match_far = best_matches_above if self._is_cosine else best_matches
+
+        def answer_far(rows, block):
+            return blocks.top_in_block(rows, block, k, skip_self, decimals, match_far)
+
         def elsewhere(rows, vectors):
             mask = cells.in_reach(vectors, np.asarray(rows["floor"]), probes)
             mask[np.repeat(np.arange(len(mask)), arrays.lengths(rows["cells"])), arrays.values(rows["cells"])] = False
@@ -129,7 +147,7 @@ class CellIndex:
         # A lower id wins a tie, so the floor leaves room for every score that ties with the k-th.
         reached = near.select("id", (F.get("scores", k - 1) - 2 * 10.0**-decimals).alias("reached"))
         raised = homes.join(reached, "id", "left").withColumn("floor", F.greatest(floor, "reached"))
-        far = self._visit(self._route(raised, elsewhere), answer, LISTS, ask.excluded)
+        far = self._visit(self._route(raised, elsewhere), answer_far, LISTS, ask.excluded)
         return _merged(near.union(far), k, decimals)
 
     def pairs_above(self, queries: DataFrame, floor: float) -> DataFrame:

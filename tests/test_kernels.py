@@ -3,6 +3,7 @@
 from unittest import mock
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,7 +14,7 @@ from tests.support import assert_rows
 
 seeds = st.integers(0, 2**32 - 1)
 many_examples = settings(max_examples=40, deadline=None, database=None, derandomize=True)
-tiny_tiles = mock.patch.multiple(matching, CONE_SIZE=4, MIN_SEEDS=2, TILE_WIDTH=3, STRIPE_WIDTH=8)
+tiny_tiles = mock.patch.multiple(matching, CONE_SIZE=4, MIN_SEEDS=2, PATCH_SIZE=3, TILE_WIDTH=3, STRIPE_WIDTH=8)
 
 
 def _vectors(random, n, is_cosine):
@@ -22,15 +23,16 @@ def _vectors(random, n, is_cosine):
     return Vectors.of(np.arange(n), raw, is_cosine), dict(enumerate(raw))
 
 
+@pytest.mark.parametrize("match", [matching.best_matches, matching.best_matches_above])
 @many_examples
 @given(seeds, st.integers(1, 70), st.integers(1, 6), st.booleans(), st.sampled_from([-np.inf, 0.61]))
-def test_best_matches_are_exact(seed, n_targets, k, is_cosine, floor):
+def test_best_matches_are_exact(match, seed, n_targets, k, is_cosine, floor):
     random = np.random.default_rng(seed)
     (queries, by_query), (targets, by_target) = _vectors(random, 17, is_cosine), _vectors(random, n_targets, is_cosine)
     banned = [np.flatnonzero(random.random(n_targets) < random.choice([0, 0.3, 1])) for _ in by_query]
 
     with tiny_tiles:
-        groups = list(matching.best_matches(queries, targets, k, np.full(17, floor), banned, 6))
+        groups = list(match(queries, targets, k, np.full(17, floor), banned, 6))
 
     found = [
         (int(members[row]), int(np.sum(rows[:at] == row)) + 1, int(columns[at]), float(scores[at]))
@@ -65,6 +67,16 @@ def test_a_narrow_cone_of_queries_skips_most_targets():
     assert sum(len(call.args[1]) for call in beats.call_args_list) < 2_000
 
 
+def test_high_floors_spare_most_cosines_even_among_evenly_spread_vectors():
+    random = np.random.default_rng(2)
+    queries, targets = (Vectors.of(np.arange(n), random.normal(size=(n, 10)), True) for n in (500, 32_768))
+
+    with mock.patch.object(matching, "_beats", wraps=matching._beats) as beats:
+        list(matching.best_matches_above(queries, targets, 100, np.full(500, 0.9), None, 6))
+
+    assert sum(len(call.args[1]) * len(call.args[2]) for call in beats.call_args_list) < 500 * 32_768 / 3
+
+
 @many_examples
 @given(seeds, st.integers(1, 12))
 def test_shared_raters_equal_the_dense_product(seed, min_common):
