@@ -29,6 +29,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a pattern, last name first. Only those that the caller consumes are fetched."""
     system, location = _locate(spark, pattern)

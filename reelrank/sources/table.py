@@ -1,8 +1,9 @@
 """Replace, append and upsert on plain Parquet."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -14,6 +15,10 @@ from reelrank.sources.versions import Version, Versions
 
 COMPACTION_INTERVAL = 12
 MAX_CHANGE_FOLDERS = 360
+BUCKET_BYTES = 8 * 2**20
+MAX_BUCKETS = 100_000
+
+_N_BUCKETS = "_n_buckets"
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,9 @@ class Table:
 
     A write may carry a label of the form `<writer>.<number>`, such as a stream's id and its micro-batch.
     Repeating a writer's last label does nothing, which makes retries harmless.
+
+    Compaction spreads a large table over folders by a hash of its first key column, with more folders as it grows.
+    Reading a few keys then opens only their folders and the recent changes, whatever the size of the table.
     """
 
     def __init__(
@@ -48,7 +56,7 @@ class Table:
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows, as of this call.
 
-        `matching` holds some of the key columns and narrows the read to those values before versions are
+        `matching` holds the first key columns and narrows the read to those values before versions are
         merged. `before` shows the table as it was before the write with that label.
         """
         live = self._live(self._written_as(before))
@@ -56,8 +64,10 @@ class Table:
             return no_rows(self.spark, self.schema.toDDL())
 
         def scan(versions: list[Version]) -> DataFrame:
-            rows = self._scan(*versions)
-            return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
+            if matching is None:
+                return self._scan(*(version.path for version in versions))
+            rows = self._scan(*(path for version in versions for path in self._folders_with(version, matching)))
+            return lookup(rows, matching, matching.columns, "left_semi")
 
         if len(live) == 1 or not self.key:
             return scan(live).drop("_version")
@@ -85,10 +95,16 @@ class Table:
         base, *changes = self._live()
         if changes and len(changes) % self._compaction_interval == 0:
             base_bytes, *change_bytes = (files.size_in_bytes(self.spark, version.path) for version in (base, *changes))
-            if 2 * sum(change_bytes) >= base_bytes or len(changes) >= MAX_CHANGE_FOLDERS:
-                self.replace(self.read())
+            lacks_buckets = base_bytes > 2 * BUCKET_BYTES and not self._bucket_count(base)
+            if lacks_buckets or 2 * sum(change_bytes) >= base_bytes or len(changes) >= MAX_CHANGE_FOLDERS:
+                self.compact()
         return written
 
+    def compact(self) -> None:
+        """Fold the changes of a keyed table into a new full version, in buckets of about `BUCKET_BYTES`."""
+        n_bytes = sum(files.size_in_bytes(self.spark, version.path) for version in self._live())
+        self._write(self.read(), True, None, min(MAX_BUCKETS, math.ceil(n_bytes / BUCKET_BYTES)))
+
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use, for the storage's retention policy to expire."""
         return [version.path for version in self.versions.newest_first()][len(self._live()) :]
@@ -111,15 +127,40 @@ class Table:
         last = next((version for version in self.versions.newest_first() if version.label.startswith(writer)), None)
         return last if last and last.label == label else None
 
-    def _write(self, rows: DataFrame, is_full: bool, label: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, is_full: bool, label: str | None, n_buckets: int = 1) -> DataFrame:
         version = self._written_as(label)
         if version is None:
             version = self.versions.begin(is_full, label)
             columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-            rows.select(*columns, F.lit(version.number).alias("_version")).write.parquet(version.path)
+            rows = rows.select(*columns, F.lit(version.number).alias("_version"))
+            if n_buckets > 1:
+                rows = rows.withColumn("key_bucket", self._bucket(n_buckets)).hint("rebalance", "key_bucket")
+                rows.write.partitionBy("key_bucket").parquet(version.path)
+                files.write_text(self.spark, f"{version.path}/{_N_BUCKETS}", str(n_buckets))
+            else:
+                rows.write.parquet(version.path)
             self.versions.commit(version)
-        return self._scan(version).drop("_version")
-
-    def _scan(self, *versions: Version) -> DataFrame:
+        return self._scan(version.path).drop("_version")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast(self.schema[self.key[0]].dataType)), n_buckets)
+
+    def _bucket_count(self, version: Version) -> int | None:
+        marker = f"{version.path}/{_N_BUCKETS}"
+        has_buckets = version.is_full and files.exists(self.spark, marker)
+        return int(files.read_text(self.spark, marker)) if has_buckets else None
+
+    def _folders_with(self, version: Version, keys: DataFrame) -> list[str]:
+        """The folders of a version that can hold the keys. At most `MAX_BUCKETS` numbers are collected."""
+        n_buckets = self._bucket_count(version)
+        if n_buckets is None:
+            return [version.path]
+        buckets = keys.select(self._bucket(n_buckets)).distinct().collect()
+        if 2 * len(buckets) > n_buckets:
+            return [version.path]
+        folders = (f"{version.path}/key_bucket={bucket}" for (bucket,) in buckets)
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
+    def _scan(self, *folders: str) -> DataFrame:
         stored = StructType([*self.schema, StructField("_version", IntegerType())])
-        return self.spark.read.schema(stored).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*folders)

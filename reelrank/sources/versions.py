@@ -3,6 +3,9 @@
 A folder counts once it holds the `_SUCCESS` marker that Spark writes last. A job that stops half way
 therefore leaves the earlier output readable, and a rerun supersedes it without deleting anything.
 Each output takes one writer at a time.
+
+A stream adds thousands of versions a day. All but the first `SHELF_VERSIONS` therefore lie in subfolders of that many,
+and finding the newest lists only the last of these.
 """
 
 import re
@@ -14,6 +17,7 @@ from pyspark.sql import SparkSession
 from reelrank.sources import files
 
 SUCCESS = "_SUCCESS"
+SHELF_VERSIONS = 1_000
 _FOLDER = re.compile(r"v(?P<number>[0-9]{9})-(?P<kind>full|part)(?:-(?P<label>.+))?")
 
 
@@ -62,7 +66,8 @@ class Versions:
         last = next(self._folders(), None)
         number = Version.at(last).number + 1 if last else 1
         suffix = f"-{checked_name(label)}" if label else ""
-        return Version.at(f"{self.path}/v{number:09d}-{'full' if is_full else 'part'}{suffix}")
+        shelf = f"/shelf-{number // SHELF_VERSIONS:06d}" if number >= SHELF_VERSIONS else ""
+        return Version.at(f"{self.path}{shelf}/v{number:09d}-{'full' if is_full else 'part'}{suffix}")
 
     def commit(self, version: Version) -> None:
         """Mark a folder as complete, unless Spark's writer already has."""
@@ -71,4 +76,7 @@ class Versions:
             files.write_text(self.spark, marker, "")
 
     def _folders(self) -> Iterator[str]:
-        return files.glob_backwards(self.spark, f"{self.path}/v[0-9]*")
+        if files.exists(self.spark, f"{self.path}/shelf-{1:06d}"):
+            for shelf in files.glob_backwards(self.spark, f"{self.path}/shelf-*"):
+                yield from files.glob_backwards(self.spark, f"{shelf}/v[0-9]*")
+        yield from files.glob_backwards(self.spark, f"{self.path}/v[0-9]*")

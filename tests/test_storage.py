@@ -2,12 +2,14 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelrank.model import FactorModel
+from reelrank.sources import files
 from reelrank.sources.models import ModelError, ModelRegistry
 from reelrank.sources.table import Table, TableSpec
 from tests.support import assert_rows, frame
@@ -56,6 +58,35 @@ def test_a_stopped_write_leaves_the_earlier_table_readable(spark, out_dir, rows)
     assert_rows(table.read(), [(2, "new")])
 
 
+def test_reading_a_few_keys_costs_the_same_in_a_twenty_times_larger_table(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr("reelrank.sources.table.BUCKET_BYTES", 60_000)
+
+    def bytes_read(n_rows):
+        table = Table(spark, str(tmp_path / str(n_rows)), SPEC, compaction_interval=1)
+        table.replace(spark.range(n_rows).withColumn("value", F.md5(F.col("id").cast("string"))))
+        table.upsert(rows((3, "compacted")))
+        table.append(rows((4, "recent")))
+        found = table.read(matching=spark.range(3, 5))
+        assert_rows(found, [(3, "compacted"), (4, "recent")])
+        assert table.read().count() == n_rows and table.read(matching=spark.range(0)).isEmpty()
+        return sum(files.size_in_bytes(spark, path) for path in found.inputFiles())
+
+    assert bytes_read(160_000) < 2.5 * bytes_read(8_000)
+
+
+def test_finding_the_newest_version_lists_one_shelf(spark, out_dir, monkeypatch, rows):
+    monkeypatch.setattr("reelrank.sources.versions.SHELF_VERSIONS", 3)
+    table = Table(spark, out_dir, SPEC)
+    for step in range(7):
+        table.replace(rows((step, None)))
+
+    with mock.patch.object(files, "glob_backwards", wraps=files.glob_backwards) as listed:
+        assert_rows(table.read(), [(6, None)])
+
+    patterns = [call.args[1].partition("things/")[2] for call in listed.call_args_list]
+    assert patterns == ["shelf-*", "shelf-000002/v[0-9]*"] and len(table.superseded()) == 6
+
+
 def _model(spark, weight):
     return FactorModel(frame(spark, "user_factors", [(2**40, [weight])]), frame(spark, "item_factors", [(1, [1.0])]), 1)
 
