@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
+from reelrank.functions import bloom
 from reelrank.functions.numbers import rank_key
 from reelrank.functions.once import once
 from reelrank.operators.joins import lookup
@@ -26,6 +27,7 @@ from reelrank.runtime import materialize, spread
 _CANDIDATE = ["user_id", "candidate_id"]
 _FIRST_ID = -(2**63)
 _SIGNATURE_WORDS = 3
+_OFFER_WORDS = 12
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,16 @@ def fan_out(rows: DataFrame, index: NeighborIndex, among: Column | None = None)
     The movie itself comes too, at rank 0 and without a similarity. That row tells a later aggregation that
     the candidate has been rated, which saves an anti-join against the history.
     """
-    listed = index.attach(rows, "item_id", "left", neighbor_ids="neighbor_ids", sims="sims")
+    return unfold(with_lists(rows, index), among)
+
+
+def with_lists(rows: DataFrame, index: NeighborIndex) -> DataFrame:
+    """The first half of `fan_out`, which may shuffle: add each movie's `neighbor_ids` and `sims`."""
+    return index.attach(rows, "item_id", "left", neighbor_ids="neighbor_ids", sims="sims")
+
+
+def unfold(listed: DataFrame, among: Column | None = None) -> DataFrame:
+    """The second half of `fan_out`, which keeps the rows' partitioning."""
     members = F.coalesce(F.concat(F.array("item_id"), "neighbor_ids"), F.array("item_id"))
     if among is None:
         repeated = listed.select("*", F.posexplode(members).alias("neighbor_rank", "candidate_id"))
@@ -110,7 +121,7 @@ def fan_out(rows: DataFrame, index: NeighborIndex, among: Column | None = None)
         repeated = listed.withColumn("candidate_id", F.explode(F.array_intersect(members, among)))
         repeated = repeated.withColumn("neighbor_rank", once(rank))
     sim = F.get("sims", F.col("neighbor_rank") - 1)
-    return repeated.select(*rows.columns, "candidate_id", "neighbor_rank", sim.alias("sim"))
+    return repeated.withColumn("sim", sim).drop("neighbor_ids", "sims")
 
 
 def candidates(triggers: DataFrame, index: NeighborIndex, seen: DataFrame) -> DataFrame:
@@ -126,14 +137,23 @@ def evidence(
     """The scored candidates of one trigger per user.
 
     Returns the triggers' columns and `item_id, likes, dislikes, mean_weighted, already_rated, score`.
-    Each history row meets its user's candidates as one array, so neighbours that are no candidates are
-    dropped before anything is shuffled.
+    Neighbours that are no candidates are dropped before anything is shuffled. A broadcast index hands each
+    history row its user's candidates for that. Otherwise the row carries a Bloom filter of them, which is an
+    eighth of their size, and the few wrong candidates go after they have been added up.
     """
-    rated = spread(lookup(history, triggers, "user_id"), "user_id", "item_id")
-    offered = index.attach(rated, "trigger_item_id", "inner", offer="neighbor_ids")
-    terms = fan_out(offered, index, among=F.slice("offer", 1, rule.neighbors))
-    terms = terms.where(rule.is_evidence() | (F.col("neighbor_rank") == 0))
-    scored = _weigh(terms, triggers.columns, *extra)
+    offer = F.slice("offer", 1, rule.neighbors)
+    counts = rule.is_evidence() | (F.col("neighbor_rank") == 0)
+    if index.is_small:
+        rated = spread(lookup(history, triggers, "user_id"), "user_id", "item_id")
+        offered = index.attach(rated, "trigger_item_id", "inner", offer="neighbor_ids")
+        scored = _weigh(fan_out(offered, index, among=offer).where(counts), triggers.columns, *extra)
+    else:
+        offers = materialize(index.attach(triggers, "trigger_item_id", "inner", offer="neighbor_ids"))
+        signed = offers.select(*triggers.columns, bloom.of(offer, _OFFER_WORDS).alias("signature"))
+        terms = fan_out(lookup(history, signed, "user_id"), index)
+        terms = terms.where(counts & bloom.may_hold(F.col("signature"), F.col("candidate_id")))
+        sums = _weigh(terms, triggers.columns, *extra).join(offers.select("user_id", "offer"), "user_id")
+        scored = sums.where(F.array_contains(offer, F.col("item_id"))).drop("offer")
     return scored.where(~F.col("already_rated")) if rule.exclude_rated else scored
 
 

@@ -1,6 +1,7 @@
 """The nearline score: a trace worked by hand, and the paths for busy users and large indexes."""
 
 import random
+from unittest import mock
 
 import pytest
 
@@ -126,7 +127,8 @@ def test_feedback_fetches_the_lists_of_stored_movies_that_no_event_leads_to(spar
 
 
 @pytest.mark.parametrize("is_small", [True, False])
-def test_feedback_in_segments_equals_the_sequential_run(spark, busy_log, is_small):
+def test_feedback_in_segments_equals_the_sequential_run(spark, busy_log, monkeypatch, is_small):
+    monkeypatch.setattr("reelrank.operators.neighbors.MAX_BROADCAST_ENTRIES", 0)
     events, lists, index = busy_log
     starts = {1: [(3, 4.0), (3, -1.0), (999, 5.0)], 2: [(item, 3.0) for item in range(30)], 77: [(1, 1.0)]}
     stored = frame(spark, LISTS, [(user, *zip(*entries)) for user, entries in starts.items()])
@@ -136,3 +138,17 @@ def test_feedback_in_segments_equals_the_sequential_run(spark, busy_log, is_smal
 
     expected = brute_force.feedback(lists, events, starts)
     assert_rows(found.select("user_id", "item_id", "score", "n_updates", "event_id"), expected)
+
+
+def test_a_list_is_carried_across_idle_segments_at_once(spark, busy_log):
+    _, lists, index = busy_log
+    rated = [3, 5, *[999] * 202, 7, 3]
+    events = [(at, 1, item, 4.0) for at, item in enumerate(rated)]
+    scorer = FeedbackScorer(NeighborIndex(index.lists, is_small=True), segment_events=4)
+
+    with mock.patch.object(scorer, "_fold", wraps=scorer._fold) as fold:
+        found = ranked_movies(scorer.apply(frame(spark, EVENTS, events)))
+
+    assert fold.call_count == 3
+    expected = brute_force.feedback(lists, events)
+    assert_rows(found.select("user_id", "item_id", "score", "n_updates", "event_id"), expected)
