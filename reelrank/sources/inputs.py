@@ -16,6 +16,10 @@ SCHEMAS = {
     "rating_events": "event_id bigint, ts timestamp, user_id bigint, item_id bigint, rating double",
     "wire_lines": "line_id bigint, ts timestamp, raw_line string",
     "file_lines": "line_id bigint, feed string, file_name string, line_no bigint, raw_line string",
+    "later_file_lines": (
+        "line_id bigint, arrival_no bigint, delivery string, feed string, file_name string, line_no bigint,"
+        " raw_line string"
+    ),
     "cache_entries": "cache_key string, cache_value string",
     "page_requests": "request_id bigint, ts timestamp, user_id bigint, tier string",
 }

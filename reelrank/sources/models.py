@@ -28,6 +28,11 @@ class SavedModel:
     path: str
     manifest: dict[str, Any]
 
+    @property
+    def run(self) -> str:
+        """The model's folder within its registry."""
+        return self.path[self.path.rindex(f"/{self.manifest['tag']}/") + 1 :]
+
     def load(self, rank: int | None = None) -> FactorModel:
         """The model's vectors, after checking them against the manifest and the expected rank."""
         if rank is not None and rank != self.manifest["rank"]:
@@ -84,13 +89,17 @@ class ModelRegistry:
 
     def promote(self, saved: SavedModel) -> None:
         """Put a model into service. Readers see the old model or the new one, never a mixture."""
-        run = "/".join(saved.path.split("/")[-2:])
         pointer = self._pointers.latest()
-        if pointer is None or self._run_of(pointer) != run:
+        if pointer is None or self._run_of(pointer) != saved.run:
             pointer = self._pointers.begin()
-            files.write_text(self.spark, f"{pointer.path}/{_POINTER}", run)
+            files.write_text(self.spark, f"{pointer.path}/{_POINTER}", saved.run)
             self._pointers.commit(pointer)
 
+    def was_replaced(self, saved: SavedModel) -> bool:
+        """Whether a model has been in service and another has taken over since."""
+        runs = [self._run_of(pointer) for pointer in self._pointers.newest_first()]
+        return saved.run in runs and saved.run != runs[0]
+
     def current(self) -> SavedModel | None:
         """The model in service, if one was ever promoted."""
         pointer = self._pointers.latest()

@@ -6,11 +6,16 @@ from reelrank.sources.table import TableSpec
 _USER = ("user_id",)
 _ITEM = ("item_id",)
 _PAIR = ("user_id", "item_id")
-_LINE = "line_id bigint, file_name string, line_no bigint"
+_LINE = "line_id bigint, file_name string, content_hash bigint, line_no bigint"
 _SCORED_LIST = "user_id bigint, item_ids array<bigint>, scores array<double>"
 _STORE_ENTRY = "cache_key string, cache_value string, line_id bigint"
 
 # Deliveries and the tables they are merged into.
+RATING_FILES = TableSpec(
+    "delivered_rating_files",
+    "file_name string, content_hash bigint, id_shift bigint, last_line_id bigint, is_loaded boolean",
+    ("file_name", "content_hash"),
+)
 DELIVERED_RATINGS = TableSpec(
     "delivered_ratings", f"{_LINE}, user_id bigint, item_id bigint, rating double, epoch_s bigint, rated_at timestamp"
 )
@@ -41,6 +46,18 @@ PAGES = TableSpec(
     "request_id bigint, pos int, item_id bigint, list_size bigint, short_title string, imdb_key string",
     ("request_id", "pos"),
 )
+REPLAYED_PAGES = TableSpec(
+    "replayed_pages",
+    "request_id bigint, pos int, item_id bigint, score double, event_id bigint, list_size bigint",
+    ("request_id", "pos"),
+)
+PAGE_TIERS = ("random", "nearline", "offline")
+TIERED_PAGES = TableSpec(
+    "tiered_pages",
+    "user_id bigint, pos int, "
+    + ", ".join(f"{name}_item_id bigint, {name}_title string, {name}_imdb_key string" for name in PAGE_TIERS),
+    ("user_id", "pos"),
+)
 
 # Reports.
 AUDIENCE_SKETCHES = TableSpec(
@@ -57,6 +74,7 @@ NEARLINE_LISTS = TableSpec("nearline/lists", f"{_SCORED_LIST}, event_id bigint,
 NEARLINE_BATCHES = TableSpec(
     "nearline/batches", "batch_id bigint, n_events bigint, n_rejected bigint, index_version int"
 )
+WIRE_LISTS = TableSpec("wire_recommender/lists", f"{_SCORED_LIST}, event_id bigint, sent_ms bigint", _USER)
 RECENT_LISTS = TableSpec(
     "recent_lists",
     f"{_SCORED_LIST}, events array<struct<ts:timestamp,event_id:bigint,item_id:bigint,rating:double>>",
@@ -81,9 +99,15 @@ HOURLY_ERROR = TableSpec(
     "window_start timestamp, n_events bigint, n_scored bigint, error_sum double, squared_error_sum double",
     ("window_start",),
 )
-SHOWN_LISTS = TableSpec("attribution/shown", "cache_key string, ts timestamp, request_id bigint, tier string")
+SHOWN_LISTS = TableSpec(
+    "attribution/shown",
+    "slot bigint, cache_key string, request_id bigint, ts timestamp, tier string",
+    ("slot", "cache_key", "request_id"),
+)
 LISTED_EVENTS = TableSpec(
-    "attribution/events", "cache_key string, ts timestamp, event_id bigint, pos int, liked boolean"
+    "attribution/events",
+    "slot bigint, cache_key string, event_id bigint, ts timestamp, pos int, liked boolean",
+    ("slot", "cache_key", "event_id"),
 )
 CREDITS = TableSpec(
     "attribution/credits",

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +16,29 @@ from reelrank.sources.inputs import SCHEMAS, input_path, read_input
 from reelrank.sources.models import ModelRegistry
 from reelrank.sources.store import ServingStore
 from reelrank.sources.table import Table, TableSpec
-from reelrank.sources.versions import Versions
+from reelrank.sources.versions import SUCCESS, Versions
 
 _MIN_SPLIT_BYTES = 4 * 2**20
+_NEIGHBOR_TABLES = (schemas.NEIGHBOR_INDEX, schemas.NEIGHBOR_LISTS)
 
 log = logging.getLogger(__name__)
 
 
+class _InputModel(FactorModel):
+    """The input's vectors. Each side is opened only when it is used, so a job needs only the table that it reads."""
+
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return usable_vectors(self._read("user_factors"))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return usable_vectors(self._read("item_factors"))
+
+
 class Workspace:
     """A folder of raw input tables, which is only read, and a folder for everything that jobs write.
 
@@ -61,6 +78,20 @@ class Workspace:
         versions.commit(version)
         return version.path
 
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Like `export`, but for other programs: the files lie directly in the folder of that name.
+
+        They are written aside and moved there once complete. Those of the run before are kept under `superseded/`.
+        """
+        target = f"{self.out_dir}/{name}"
+        archive = Versions(self.spark, f"{self.out_dir}/superseded/{name}").begin().path
+        write(f"{archive}/next")
+        if files.exists(self.spark, target):
+            files.move(self.spark, target, f"{archive}/previous")
+        files.make_folder(self.spark, target.rpartition("/")[0])
+        files.move(self.spark, f"{archive}/next", target)
+        return target
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set aside the rows that this run cannot use. Returns them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.export(f"quarantine/{name}", rows.write.parquet))
@@ -121,7 +152,7 @@ class Workspace:
             return current.load()
         if run_tag is not None or self._has_model_dir:
             return self.models.load(run_tag or defaults.RUN_TAG)
-        return FactorModel(usable_vectors(self.input("user_factors")), usable_vectors(self.input("item_factors")))
+        return _InputModel(self.input)
 
     def similar_pairs(self) -> DataFrame:
         """Uncut `item_id, neighbor_id, sim` pairs of different, similar movies: the stored lists' or the input's."""
@@ -131,12 +162,28 @@ class Workspace:
         pairs = uncut_edges(lists.read()).select("item_id", "neighbor_id", "sim")
         return pairs.where("item_id != neighbor_id AND sim > 0")
 
-    def neighbor_index(self) -> NeighborIndex:
-        """The published neighbour index, or else the similar pairs cut to one."""
-        published = self.table(schemas.NEIGHBOR_INDEX)
-        if published.exists():
-            return NeighborIndex.of(published.read())
-        return NeighborIndex.from_pairs(self.similar_pairs())
+    def neighbor_index(self, k: int = defaults.NEIGHBORS) -> NeighborIndex:
+        """The published index, or else the similar pairs cut to `k` per movie, whichever of the two is newer."""
+        if not self.has_current_index():
+            return NeighborIndex.from_pairs(self.similar_pairs(), k)
+        index = NeighborIndex.of(self.table(schemas.NEIGHBOR_INDEX).read())
+        if k > defaults.NEIGHBORS:
+            longest = index.lists.selectExpr("max(size(neighbor_ids))").first()[0] or 0
+            if defaults.NEIGHBORS <= longest < k:
+                raise ValueError(f"the published index stops at {longest} neighbours; publish one with k={k} first")
+        return index
+
+    def has_current_index(self) -> bool:
+        """Whether an index has been published, and no neighbour lists have been stored since."""
+        index, lists = (self.table(spec).versions.latest() for spec in _NEIGHBOR_TABLES)
+        if index is None or lists is None:
+            return index is not None
+        index_time, lists_time = (files.modified_at(self.spark, f"{new.path}/{SUCCESS}") for new in (index, lists))
+        return index_time >= lists_time
+
+    def neighbors_version(self) -> int:
+        """0 for the input's similar pairs. It rises whenever an index is published or lists are stored."""
+        return sum(newest.number for spec in _NEIGHBOR_TABLES if (newest := self.table(spec).versions.latest()))
 
     def store_entries(self) -> DataFrame:
         """The serving store's entries, for reading."""
