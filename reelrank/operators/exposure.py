@@ -7,7 +7,8 @@ from reelrank import defaults
 from reelrank.functions import packing
 from reelrank.functions.numbers import jaccard
 from reelrank.functions.ratings import is_like
-from reelrank.functions.times import MICROS_PER_SECOND, utc_date, window_start
+from reelrank.functions.times import MICROS_PER_SECOND, utc_date
+from reelrank.operators.as_of import with_latest
 from reelrank.operators.joins import lookup
 from reelrank.operators.serving import in_catalog, keyed_requests, list_entries, user_lists
 
@@ -75,36 +76,22 @@ def offers(store: DataFrame, page_size: int = defaults.PAGE_SIZE) -> DataFrame:
     return entries.groupBy("cache_key", "item_id").agg(F.min("pos").alias("pos"))
 
 
-def listed_events(events: DataFrame, offered: DataFrame) -> DataFrame:
-    """An event for each of its user's lists that displays its movie, as `cache_key, ts, event_id, pos, liked`."""
+def listed_events(events: DataFrame, store: DataFrame) -> DataFrame:
+    """An event for each of its user's lists that displays its movie, as `cache_key, ts, event_id, pos, liked`.
+
+    Only these users' lists are unpacked, so a micro-batch never shuffles the store.
+    """
     user = F.col("user_id")
     keyed = events.withColumn("cache_key", F.explode(F.array(packing.nearline_key(user), packing.offline_key(user))))
-    listed = lookup(keyed, offered, ["cache_key", "item_id"])
+    own = store.join(keyed.select("cache_key").distinct(), "cache_key", "left_semi")
+    listed = lookup(keyed, offers(own), ["cache_key", "item_id"])
     return listed.select("cache_key", "ts", "event_id", "pos", is_like().alias("liked"))
 
 
 def last_showing(events: DataFrame, shown: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """Add to each listed event the `shown_at, request_id, tier` of the last request for its list, if recent enough.
-
-    This as-of join never pairs events with requests. Both are laid on one timeline per list, which is cut
-    into minutes; the last request is carried forward within each minute, and from minute to minute.
-    """
-    request = F.struct(F.col("ts").alias("shown_at"), "request_id", "tier").alias("request")
-    instants = (
-        shown.select("cache_key", "ts", request)
-        .unionByName(events.select("cache_key", "ts"), allowMissingColumns=True)
-        .groupBy("cache_key", "ts")
-        .agg(F.max("request").alias("request"))
-        .withColumn("minute", window_start(F.col("ts"), 60))
-    )
-    earlier_minutes = Window.partitionBy("cache_key").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = instants.groupBy("cache_key", "minute").agg(F.max("request").alias("request"))
-    carried = minutes.select("cache_key", "minute", F.max("request").over(earlier_minutes).alias("carried"))
-    within_minute = F.max("request").over(Window.partitionBy("cache_key", "minute").orderBy("ts"))
-    latest = instants.join(carried, ["cache_key", "minute"]).select(
-        "cache_key", "ts", F.coalesce(within_minute, "carried").alias("latest")
-    )
-    matched = lookup(events, latest, ["cache_key", "ts"]).select(*events.columns, "latest.*")
+    """Add to each listed event the `shown_at, request_id, tier` of the last request for its list, if recent enough."""
+    matched = with_latest(events, shown.select("cache_key", "ts", "request_id", "tier"), "cache_key")
+    matched = matched.selectExpr(*events.columns, "latest.ts AS shown_at", "latest.request_id", "latest.tier")
     return matched.where(F.unix_micros("ts") - F.unix_micros("shown_at") <= max_gap_seconds * MICROS_PER_SECOND)
 
 

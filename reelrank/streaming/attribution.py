@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank import defaults
 from reelrank.functions.ratings import is_valid_event
 from reelrank.operators import exposure
-from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.serving import keyed_requests
 from reelrank.runtime import concurrently, materialize
@@ -33,29 +32,26 @@ def start_attribution(
     and could never take a credit back. So both streams are logged, and each micro-batch redoes the as-of join
     for just the lists and slots of time that it touches. A slot is as long as the largest gap.
     """
-    offered = materialize(exposure.offers(workspace.store_entries()))
+    store = workspace.store_entries()
     shown, listed, credited = map(workspace.table, (schemas.SHOWN_LISTS, schemas.LISTED_EVENTS, schemas.CREDITS))
-    slot = F.floor(F.unix_seconds("ts") / max_gap_seconds)
+
+    def slotted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", F.floor(F.unix_seconds("ts") / max_gap_seconds))
 
     def slots_of(rows: DataFrame, *shifts: int) -> DataFrame:
-        return rows.select("cache_key", F.explode(F.array(*(slot + shift for shift in shifts))).alias("slot"))
+        return rows.select(F.explode(F.array(*(F.col("slot") + shift for shift in shifts))).alias("slot"), "cache_key")
 
     def handle(batch: MicroBatch) -> None:
         asked = keyed_requests(batch.rows.where("request_id IS NOT NULL")).where("cache_key IS NOT NULL")
-        new_requests, new_events, first_s = concurrently(
+        rated = exposure.listed_events(batch.rows.where(is_valid_event()).distinct(), store)
+        new_requests, new_events = concurrently(
             workspace.spark,
-            lambda: shown.append(asked, batch.label),
-            lambda: listed.append(exposure.listed_events(batch.rows.where(is_valid_event()), offered), batch.label),
-            lambda: batch.rows.agg(F.unix_seconds(F.min("ts"))).first()[0],
+            lambda: shown.upsert(slotted(asked), batch.label),
+            lambda: listed.upsert(slotted(rated), batch.label),
         )
-
-        def within(log: DataFrame, slots: DataFrame) -> DataFrame:
-            # The bound on time lets the scan skip all older files of the log.
-            recent = log.where(F.col("ts") >= F.timestamp_seconds(F.lit(first_s - max_gap_seconds)))
-            return lookup(recent.withColumn("slot", slot), slots.distinct(), ["cache_key", "slot"], "left_semi")
-
-        due = materialize(within(listed.read(), slots_of(new_events, 0).union(slots_of(new_requests, 0, 1))))
-        found = exposure.last_showing(due, within(shown.read(), slots_of(due, -1, 0)), max_gap_seconds)
+        touched = slots_of(new_events, 0).union(slots_of(new_requests, 0, 1)).distinct()
+        due = materialize(listed.read(matching=touched))
+        found = exposure.last_showing(due, shown.read(matching=slots_of(due, -1, 0).distinct()), max_gap_seconds)
         earlier = credited.read(matching=due.select("event_id").distinct(), before=batch.label)
         claims = earlier.union(found.select(earlier.columns))
         credited.upsert(top_k(claims, ["event_id"], [F.desc("shown_at"), F.desc("request_id")], 1), batch.label)

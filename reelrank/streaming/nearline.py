@@ -1,5 +1,6 @@
 """The nearline tier on users' real ratings, which are kept apart from the lists they lead to."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,17 @@ from reelrank.operators.neighbors import NeighborIndex
 from reelrank.operators.ranking import in_order, to_lists, top_k
 from reelrank.operators.recommend import ranked_movies
 from reelrank.runtime import concurrently, materialize
-from reelrank.sources import schemas
+from reelrank.sources import files, schemas, wire
 from reelrank.sources.inputs import stream_input
 from reelrank.sources.store import stream_entries
+from reelrank.sources.versions import Versions
 from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, invalid_events, start_stream
-from reelrank.streaming.playback import play
+from reelrank.streaming.playback import play, playing, slice_count
 from reelrank.streaming.state import LiveIndex, RatingHistory
 from reelrank.workspace import Workspace
 
 NAME = "nearline"
+WIRE_NAME = "wire_recommender"
 RECENT_EVENTS = 20
 
 
@@ -38,10 +41,10 @@ def start_nearline_recommender(
 ) -> StreamingQuery:
     """Keep each user's rating history and publish the list of their last event that scored anything.
 
-    A neighbour index published to the workspace takes effect with the next micro-batch. The history does not
-    depend on the index, so it carries over. With `serve`, the lists also go into the serving store.
+    Neighbours stored or published in the workspace take effect with the next micro-batch. The history does not
+    depend on them, so it carries over. With `serve`, the lists also go into the serving store.
     """
-    index, history = LiveIndex(workspace), RatingHistory(workspace, NAME, rule)
+    index, history = LiveIndex(workspace, rule.neighbors), RatingHistory(workspace, NAME, rule)
     lists, batches = workspace.table(schemas.NEARLINE_LISTS), workspace.table(schemas.NEARLINE_BATCHES)
     rejects = workspace.table(schemas.rejected_events(NAME))
     store = workspace.store() if serve else None
@@ -69,6 +72,43 @@ def start_nearline_recommender(
     return start_stream(workspace, NAME, first_deliveries(events, max_lateness), handle, trigger)
 
 
+def start_wire_recommender(
+    workspace: Workspace,
+    lines: DataFrame,
+    *,
+    trigger: str = defaults.TRIGGER,
+    send_times: bool = False,
+    rule: Rule = STANDARD_RULE,
+) -> StreamingQuery:
+    """Keep each user's rating history from text lines, and put each list that it leads to into the serving store.
+
+    With `send_times`, a line may end in its time of sending, which is kept with the list but never reorders lines.
+    """
+    store, index = concurrently(workspace.spark, workspace.store, lambda: LiveIndex(workspace, rule.neighbors))
+    history, lists = RatingHistory(workspace, WIRE_NAME, rule), workspace.table(schemas.WIRE_LISTS)
+    rejects = workspace.table(schemas.rejected_lines(WIRE_NAME))
+
+    def publish(events: DataFrame, earlier: DataFrame, label: str) -> None:
+        results = _last_results(events, earlier, index.current()[0], rule)
+        written = lists.upsert(results.join(events.select("event_id", "sent_ms"), "event_id"), label)
+        store.nearline.upsert(stream_entries(written), label)
+
+    def handle(batch: MicroBatch) -> None:
+        classified = wire.classify(batch.rows, send_times)
+        sent_ms = "sent_ms" if send_times else "CAST(NULL AS bigint) AS sent_ms"
+        columns = ["line_id AS event_id", "user_id", "item_id", "rating", sent_ms]
+        events = materialize(classified.where(is_valid_event()).selectExpr(columns))
+        earlier = history.before(events, batch.label)
+        concurrently(
+            workspace.spark,
+            lambda: publish(events, earlier, batch.label),
+            lambda: history.record(events, earlier, batch.label),
+            lambda: rejects.append(wire.malformed(classified), batch.label),
+        )
+
+    return start_stream(workspace, WIRE_NAME, lines, handle, trigger)
+
+
 def start_recent_recommender(
     workspace: Workspace,
     events: DataFrame,
@@ -82,7 +122,7 @@ def start_recent_recommender(
 
     Those events are the whole state. A redelivery is either still among them or too old to get back in.
     """
-    index, state = LiveIndex(workspace), workspace.table(schemas.RECENT_LISTS)
+    index, state = LiveIndex(workspace, rule.neighbors), workspace.table(schemas.RECENT_LISTS)
     event = F.struct("ts", "event_id", "item_id", "rating")
 
     def handle(batch: MicroBatch) -> None:
@@ -113,20 +153,42 @@ def stream_nearline_recommender(
     return _published_lists(workspace).drop("index_version")
 
 
+def stream_wire_recommender(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    n_batches: int | None = None,
+    rule: Rule = STANDARD_RULE,
+) -> DataFrame:
+    """Play the logged lines, with or without sending times, through the recommender and return the final lists."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    play(workspace, "wire_lines", partial(start_wire_recommender, send_times=True, rule=rule), n_batches)
+    ranked = ranked_movies(workspace.table(schemas.WIRE_LISTS).read())
+    return ranked.selectExpr("user_id", "rank", "item_id", "score", "event_id AS line_id", "sent_ms")
+
+
 def stream_index_hot_swap(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, n_batches: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    n_batches: int | None = None,
+    swap_at_event_id: int | None = None,
 ) -> DataFrame:
-    """Play the logged events and, half way, publish the model's neighbour index under the running stream.
+    """Play the logged events and, part way, publish the model's neighbour index under the running stream.
 
+    The new index scores the events after `swap_at_event_id`, by default the id half way between first and last.
     Returns each user's final list with the version of the index that produced it.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    model = workspace.model()
-
-    def publish_index() -> None:
-        workspace.table(schemas.NEIGHBOR_INDEX).replace(similarity.nearest_lists(model.items, model.rank))
-
-    play(workspace, "rating_events", start_nearline_recommender, n_batches, halfway=publish_index)
+    model, index = workspace.model(), workspace.table(schemas.NEIGHBOR_INDEX)
+    swap_id = _swap_point(workspace) if swap_at_event_id is None else swap_at_event_id
+    n_slices = n_batches or slice_count(workspace, "rating_events")
+    with playing(workspace, "rating_events", start_nearline_recommender) as feed:
+        feed(math.ceil(n_slices / 2), up_to=swap_id)
+        index.replace(similarity.nearest_lists(model.items, model.rank), label=f"swap.{swap_id}")
+        feed(max(1, n_slices // 2))
     return _published_lists(workspace)
 
 
@@ -139,6 +201,18 @@ def stream_nearline_recent(
     return ranked_movies(workspace.table(schemas.RECENT_LISTS).read().drop("events"))
 
 
+def _swap_point(workspace: Workspace) -> int:
+    """The id half way between the first and the last event when the playback first ran."""
+
+    def record(path: str) -> None:
+        first, last = workspace.input("rating_events").agg(F.min("event_id"), F.max("event_id")).fillna(0).first()
+        files.write_text(workspace.spark, f"{path}/event_id", str((first + last) // 2))
+
+    recorded = Versions(workspace.spark, f"{workspace.out_dir}/playback/swap").latest()
+    folder = recorded.path if recorded else workspace.export("playback/swap", record)
+    return int(files.read_text(workspace.spark, f"{folder}/event_id"))
+
+
 def _last_results(events: DataFrame, earlier: DataFrame, index: NeighborIndex, rule: Rule) -> DataFrame:
     """The list of each user's last event that scores anything, from their history up to that event."""
     index = index.narrowed_to(events.select("item_id").union(earlier.select("item_id")))

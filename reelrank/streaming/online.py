@@ -53,7 +53,8 @@ def start_online_fold_in(
     ranker, lists = MovieRanker(model.items, model.rank), workspace.table(schemas.ONLINE_LISTS)
 
     def publish(rated: DataFrame, label: str) -> None:
-        users = materialize(refit(rated, "user_id", model.items, model.rank, regularization))
+        known = model.items.join(rated.select("item_id").distinct(), "item_id", "left_semi")
+        users = materialize(refit(rated, "user_id", known, model.rank, regularization))
         lists.upsert(users.join(ranker.best(users, n, rated), "user_id", "left"), label)
 
     def handle(batch: MicroBatch) -> None:
