@@ -5,6 +5,7 @@ from collections.abc import Callable
 from types import ModuleType
 
 from reelrank.plans import (
+    audience,
     audits,
     evaluation,
     exports,
@@ -21,7 +22,8 @@ from reelrank.streaming import attribution, feedback, monitors, online
 from reelrank.streaming import ingest as live_ingest
 from reelrank.streaming import nearline as live_nearline
 
-_BATCH = (workflows, ingest, exports, training, selection, offline, neighbors, nearline, serving, evaluation, audits)
+_BUILDING = (workflows, ingest, exports, training, selection, offline, neighbors, nearline, serving)
+_REPORTING = (evaluation, audits, audience)
 _STREAMING = (live_nearline, feedback, online, live_ingest, monitors, attribution)
 
 
@@ -38,7 +40,7 @@ def _defined_in(modules: tuple[ModuleType, ...], first_parameter: str) -> dict[s
 
 
 # Functions of (spark, data_dir) that run to their end and return a DataFrame.
-JOBS = _defined_in(_BATCH + _STREAMING, "spark")
+JOBS = _defined_in(_BUILDING + _REPORTING + _STREAMING, "spark")
 
 # Functions of a workspace and streaming DataFrames that return a running query.
 STREAMS = {name.removeprefix("start_"): start for name, start in _defined_in(_STREAMING, "workspace").items()}

@@ -50,9 +50,9 @@ def audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def merge_sketches(sketches: DataFrame) -> DataFrame:
-    """Combine the sketches of equal genre and time span, such as those of two deliveries."""
+    """Combine the sketches of equal genre and time span, such as those of two deliveries. Counts add up."""
     return sketches.groupBy("genre", "time_span").agg(
-        F.sum("n_ratings").alias("n_ratings"),
+        *(F.sum(name).alias(name) for name in _counts(sketches)),
         F.hll_union_agg("users").alias("users"),
         F.kll_merge_agg_double("ratings", RATING_SKETCH_K).alias("ratings"),
     )
@@ -63,11 +63,15 @@ def audience_estimates(sketches: DataFrame) -> DataFrame:
     return sketches.unionByName(merge_sketches(sketches.withColumn("time_span", F.lit("all")))).select(
         "genre",
         "time_span",
-        "n_ratings",
+        *_counts(sketches),
         F.hll_sketch_estimate("users").alias("est_users"),
         F.kll_sketch_get_quantile_double("ratings", F.lit(0.5)).alias("est_median"),
     )
 
 
+def _counts(sketches: DataFrame) -> list[str]:
+    return [name for name in sketches.columns if name.startswith("n_")]
+
+
 def _most_liked_first() -> list[Column]:
     return [F.desc("n_likers"), F.asc("item_id")]

@@ -1,5 +1,7 @@
 """From the serving store's `cache_key, cache_value` entries to what pages show."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from reelrank.functions import packing
 from reelrank.functions.catalog import imdb_key, short_title
 from reelrank.functions.once import once
 from reelrank.functions.text import six_decimals
+from reelrank.operators.as_of import with_latest
 from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import in_order, number_rows, top_k
+from reelrank.operators.ranking import in_order, number_rows, to_rows, top_k
 
 
 def keyed_requests(requests: DataFrame) -> DataFrame:
@@ -131,6 +134,34 @@ def render_pages(
     )
 
 
+def pages_at_their_time(requests: DataFrame, lists: DataFrame, movies: DataFrame) -> DataFrame:
+    """The catalogue movies that each nearline request showed, given every list with its `user_id, ts, event_id`."""
+    asked = requests.where("tier IN ('nearline', 'online') AND user_id IS NOT NULL").distinct()
+    answered = with_latest(asked, lists.select("user_id", "ts", "event_id"), "user_id").where("latest IS NOT NULL")
+    pages = lookup(answered.select("request_id", "latest.event_id"), lists.drop("user_id", "ts"), "event_id")
+    return in_catalog(to_rows(pages, item_id="item_ids", score="scores"), movies).withColumnRenamed("rank", "pos")
+
+
+def side_by_side(users: DataFrame, tiers: dict[str, DataFrame], cards: DataFrame, page_size: int) -> DataFrame:
+    """A row per user and `pos`, with the card that each tier of ranked rows has there; nulls for an unknown movie."""
+    shown = (
+        rows.where(F.col("rank") <= page_size).select("user_id", F.col("rank").alias("pos"), "item_id", F.lit(name))
+        for name, rows in tiers.items()
+    )
+    entries = reduce(DataFrame.union, shown).toDF("user_id", "pos", "item_id", "tier")
+    entries = entries.join(users, "user_id", "left_semi")
+    places = users.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(page_size))).alias("pos"))
+    fields = {"item_id": "item_id", "title": "short_title", "imdb_key": "imdb_key"}
+    filled = lookup(entries, cards.select(*fields.values()), "item_id").unionByName(places, allowMissingColumns=True)
+    return filled.groupBy("user_id", "pos").agg(
+        *(
+            F.max(F.when(F.col("tier") == tier, F.col(column))).alias(f"{tier}_{name}")
+            for tier in tiers
+            for name, column in fields.items()
+        )
+    )
+
+
 def blend_lists(
     users: DataFrame,
     store: DataFrame,

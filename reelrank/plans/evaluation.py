@@ -83,7 +83,8 @@ def nearline_holdout_calibration(
     """Score held-out movies by each user's history, to see whether a higher score means a higher real rating."""
     workspace = Workspace(spark, data_dir, out_dir)
     history = nearline.summarize(workspace.valid_ratings(), rule)
-    return metrics.calibration(nearline.score_pairs(history, workspace.holdout(), workspace.neighbor_index(), rule))
+    index = workspace.neighbor_index(rule.neighbors)
+    return metrics.calibration(nearline.score_pairs(history, workspace.holdout(), index, rule))
 
 
 def nearline_hit_rate(
@@ -95,7 +96,7 @@ def nearline_hit_rate(
     rule: Rule = STANDARD_RULE,
 ) -> DataFrame:
     """Measure per day how often, and how high, the movie that a user rated next was among the `n` recommended."""
-    trials = replay.next_movie_ranks(*timeline_and_index(Workspace(spark, data_dir, out_dir)), [rule])
+    trials = replay.next_movie_ranks(*timeline_and_index(Workspace(spark, data_dir, out_dir), rule.neighbors), [rule])
     rank = F.col("rank_0")
     return trials.groupBy(utc_date(F.col("ts")).alias("event_date")).agg(
         F.count("*").alias("n_trials"),

@@ -1,5 +1,7 @@
 """Batch jobs of the nearline tier. `reelrank.operators.nearline` defines the score."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
@@ -50,7 +52,7 @@ def nearline_evidence(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, rule: Rule = KEEP_RATED_RULE
 ) -> DataFrame:
     """Explain each candidate of a user's latest event by the figures behind its score and its strongest witness."""
-    events, index = _events_and_index(Workspace(spark, data_dir, out_dir))
+    events, index = _events_and_index(Workspace(spark, data_dir, out_dir), rule.neighbors)
     return nearline.explained_evidence(events, index, rule).select(
         "user_id", "item_id", "likes", "dislikes", "mean_weighted", "because_item_id", "already_rated"
     )
@@ -68,7 +70,7 @@ def nearline_backfill(
     workspace = Workspace(spark, data_dir, out_dir)
     ratings = workspace.valid_ratings()
     triggers, index = concurrently(
-        spark, lambda: materialize(nearline.newest_ratings(ratings)), workspace.neighbor_index
+        spark, lambda: materialize(nearline.newest_ratings(ratings)), lambda: workspace.neighbor_index(rule.neighbors)
     )
     ranked = nearline.best_per_user(nearline.evidence(nearline.summarize(ratings, rule), triggers, index, rule), n)
     return workspace.table(schemas.tier("nearline")).replace(ranked).join(triggers, "user_id")
@@ -103,7 +105,7 @@ def nearline_replay(
     rule: Rule = STANDARD_RULE,
 ) -> DataFrame:
     """Reconstruct the `n` recommendations that each logged event produced at its time."""
-    timeline, index = timeline_and_index(Workspace(spark, data_dir, out_dir))
+    timeline, index = timeline_and_index(Workspace(spark, data_dir, out_dir), rule.neighbors)
     return replay.recommendations(timeline, index, n, rule).select("event_id", "rank", "user_id", "item_id", "score")
 
 
@@ -111,7 +113,7 @@ def nearline_event_counts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, rule: Rule = STANDARD_RULE
 ) -> DataFrame:
     """Count each event's history and the candidates left after each stage, to find events that recommend nothing."""
-    return replay.stage_counts(*timeline_and_index(Workspace(spark, data_dir, out_dir)), rule)
+    return replay.stage_counts(*timeline_and_index(Workspace(spark, data_dir, out_dir), rule.neighbors), rule)
 
 
 def feedback_replay(
@@ -119,20 +121,43 @@ def feedback_replay(
 ) -> DataFrame:
     """Rebuild feedback mode's lists from the event log, starting empty, and store them by user."""
     workspace = Workspace(spark, data_dir, out_dir)
-    events, index = _events_and_index(workspace)
+    events, index = _events_and_index(workspace, rule.neighbors)
     stored = workspace.table(schemas.FEEDBACK_STATE).replace(FeedbackScorer(index, rule).apply(events))
     return ranked_movies(stored).select("user_id", "item_id", "score", "n_updates")
 
 
-def timeline_and_index(workspace: Workspace) -> tuple[Timeline, NeighborIndex]:
+def replay_served_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    page_size: int = defaults.PAGE_SIZE,
+    rule: Rule = STANDARD_RULE,
+) -> DataFrame:
+    """Reconstruct and store the nearline movies that each page request showed at its own moment.
+
+    Events count in the order of their sending, and a request gets its user's last list that was not empty.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    timeline, index = timeline_and_index(workspace, rule.neighbors, first_by=["ts"])
+    lists = materialize(replay.lists_over_time(timeline, index, page_size, rule))
+    pages = serving.pages_at_their_time(workspace.input("page_requests"), lists, workspace.movies())
+    return workspace.table(schemas.REPLAYED_PAGES).replace(pages)
+
+
+def timeline_and_index(workspace: Workspace, k: int, first_by: Sequence[str] = ()) -> tuple[Timeline, NeighborIndex]:
     """The two inputs of a replay, prepared side by side."""
-    return concurrently(workspace.spark, lambda: Timeline.of(materialize(workspace.events())), workspace.neighbor_index)
+    return concurrently(
+        workspace.spark,
+        lambda: Timeline.of(materialize(workspace.events()), first_by=first_by),
+        lambda: workspace.neighbor_index(k),
+    )
 
 
-def _events_and_index(workspace: Workspace) -> tuple[DataFrame, NeighborIndex]:
-    return concurrently(workspace.spark, lambda: materialize(workspace.events()), workspace.neighbor_index)
+def _events_and_index(workspace: Workspace, k: int = defaults.NEIGHBORS) -> tuple[DataFrame, NeighborIndex]:
+    return concurrently(workspace.spark, lambda: materialize(workspace.events()), lambda: workspace.neighbor_index(k))
 
 
 def _score_last_events(workspace: Workspace, rule: Rule) -> DataFrame:
-    events, index = _events_and_index(workspace)
+    events, index = _events_and_index(workspace, rule.neighbors)
     return nearline.evidence(nearline.summarize(events, rule), nearline.last_events(events), index, rule)
