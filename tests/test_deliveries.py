@@ -49,7 +49,7 @@ def test_loading_the_same_files_again_adds_nothing(run, workspace):
     first = run(ingest.ratings_csv_ingest)
 
     assert run(ingest.ratings_csv_ingest) == first
-    quarantined = rows_of(workspace.table(schemas.REJECTED_RATING_LINES).read().drop("line_id"))
+    quarantined = rows_of(workspace.table(schemas.REJECTED_RATING_LINES).read().drop("line_id", "content_hash"))
     assert ("odd-ratings.csv", 8, "1,1,5.01,1", "rating_range") in quarantined
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reelrank import runtime
 from reelrank.jobs import JOBS
+from reelrank.operators import sparse
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import number_rows
-from tests.support import assert_rows
+from tests.support import assert_matches_definition, assert_rows
 
 
 def _final_plan(rows, capsys):
@@ -67,6 +68,46 @@ def test_no_plan_pairs_all_rows(spark, data_dir, capsys, name):
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
+@pytest.fixture
+def nothing_is_small(configure, monkeypatch):
+    """Take every path that large inputs take."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("reelrank.operators.neighbors.MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(sparse, "MAX_BROADCAST_NUMBERS", 0)
+
+
+@pytest.mark.parametrize("name", ["nearline_backfill", "nearline_evidence", "replay_served_pages", "feedback_replay"])
+def test_the_paths_for_large_inputs_give_the_same_rows(spark, data_dir, nothing_is_small, name):
+    assert_matches_definition(JOBS[name], JOBS[name](spark, data_dir), data_dir)
+
+
+def test_a_replay_shuffles_nothing_after_unfolding_the_lists(spark, data_dir, nothing_is_small, capsys):
+    result = JOBS["nearline_replay"](spark, data_dir)
+
+    above, _, below = _final_plan(result, capsys).partition("Generate")
+
+    assert "Exchange" not in above and "SortMergeJoin" in below
+    assert_matches_definition(JOBS["nearline_replay"], result, data_dir)
+
+
+def test_a_step_through_a_matrix_shuffles_only_vectors(spark, nothing_is_small):
+    entries = spark.range(120_000).selectExpr("id % 400", "id div 400", "1d")
+    ones = runtime.materialize(spark.range(300).withColumn("features", F.lit([1.0])))
+
+    def add_up(vectors, weights, sizes):
+        return (vectors * weights).reshape(len(sizes), -1).sum(axis=1, keepdims=True)
+
+    def shuffled(node):
+        own = [str(node.output())] if node.nodeName() == "Exchange" else []
+        return own + [found for at in range(node.children().size()) for found in shuffled(node.children().apply(at))]
+
+    with sparse.SparseMatrix(entries) as matrix, sparse.iterating(ones, 1, 400) as vectors:
+        sums = matrix.shuffled_sums(vectors, add_up, lambda complete: complete)
+        moved = shuffled(sums._jdf.queryExecution().executedPlan().initialPlan())
+        assert len(moved) == 2 and all("features" in columns for columns in moved)
+        assert_rows(sums, [(row, False, [300.0]) for row in range(400)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
