@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from reelrank.llm.kernels.dom import BLOCKS, HEADINGS, PROSE, Node, parse
 
 # Elements, ARIA roles and words in class names and ids by which a page says that something is not its article.
-_CHROME_TAGS = frozenset("nav aside footer form dialog menu button select label template svg object video audio".split())
+_CHROME_TAGS = frozenset(
+    "nav aside footer form dialog menu button select label template svg object video audio".split()
+)
 _CHROME_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
 _CHROME_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
@@ -25,6 +27,7 @@ _CHROME_WORDS = frozenset(
 )
 # Class names such as "has-sidebar" or "tag-social" describe an article rather than chrome.
 _DESCRIBING_WORDS = frozenset("has no with without tag category".split())
+_MIN_SHARE_NEAR_HEADING = 0.25
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -84,6 +87,8 @@ class Page:
         for node in nodes[1:]:
             if not self.is_chrome[node.index]:
                 self.density_sum[node.parent] += self.density[node.index]
+        headings = (node for node in nodes if node.tag == "h1" and not self.is_chrome[node.index])
+        self.heading = max(headings, key=self._plain_chars, default=None)
 
     def main_text(self) -> str:
         best = self._densest()
@@ -92,23 +97,23 @@ class Page:
         return "\n".join(filter(None, (" ".join(block.split()) for block in "".join(runs).split("\0"))))
 
     def _densest(self) -> Node:
-        """The container with the greatest density sum, within the element that the page calls its article, if any."""
-        scope = self._declared_article()
-        containers = (
-            node
-            for node in self.nodes[scope.index : scope.end]
-            if node.tag in BLOCKS and node.tag not in PROSE and not self.is_chrome[node.index]
-        )
+        """The container with the greatest density sum, of those near the page's heading if it has one.
+
+        Near is within the smallest element around the heading that has further text, and either calls itself the
+        article or has a fair part as much as the page's best container.
+        """
+        best = self._greatest_sum(self.nodes[0])
+        for node in self._path_to_body(self.heading) if self.heading else ():
+            further = self._plain_chars(node) - self._plain_chars(self.heading)
+            is_enough = node.tag in ("article", "main") or further >= _MIN_SHARE_NEAR_HEADING * self._plain_chars(best)
+            if further and is_enough and _is_container(node) and node.tag not in ("header", "hgroup"):
+                return self._greatest_sum(node)
+        return best
+
+    def _greatest_sum(self, scope: Node) -> Node:
+        containers = (node for node in self.nodes[scope.index : scope.end] if _is_container(node))
         return max(containers, key=lambda node: self.density_sum[node.index])
 
-    def _declared_article(self) -> Node:
-        """The `article` or `main` element around the page's heading, if it has more than that; else the body."""
-        heading = next((node for node in self.nodes if node.tag == "h1" and not self.is_chrome[node.index]), None)
-        for node in self._path_to_body(heading or self.nodes[0]):
-            if node.tag in ("article", "main") and self.chars[node.index] > self.chars[heading.index]:
-                return node
-        return self.nodes[0]
-
     def _article(self, best: Node, threshold: float) -> list[Node]:
         """The subtrees that make up the article: the `article` around the densest node, or it and its continuations."""
         for node in self._path_to_body(best):
@@ -121,24 +126,35 @@ class Page:
         siblings = self._children(self.nodes[best.parent])
         return [node for node in siblings if node is best or self._continues(best, node, threshold)]
 
-    def _is_wrapped(self, node: Node) -> bool:
-        return self.chars[node.parent] == self.chars[node.index]
-
     def _continues(self, best: Node, sibling: Node, threshold: float) -> bool:
-        """Whether a sibling is the article's heading, or is dense enough and either prose or of the same kind."""
-        if sibling.index < best.index and self._is_title(sibling):
+        """Whether a sibling is the article's heading, prose under that, or a like part that reaches the threshold."""
+        if self._holds_heading(sibling):
+            is_title = sibling.tag == "h1" or not self.link_chars[sibling.index]
+            return sibling.index < best.index and (is_title or self._is_mostly_prose(sibling))
+        is_under_heading = best.parent > 0 and self._holds_heading(self.nodes[best.parent])
+        is_under_heading = is_under_heading and self.heading.index < min(best.index, sibling.index)
+        if is_under_heading and sibling.tag in PROSE:
             return True
-        if sibling.tag in HEADINGS:
-            return sibling.index < best.index and best.parent > 0
         kinds = [(node.tag, node.attributes().get("class") if node.tag else None) for node in (best, sibling)]
-        is_same_kind = kinds[0] == kinds[1] and (kinds[0][1] or best.tag in ("section", "li"))
-        is_prose = sibling.tag in PROSE and best.parent > 0
-        return bool(is_same_kind or is_prose) and self.density[sibling.index] >= threshold
+        is_part = (
+            (kinds[0] == kinds[1] and (kinds[0][1] or best.tag in ("section", "li")))
+            or (best.parent > 0 and sibling.tag in PROSE and not self._holds_heading(best))
+            or (is_under_heading and self._is_mostly_prose(sibling))
+        )
+        return bool(is_part) and self.density[sibling.index] >= threshold
 
-    def _is_title(self, node: Node) -> bool:
-        headings = (inner for inner in self.nodes[node.index : node.end] if inner.tag == "h1")
-        is_mostly_heading = any(2 * self.chars[heading.index] > self.chars[node.index] for heading in headings)
-        return is_mostly_heading and not self.link_chars[node.index]
+    def _holds_heading(self, node: Node) -> bool:
+        return self.heading is not None and node.index <= self.heading.index < node.end
+
+    def _is_mostly_prose(self, node: Node) -> bool:
+        in_paragraphs = sum(self._plain_chars(child) for child in self._children(node) if child.tag in PROSE)
+        return 2 * in_paragraphs > self.chars[node.index]
+
+    def _is_wrapped(self, node: Node) -> bool:
+        return self.chars[node.parent] == self.chars[node.index]
+
+    def _plain_chars(self, node: Node) -> int:
+        return self.chars[node.index] - self.link_chars[node.index]
 
     def _runs(self, root: Node, threshold: float) -> Iterator[str]:
         """The text of a subtree without chrome and sparse boxes of links. NUL marks where a block starts or ends."""
@@ -201,6 +217,10 @@ class Page:
             yield node
 
 
+def _is_container(node: Node) -> bool:
+    return node.tag in BLOCKS and node.tag not in PROSE
+
+
 def _declares_chrome(node: Node) -> bool:
     if node.tag in _CHROME_TAGS:
         return True

@@ -15,6 +15,7 @@ from tests.support import frame
 
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 3)}</a></li>' for n in range(8))
 REMARKS = "".join(f'<div><a href="/u{n}">reader</a><p>{prose(n, 15)}</p><a href="#">Reply</a></div>' for n in range(4))
+FRAGMENTS = '< > </ <!-- = " x y <p> <a\thref> </a> <li> <h1> </h1> <article> <main> <div> </div> <nav> <td>'.split(" ")
 LAYOUTS = {
     "semantic": (
         f"<header><h1>Site</h1><ul>{LINKS}</ul></header><main><article><header><h1>{{title}}</h1></header>{{first}}"
@@ -23,11 +24,17 @@ LAYOUTS = {
     ),
     "named by classes": (
         f'<div class="page has-sidebar"><div class="cookieNotice">{prose(1)}</div><div class="post"><h1>{{title}}</h1>'
-        f'{{first}}<div class="ad-slot">{prose(2)}</div>{{second}}</div><div class="sidebar"><p>{prose(3)}</p></div></div>'
+        f'{{first}}<div class="ad-slot">{prose(2)}</div>{{second}}</div>'
+        f'<div class="sidebar"><p>{prose(3)}</p></div></div>'
     ),
     "anonymous": (
-        f'<div class="x1"><ul>{LINKS}</ul></div><div class="x2">We count visits.</div><div class="x3"><h1>{{title}}</h1>'
-        f'{{first}}<div><ul>{LINKS}</ul></div>{{second}}</div><div class="x4">{REMARKS}</div><div>All rights kept.</div>'
+        f'<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{prose(1, 40)}</div>'
+        f'<div class="x3"><h1>{{title}}</h1>{{first}}<div><ul>{LINKS}</ul></div>{{second}}</div>'
+        f'<div class="x4">{REMARKS}</div><div>All rights kept.</div>'
+    ),
+    "outweighed by comments": (
+        f"<div><h1>Zed</h1><ul>{LINKS}</ul></div><div><div><h1>{{title}}</h1><div>{{first}}</div><div>{{second}}</div>"
+        f"</div><div>{f'<div><b>reader</b><p>{prose(1, 60)}</p></div>' * 6}</div></div><p>{prose(2, 20)}</p>"
     ),
     "in parts": (
         f'<ul>{LINKS}</ul><div><div class="t"><h1>{{title}}</h1></div><div class="part">{{first}}</div>'
@@ -75,14 +82,14 @@ def test_density_by_hand():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <!-- = \" x <p> <a\thref> </a> <li> <h1> <article> <main> <div> </div> <nav> <td>".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=8))
 def test_any_soup_of_tags_gives_clean_lines(fragments):
     text = Page("".join(fragments)).main_text()
     assert text == "" or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
 def test_odd_pages(spark):
-    rows = [(0, None), (1, ""), (2, "<div>" * 50_000 + "deep"), (3, "<p>word " * 50_000), (None, "same"), (None, "same")]
+    rows = [(0, None), (1, ""), (2, "<div>" * 50_000 + "deep"), (3, "<p>word " * 50_000), *[(None, "same")] * 2]
     pages = with_clashing_columns(frame(spark, "page_id bigint, html string", rows)).selectExpr("*", "1 AS text")
     found = sorted(row.text for row in main_text.extract(pages).collect())
     assert found == ["", "", "deep", "same", "same", "\n".join(["word"] * 50_000)]
