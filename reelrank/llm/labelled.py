@@ -21,7 +21,10 @@ CALIBRATE_ON_ONE_IN = 5
 
 @dataclass(frozen=True)
 class SampleSize:
-    """The most that training reads, whatever the corpus: so many labelled rows, and so many bytes of their text."""
+    """The most that training reads, whatever the corpus: so many labelled rows, and so many bytes of their text.
+
+    Texts are never cut to fit. One that alone has over a sixteenth of the bytes is not drawn.
+    """
 
     max_rows: int
     max_bytes: int
@@ -92,11 +95,11 @@ def probability(spark: SparkSession, model: Classifier, *inputs: Column | str) -
     return classify(F.struct(*inputs))
 
 
-def _fitting(sizes: list[int], room: int) -> pa.Array:
+def _fitting(sizes: list[int], max_bytes: int) -> pa.Array:
     """Which of the sizes, taken in turn, still fit."""
-    taken = []
+    taken, room = [], max_bytes
     for size in sizes:
-        taken.append(size <= room)
+        taken.append(size <= min(room, max_bytes / 16))
         room -= size * taken[-1]
     return pa.array(taken, pa.bool_())
 

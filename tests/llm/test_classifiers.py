@@ -74,7 +74,8 @@ def test_the_sample_keeps_its_bounds_whatever_the_partitioning(labelled):
     assert by_rows.labels.tolist().count(1) == by_rows.labels.tolist().count(0) == 20
     assert by_rows.prior_shift == pytest.approx(np.log(101 / 201))
     assert draw_sample(docs.repartition(5), labels, "toxic", SampleSize(40, 10**9), seed=0).texts == by_rows.texts
-    assert 4000 < sum(map(len, draw_sample(docs, labels, "toxic", SampleSize(40, 5000), 0).texts.to_pylist())) <= 5000
+    by_bytes = draw_sample(docs, labels, "toxic", SampleSize(40, 16_000), seed=0)
+    assert 15_000 < sum(map(len, by_bytes.texts.to_pylist())) <= 16_000
 
 
 def test_linear_time_scoring_equals_the_sum_over_pairs():
@@ -84,7 +85,7 @@ def test_linear_time_scoring_equals_the_sum_over_pairs():
     for at, logit in enumerate(model.logits(rows)):
         row = rows.take(np.array([at]))
         entries = list(zip(row.slots.values, row.values.astype(float)))
-        pairs = sum(model.factors[i] @ model.factors[j] * x * y for (i, x), (j, y) in itertools.combinations(entries, 2))
+        pairs = sum(a @ b for a, b in itertools.combinations([model.factors[i] * x for i, x in entries], 2))
         assert logit == pytest.approx(1 + sum(model.weights[i] * x for i, x in entries) + pairs)
 
 

@@ -37,8 +37,8 @@ def test_components(spark, similarity):
 
 
 def test_small_buckets_blocks_and_tiles_change_nothing(spark, monkeypatch, configure):
-    limits = {"BUCKET_TEXT_BYTES": 20_000, "TILE_SHINGLES": 9_000, "BLOCK_SETS": 5, "PAIRS_PER_POSTING": 0, "LEADERS": (1, 3)}
-    for name, value in limits.items():
+    limits = {"BUCKET_TEXT_BYTES": 20_000, "TILE_SHINGLES": 9_000, "BLOCK_SETS": 5, "PAIRS_PER_POSTING": 0}
+    for name, value in (limits | {"LEADERS": (1, 3)}).items():
         monkeypatch.setattr(jaccard, name, value)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_like_brute_force(spark, tangle(), Similarity(4, 0.85))
@@ -46,7 +46,8 @@ def test_small_buckets_blocks_and_tiles_change_nothing(spark, monkeypatch, confi
 
 def test_a_tie_with_the_threshold_links_and_long_texts_are_read_whole(spark):
     words, long = [f"w{number}" for number in range(23)], prose(1, 60_000)
-    texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:]), long, edited(long, 0, 50), long + prose(2, 20_000)]
+    texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:])]
+    texts += [long, edited(long, 0, 50), long + prose(2, 20_000)]
     assert brute_force.components(texts, 4, 0.85) == [0, 0, 2, 3, 3, 5]
     assert_like_brute_force(spark, texts, Similarity(4, 0.85))
 

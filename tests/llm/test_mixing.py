@@ -41,7 +41,8 @@ def test_the_sample_meets_all_margins_at_once(corpus):
         shares = Counter()
         for row in sampled:
             shares[None if row[dimension] is None else str(row[dimension])] += row.n_tokens / budget
-        assert shares == pytest.approx({key: weight / sum(weights.values()) for key, weight in weights.items()}, abs=0.02)
+        wanted = {key: weight / sum(weights.values()) for key, weight in weights.items()}
+        assert shares == pytest.approx(wanted, abs=0.02)
     assert sorted(sampled) == sorted(mixing.sample(corpus.repartition(7), mixture).collect())
 
 

@@ -19,7 +19,7 @@ from reelrank.llm.kernels.tokens import Encoder
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "the", "'s", "'", "é", "日", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\xa0\u2003\x85\x1c'é日7!", "  ", "the", "'s", "<|endoftext|>"]
 
 
 def tokenizer_path(name=packing.TOKENIZER_FILE):
@@ -71,7 +71,8 @@ def test_sequences_hold_every_id_exactly_once(spark, name):
         rebuilt[piece.doc_id] += ids.tolist()
         filled[piece.sequence_id] += range(piece.offset, piece.offset + piece.length)
 
-    encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    whole = Tokenizer.from_file(tokenizer_path(name))
+    encodings = whole.encode_batch([text or "" for text in texts], add_special_tokens=False)
     assert rebuilt == {doc_id: [*encoding.ids, 0] for doc_id, encoding in enumerate(encodings)}
     for sequence_id, row in sequences.items():
         assert sorted(filled[sequence_id]) == list(range(row.n_tokens))
@@ -80,8 +81,8 @@ def test_sequences_hold_every_id_exactly_once(spark, name):
 
 
 def test_without_topping_up_only_long_documents_are_cut(spark):
-    pieces = packing.pack(documents(spark, [prose(seed, seed % 60) for seed in range(600)], 1), length=64, max_padding=64)
-    pieces = pieces.collect()
+    docs = documents(spark, [prose(seed, seed % 60) for seed in range(600)], 1)
+    pieces = packing.pack(docs, length=64, max_padding=64).collect()
     assert all(piece.start % 64 == 0 for piece in pieces)
     assert sum(piece.length for piece in pieces) > 0.95 * 64 * len({piece.sequence_id for piece in pieces})
 

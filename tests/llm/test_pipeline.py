@@ -15,7 +15,8 @@ JOBS = [job for job in JOBS if not job.__name__.startswith("_")]
 
 
 def document(doc_id, text):
-    return doc_id, text, ("en", "de", None)[doc_id % 3], ("web", "web", "web", "books", None)[doc_id % 5], len(text or "")
+    lang, source = ("en", "de", None)[doc_id % 3], ("web", "web", "web", "books", None)[doc_id % 5]
+    return doc_id, text, lang, source, len(text or "")
 
 
 @pytest.fixture(scope="module")

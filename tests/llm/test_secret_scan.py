@@ -16,7 +16,7 @@ from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashing_columns
 from tests.support import frame
 
-FRAGMENTS = ["token", "API_KEY", "apikey", "Passwd", "=", ": ", " ", '"', "\n", "😀", "é", "abc12", "AKIA", "Q7" * 8, "0f" * 6]
+FRAGMENTS = ["token", "API_KEY", "apikey", "Passwd", ": ", *'= "\n😀é', "abc12", "AKIA", "Q7" * 8, "0f" * 6]
 IDENTIFIERS = (
     "getUserAccountSettings MAX_RETRY_ATTEMPT_COUNT internationalization AbstractSingletonProxyFactoryBean "
     "read_parquet_with_schema com/articles/2024/how-to-bake-bread 4111111111111111 Donaudampfschifffahrt "
@@ -40,7 +40,8 @@ def texts():
 def test_pattern_spans_match_brute_force(spark, models, texts):
     found = by_id(secret_scan.scan(with_clashing_columns(documents(spark, texts)), models))
     for doc_id, text in enumerate(texts):
-        assert [tuple(span) for span in found[doc_id].secrets if span.kind != "random"] == brute_force.pattern_spans(text)
+        by_patterns = [tuple(span) for span in found[doc_id].secrets if span.kind != "random"]
+        assert by_patterns == brute_force.pattern_spans(text)
 
 
 def test_redaction_masks_exactly_the_spans(spark, models, texts):
@@ -55,7 +56,8 @@ def test_redaction_masks_exactly_the_spans(spark, models, texts):
 
 
 @pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789abcdef"]
+    "alphabet",
+    [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789abcdef"],
 )
 def test_random_strings_are_found_without_any_pattern(spark, models, alphabet):
     rng = random.Random(1)
