@@ -104,6 +104,23 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.components(read_table(spark, data_dir, "documents"), jaccard.Similarity(4, 0.85))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        quality_verdicts,
+        quality_scores,
+        toxicity_scores,
+        secret_findings,
+        document_fingerprints,
+        near_duplicate_components,
+        repeated_passages,
+        mixture_draws,
+        packed_pieces,
+    )
+}
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 

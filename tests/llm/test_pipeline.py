@@ -1,18 +1,14 @@
 """The stages on planted cases, and every job on empty and odd tables."""
 
-import inspect
-
 import pytest
 
 import corpus_pipeline
-from reelrank.llm import queries
+from reelrank.llm.__main__ import main
 from reelrank.llm.corpus import SCHEMAS, read_table
+from reelrank.llm.queries import JOBS
 from tests.llm.support import ODD_TEXTS, by_id, edited, prose, with_clashing_columns, write_corpus
 from tests.support import frame
 
-JOBS = [job for name, job in inspect.getmembers(queries, inspect.isfunction) if job.__module__ == queries.__name__]
-JOBS = [job for job in JOBS if not job.__name__.startswith("_")]
-
 
 def document(doc_id, text):
     lang, source = ("en", "de", None)[doc_id % 3], ("web", "web", "web", "books", None)[doc_id % 5]
@@ -47,12 +43,12 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, planted):
     assert by_id(corpus_pipeline.run(spark, planted)).keys() == mixed.keys()
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run])
 def test_empty_tables(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", JOBS.values())
 def test_rows_of_nulls_and_repeated_rows_each_get_a_result(spark, tmp_path, job):
     docs, pages = [(None,) * 5, *[document(1, prose(1))] * 2], [(None,) * 3, *[(1, "u", "<p>x")] * 2]
     labels = [(None,) * 3, (1, 1, 0)]
@@ -64,3 +60,8 @@ def test_stages_take_a_row_of_nulls(spark, planted):
     assert [len(stage(spark, docs, planted).collect()) for _, stage in corpus_pipeline.STAGES[:3]] == [1, 1, 1]
     assert len(corpus_pipeline.mix_sources(spark, docs, planted).collect()) <= 1
     assert corpus_pipeline.pack_sequences(spark, docs, planted).first().doc_tokens == 1
+
+
+def test_the_command_line_writes_a_result(spark, planted, out_dir):
+    main(["secret_findings", "--data-dir", planted, "--result-dir", out_dir])
+    assert spark.read.parquet(out_dir).where("n_assign = 1").first().doc_id == 302
