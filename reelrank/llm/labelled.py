@@ -34,6 +34,7 @@ class SampleSize:
 class Sample:
     """Distinct labelled texts in random order. `prior_shift` leads from their log-odds to those of all labels."""
 
+    doc_ids: pa.Array
     texts: pa.Array
     labels: np.ndarray
     details: tuple[pa.Array, ...]
@@ -52,18 +53,21 @@ class Classifier(Protocol):
     def probabilities(self, texts: pa.Array, *details: pa.Array) -> np.ndarray: ...
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """`doc_id, label`, once per document. Only 0 and 1 are labels, and 1 wins if a document has both."""
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def draw_sample(
     docs: DataFrame, labels: DataFrame, label: str, size: SampleSize, seed: int, details: Sequence[Column] = ()
 ) -> Sample:
     """Whole texts of both classes, up to half of the rows each, with the `details` of their documents.
 
-    `labels` has `doc_id` and the column `label`. Only 0 and 1 are labels, and 1 wins if a document has both.
     The draw is made on ids and lengths, so that no texts are moved but those that were drawn.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     lengths = docs.groupBy("doc_id").agg(F.max(F.octet_length(whole_text())).alias("n_bytes"))
-    pool = materialize(known.join(lengths, "doc_id"))
+    pool = materialize(known_labels(labels, label).join(lengths, "doc_id"))
     n_known = {0: 0, 1: 0} | dict(pool.groupBy("label").count().collect())
 
     draw, half = uniform(seed, "doc_id"), size.max_rows // 2
@@ -74,12 +78,13 @@ def draw_sample(
     names = [f"detail_{number}" for number in range(len(details))]
     rows = docs.select("doc_id", whole_text(), *details).toDF("doc_id", "text", *names)
     rows = rows.join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "doc_id")
-    rows = rows.groupBy("doc_id").agg(F.min(F.struct("turn", "text", "label", *names)).alias("row"))
+    rows = rows.groupBy("doc_id").agg(F.min(F.struct("turn", "doc_id", "text", "label", *names)).alias("row"))
     table = rows.groupBy(F.md5("row.text")).agg(F.min("row").alias("row")).select("row.*").toArrow().sort_by("turn")
 
     found = table["label"].to_numpy()
     shift = _log_odds(n_known[1], n_known[0]) - _log_odds(found.sum(), len(found) - found.sum())
-    return Sample(table["text"].combine_chunks(), found, tuple(table[name].combine_chunks() for name in names), shift)
+    doc_ids, texts, *columns = (table[name].combine_chunks() for name in ("doc_id", "text", *names))
+    return Sample(doc_ids, texts, found, tuple(columns), shift)
 
 
 def probability(spark: SparkSession, model: Classifier, *inputs: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Quality rules: plain counts that reject a text outright, and an n-gram logistic regression that judges the rest."""
+"""Quality rules: plain counts that reject a text outright, and an n-gram logistic regression that grades the rest."""
 
 from dataclasses import dataclass
 
@@ -71,7 +71,7 @@ def train(docs: DataFrame, labels: DataFrame, size: SampleSize = SAMPLE, epochs:
     return NgramModel(weights, float(bias[0]), calibration)
 
 
-def judge(docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def assess(docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The documents with their `text_counts`, `base_failed`, `probability`, `grade` and `kept`. Nothing is shuffled.
 
     A text fails the base rules if it is too short, as null and empty ones are, or repeats itself too much. Any

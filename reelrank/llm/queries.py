@@ -26,9 +26,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which documents to keep, by plain counts and a calibrated n-gram model."""
     docs = read_table(spark, data_dir, "documents")
-    judged = quality_rules.judge(docs, quality_rules.train(docs, read_table(spark, data_dir, "labels")))
+    assessed = quality_rules.assess(docs, quality_rules.train(docs, read_table(spark, data_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "probability", "grade")
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "probability", "grade")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +75,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity. The labels of a fixed fifth are held out, to judge the scores by."""
+    """Score every document for toxicity. The labels of a fixed fifth are held out, to test the scores on."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     scored = toxicity.score(docs, toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", _predicted(), "threshold", "rejected")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality. The labels of a fixed third are held out, to judge the scores by.
+    """Score every document for quality. The labels of a fixed third are held out, to test the scores on.
 
     The only metadata is the class of a document's recorded size, so that no language or source is marked down.
     """

@@ -70,7 +70,7 @@ class MarkovModels:
 def train(samples: DataFrame) -> MarkovModels:
     """Fit both models to all rows of `sample string, is_secret boolean`. Rows with a null are ignored.
 
-    Only the counts of pairs reach the driver, at most two for each of 66 * 66. Each model backs off to classes of
+    Only the counts of pairs are collected, at most two for each of 66 * 66. Each model backs off to classes of
     characters, so an unseen pair of letters is less of a surprise than a change from letter to digit. Without
     samples the two models are equal and find nothing.
     """
@@ -147,10 +147,10 @@ def _spans(text: Column, kind: int, pattern: str, accepts: Callable[[Column], Co
         spans = F.zip_with(matches, ends, lambda match, end: F.when(match.accepted, _span(end - match.size, kind, end)))
         return F.when(F.array_contains(matches.accepted, True), F.array_compact(spans)).otherwise(F.array())
 
-    def judge(match: Column) -> Column:
+    def measure(match: Column) -> Column:
         return F.struct(F.length(match).alias("size"), accepts(match).alias("accepted"))
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judge), place)
+    return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), measure), place)
 
 
 def _span(start: Column, kind: int, end: Column) -> Column:

@@ -1,7 +1,7 @@
 """Toxicity scores from a convolutional text classifier, with a threshold for each language."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.kernels import convolution
-from reelrank.llm.kernels.learning import Calibration, sigmoid
+from reelrank.llm.kernels.learning import Calibration
 from reelrank.llm.kernels.text import slices
-from reelrank.llm.labelled import SampleSize, draw_sample, probability
+from reelrank.llm.labelled import SampleSize, draw_sample, known_labels, probability
+from reelrank.runtime import materialize
 
 SAMPLE = SampleSize(max_rows=6_000, max_bytes=20 * 2**20)
 DEFAULT_THRESHOLD = 0.5
+MAX_LANGUAGES = 10_000
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,33 +40,45 @@ def train(
     epochs: int = 3,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn `labels.toxic` from a sample of at most `size`. A fifth of it calibrates scores and thresholds.
+    """Learn `labels.toxic` from a sample of at most `size`, a fifth of which calibrates the scores.
 
-    `docs` needs a `lang`. `miss_cost` is how many clean documents may go so that one toxic document does not stay.
-    Null labels and labels without a document are ignored. Without any toxic example, nothing is rejected.
+    The thresholds by `lang` are then set on all labelled documents that the network has not learnt from. `miss_cost`
+    is how many clean documents may go so that one toxic document does not stay. Null labels and labels without a
+    document are ignored. Without any toxic example, nothing is rejected.
     """
-    sample = draw_sample(docs, labels, "toxic", size, seed, [F.col("lang").cast("string")])
+    sample = draw_sample(docs, labels, "toxic", size, seed)
     learning, aside = sample.split()
     network = convolution.fit(sample.texts.take(learning), sample.labels[learning], epochs, seed)
-
-    texts, marks = sample.texts.take(aside), sample.labels[aside]
+    texts = sample.texts.take(aside)
     logits = np.concatenate([network.logits(texts[rows]) for rows in slices(texts)])
-    calibration = Calibration.fitted(logits, marks, sample.prior_shift)
-    scores, languages = calibration(logits), sample.details[0].take(aside).to_numpy(zero_copy_only=False)
-    costs = np.where(marks, miss_cost, np.exp(-sample.prior_shift))
-    thresholds = {}
-    for language in set(languages) - {None}:
-        spoken = languages == language
-        thresholds[language] = cheapest_threshold(scores[spoken], marks[spoken], costs[spoken] / costs.max())
-    return ToxicityModel(network, calibration, thresholds)
+    model = ToxicityModel(network, Calibration.fitted(logits, sample.labels[aside], sample.prior_shift), {})
+
+    learnt = docs.sparkSession.createDataFrame(pa.table({"doc_id": sample.doc_ids.take(learning)}))
+    unseen = known_labels(labels, "toxic").join(F.broadcast(learnt), "doc_id", "left_anti")
+    return replace(model, thresholds=cheapest_thresholds(_labelled_scores(docs, materialize(unseen), model), miss_cost))
+
 
+def cheapest_thresholds(scored: DataFrame, miss_cost: float) -> dict[str, float]:
+    """From all rows of `lang, score, label`, the threshold of each language whose wrong verdicts cost least.
 
-def cheapest_threshold(scores: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> float:
-    """The threshold whose wrong verdicts cost least. Leaving the default has a price too, so that few rows cannot."""
-    log_odds = np.linspace(-3, 3, 61)
-    candidates = sigmoid(log_odds)
-    is_wrong = (scores >= candidates[:, None]) != labels.astype(bool)
-    return round(float(candidates[np.argmin(is_wrong @ costs + np.abs(log_odds))]), 4)
+    The candidates are a tenth apart in log-odds. Each unit away from the default costs as much as one miss, so that a
+    few rows cannot move it. Languages that stay at the default are left out.
+    """
+    log_odds = F.sequence(F.lit(-30), F.lit(30))
+    candidates = F.transform(log_odds, lambda tenths: F.round(1 / (1 + F.exp(-tenths / 10)), 4))
+    n_reached = F.size(F.filter(candidates, lambda threshold: F.col("score") >= threshold)).alias("n_reached")
+    counts = scored.where("lang IS NOT NULL").groupBy("lang", "label", n_reached).count()
+    verdicts = counts.select("*", F.posexplode(candidates).alias("at", "threshold"))
+
+    is_wrong = (F.col("at") < F.col("n_reached")) != (F.col("label") == 1)
+    errors = F.sum(is_wrong.cast("int") * F.col("count") * F.when(F.col("label") == 1, miss_cost).otherwise(1))
+    cost = errors + miss_cost * F.abs(F.get(log_odds, F.col("at"))) / 10
+    costs = verdicts.groupBy("lang", "at", "threshold").agg(cost.alias("cost"))
+    best = costs.groupBy("lang").agg(F.min(F.struct("cost", "threshold"))["threshold"].alias("threshold"))
+    thresholds = dict(best.where(F.col("threshold") != DEFAULT_THRESHOLD).take(MAX_LANGUAGES + 1))
+    if len(thresholds) > MAX_LANGUAGES:
+        raise ValueError(f"`lang` has over {MAX_LANGUAGES} values, so it holds something other than languages")
+    return thresholds
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -80,6 +95,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(probability(docs.sparkSession, model, "text") < _threshold(model))
 
 
+def _labelled_scores(docs: DataFrame, known: DataFrame, model: ToxicityModel) -> DataFrame:
+    """No text is shuffled: few labels pick out their documents beforehand, and many meet the scores afterwards."""
+    if known.count() <= MAX_BROADCAST_LABELS:
+        docs = docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
+    chance = probability(docs.sparkSession, model, "text")
+    return docs.select("doc_id", F.col("lang").cast("string"), chance.alias("score")).join(known, "doc_id")
+
+
 def _threshold(model: ToxicityModel) -> Column:
     known = F.from_json(F.lit(json.dumps(model.thresholds)), "map<string, double>")
     return F.coalesce(F.try_element_at(known, F.col("lang").cast("string")), F.lit(DEFAULT_THRESHOLD))

@@ -55,7 +55,7 @@ def test_rules_keep_unseen_prose_and_drop_the_rest(spark, labelled):
     edge = " ".join(f"w{number}" for number in [*range(15), *range(100, 170), *range(15)])
     texts = [*good, *bad, *ODD_TEXTS, prose(1, 19), edge.replace("w100 ", ""), edge]
     docs = with_clashing_columns(documents(spark, texts)).withColumn("kept", F.lit("stale"))
-    rows = by_id(quality_rules.judge(docs, quality_rules.train(*labelled)))
+    rows = by_id(quality_rules.assess(docs, quality_rules.train(*labelled)))
     assert [rows[at].kept for at in range(len(texts) - 1)] == [at < 40 for at in range(len(texts) - 1)]
     assert [rows[at].grade for at in range(40, len(texts) - 1)] == ["low"] * 40 + ["failed"] * (len(ODD_TEXTS) + 2)
     assert not rows[len(texts) - 1].base_failed and rows[0]["_record_0"] == "mine"
@@ -121,23 +121,22 @@ def test_wide_filters_see_the_order_of_words():
     assert np.mean((network.logits(pa.array(map(text, range(600, 800)))) > 0) == np.arange(200) % 2) >= 0.95
 
 
-def test_each_language_gets_the_threshold_that_its_scores_need(spark, labelled):
-    labels, costs = np.repeat([0, 1], 50), np.ones(100)
-    assert 0.1 < toxicity.cheapest_threshold(np.repeat([0.1, 0.3], 50), labels, costs) <= 0.3
-    assert 0.7 < toxicity.cheapest_threshold(np.repeat([0.7, 0.9], 50), labels, costs) <= 0.9
-    assert toxicity.cheapest_threshold(np.array([0.1]), np.array([1]), np.ones(1)) == 0.5
+def test_each_language_gets_the_threshold_that_its_scores_need(spark, labelled, monkeypatch):
+    classes = [("low", 0.1, 0), ("low", 0.3, 1), ("high", 0.7, 0), ("high", 0.9, 1), ("fine", 0.2, 0), (None, 0.9, 0)]
+    scored = frame(spark, "lang string, score double, label int", classes * 50 + [("rare", 0.1, 1)])
+    assert toxicity.cheapest_thresholds(scored, miss_cost=2) == {"low": 0.2891, "high": 0.7109}
 
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", 0)
     trained = toxicity.train(*labelled)
-    assert trained.thresholds.keys() == {"aa"}
     strict = toxicity.ToxicityModel(trained.network, trained.calibration, {"aa": 0.0})
     docs = frame(spark, "text string, lang string", [(prose(7), "aa"), (prose(7), "bb")])
     first, second = toxicity.score(docs, strict).orderBy("lang").collect()
     assert first.score == pytest.approx(second.score) and first.rejected and not second.rejected
 
 
-def test_without_labels_nothing_is_judged_bad(spark, labelled):
+def test_without_labels_nothing_is_marked_bad(spark, labelled):
     docs, labels = labelled[0].limit(9), labelled[1].limit(0)
-    assert {row.probability for row in quality_rules.judge(docs, quality_rules.train(docs, labels)).collect()} == {0.5}
+    assert {row.probability for row in quality_rules.assess(docs, quality_rules.train(docs, labels)).collect()} == {0.5}
     machine = quality_classifier.train(docs, labels)
     assert {row.score for row in quality_classifier.score(docs, machine).collect()} == {0.5}
     assert toxicity.drop_toxic(docs, toxicity.train(docs, labels)).count() == 9
