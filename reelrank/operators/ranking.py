@@ -9,6 +9,9 @@ from reelrank.runtime import materialize
 
 MAX_GROUP_ROWS = 200_000
 
+_LARGEST_EARLY_CUT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_LOTS = 1024
+
 
 def best_first(score: str, tie_break: str, decimals: int = defaults.RANK_DECIMALS) -> list[Column]:
     """The standard order: rounded score descending, then the lower id."""
@@ -19,7 +22,11 @@ def top_k(rows: DataFrame, group: list[str], order: list[Column], k: int, name:
     """The first `k` rows of each group, with their rank from 1 in a new column.
 
     Spark cuts every group to `k` rows per task before the shuffle, so the size of a group does not matter.
+    It does that only up to some `k`; beyond it, each group is first cut in many hashed lots.
     """
+    if k > int(rows.sparkSession.conf.get(_LARGEST_EARLY_CUT)):
+        lots = Window.partitionBy(*group, F.pmod(F.xxhash64(*rows.columns), _LOTS)).orderBy(*order)
+        rows = rows.withColumn(name, F.row_number().over(lots)).where(F.col(name) <= k)
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= k)
 

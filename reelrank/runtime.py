@@ -1,6 +1,8 @@
 """Running on a cluster: shared scratch space, lineage cuts, task sizing and concurrent jobs."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections import deque
@@ -26,13 +28,14 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. A single-machine session without one gets its own until exit."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="reelrank-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

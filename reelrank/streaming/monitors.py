@@ -11,7 +11,7 @@ from reelrank.operators.ranking import in_order, top_k
 from reelrank.operators.recommend import predict
 from reelrank.sources import schemas, wire
 from reelrank.sources.inputs import stream_input
-from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, start_stream, with_lateness
+from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, start_stream, thinned, with_lateness
 from reelrank.workspace import Workspace
 
 _HOUR_SECONDS = 3600
@@ -30,11 +30,14 @@ def start_traffic_counts(
     A streaming aggregation cannot count distinct values, so each user's first event in a window adds the 1.
     """
     table = workspace.table(schemas.TRAFFIC_COUNTS)
-    rows = wire.classify(with_lateness(lines, max_lateness)).select(F.window("ts", window), "kind", "user_id")
     is_event, figures = F.col("kind") == wire.RATING, ["n_lines", "n_events", "n_users"]
-    traffic = rows.select("window", F.lit(1), is_event.cast("int"), F.lit(0)).toDF("window", *figures)
-    arrivals = rows.where(is_event).dropDuplicates(["window", "user_id"]).select("window", F.lit(0), F.lit(0), F.lit(1))
-    counts = traffic.union(arrivals).groupBy("window").agg(*(F.sum(name).alias(name) for name in figures))
+    rows = wire.classify(lines).select("ts", is_event.cast("int").alias("n_events"), F.when(is_event, F.col("user_id")))
+    rows = rows.toDF("ts", "n_events", "user_id")
+    traffic = with_lateness(rows, max_lateness).select(F.window("ts", window), F.lit(1), "n_events", F.lit(0))
+    arrivals = _once_per_window(rows.drop("n_events"), window, window, max_lateness)
+    arrivals = arrivals.select("window", F.lit(0), F.lit(0), F.col("user_id").isNotNull().cast("int"))
+    terms = traffic.union(arrivals).toDF("window", *figures)
+    counts = terms.groupBy("window").agg(*(F.sum(name).alias(name) for name in figures))
 
     def handle(batch: MicroBatch) -> None:
         table.upsert(batch.rows.withColumn("window_start", F.col("window.start")), batch.label)
@@ -57,9 +60,9 @@ def start_trending_movies(
     Counts only grow, so a window's new ranking lies among its old one and the movies that just changed.
     """
     table, figures = workspace.table(schemas.TRENDING), ["n_likers", "n_events"]
-    valid, windows = with_lateness(events.where(is_valid_event()), max_lateness), F.window("ts", window, slide)
-    rated = valid.dropDuplicates(["event_id", "ts"]).select(windows, "item_id", F.lit(0), F.lit(1))
-    likers = valid.where(is_like()).select(windows, "item_id", "user_id").dropDuplicates()
+    valid = events.where(is_valid_event())
+    rated = first_deliveries(valid, max_lateness).select(F.window("ts", window, slide), "item_id", F.lit(0), F.lit(1))
+    likers = _once_per_window(valid.where(is_like()).select("ts", "item_id", "user_id"), window, slide, max_lateness)
     terms = rated.union(likers.select("window", "item_id", F.lit(1), F.lit(0))).toDF("window", "item_id", *figures)
     counts = terms.groupBy("window", "item_id").agg(*(F.sum(name).alias(name) for name in figures))
 
@@ -122,3 +125,13 @@ def stream_prediction_error(spark: SparkSession, data_dir: str, *, out_dir: str
         F.sqrt(F.try_divide("squared_error_sum", "n_scored")).alias("rmse"),
         F.try_divide("error_sum", "n_scored").alias("mean_error"),
     )
+
+
+def _once_per_window(rows: DataFrame, window: str, slide: str, max_lateness: str | None) -> DataFrame:
+    """In place of `ts`, each `window` in which the other columns occur together, once."""
+    keys = rows.drop("ts").columns
+    # Two rows lie in the same windows if the same ones have begun, and the same ones have ended, by their times.
+    for name, moment in (("begun", F.col("ts")), ("ended", F.expr(f"ts - INTERVAL '{window}'"))):
+        rows = rows.withColumn(name, F.window(moment, slide)["start"])
+    few = thinned(rows, "begun", "ended", *keys)
+    return with_lateness(few, max_lateness).select(F.window("ts", window, slide), *keys).dropDuplicates()

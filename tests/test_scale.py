@@ -10,7 +10,8 @@ from reelrank import runtime
 from reelrank.jobs import JOBS
 from reelrank.operators import sparse
 from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import number_rows
+from reelrank.operators.ranking import number_rows, top_k
+from reelrank.streaming.batches import thinned
 from tests.support import assert_matches_definition, assert_rows
 
 
@@ -60,6 +61,18 @@ def test_a_large_group_is_numbered_by_several_tasks(spark, configure):
     assert numbered.withColumn("task", F.spark_partition_id()).where("key = 2").groupBy("task").max("pos").count() > 1
 
 
+def test_a_long_top_list_is_cut_in_lots_first(spark, capsys):
+    best = top_k(spark.range(5_000).withColumn("key", F.lit(1)), ["key"], [F.desc("id")], 1_500)
+
+    assert "xxhash64" in _final_plan(best, capsys)
+    assert_rows(best, [(5_000 - rank, 1, rank) for rank in range(1, 1_501)])
+
+
+def test_copies_are_thinned_out_before_any_shuffle(spark):
+    copies = spark.range(3_000, numPartitions=3).withColumn("key", F.col("id") % 2)
+    assert_rows(thinned(copies, "key"), [(start + key, key) for start in (0, 1_000, 2_000) for key in (0, 1)])
+
+
 @pytest.mark.parametrize("name", ["item_similarity", "user_top_n_unseen", "nearline_replay", "serve_with_fallback"])
 def test_no_plan_pairs_all_rows(spark, data_dir, capsys, name):
     JOBS[name](spark, data_dir).explain()
