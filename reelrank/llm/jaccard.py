@@ -158,9 +158,13 @@ def _shared_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
         partial(_deal_shingles, width=similarity.shingle_words, n_buckets=n_buckets),
         "bucket bigint, keys binary, n_known binary, n_asked binary, asked binary, known binary",
     )
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        return _count_shared(bucket, n_tasks)
+
     buckets = blocks.repartition(n_tasks, "bucket").groupBy("bucket")
-    counts = buckets.applyInArrow(_count_shared, "key bigint, n_shared bigint")
-    return materialize(counts.groupBy("key").agg(F.sum("n_shared").alias("n_shared")))
+    answers = buckets.applyInArrow(answer, "home bigint, keys binary, counts binary")
+    return materialize(answers.groupBy("home").applyInArrow(_add_answers, "key bigint, n_shared bigint"))
 
 
 def _deal_shingles(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -192,12 +196,28 @@ def _deal_shingles(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int
         yield pa.record_batch({"bucket": buckets[firsts].astype(np.int64)} | packed)
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _count_shared(bucket: pa.Table, n_homes: int) -> pa.Table:
+    """How many shared shingles each document has in a bucket, packed into one row per `home` group of documents."""
     kinds = {"keys": np.int64, "n_known": np.int32, "n_asked": np.int32, "asked": np.uint32, "known": np.uint32}
     keys, n_known, n_asked, asked, known = (Ragged.from_binary(bucket[name], kinds[name]).values for name in kinds)
     is_shared = is_repeated(np.concatenate([asked, known]))[: len(asked)]
     n_shared = n_known + Ragged(asked, n_asked).sums(is_shared)
-    return pa.table({"key": keys, "n_shared": n_shared}).filter(n_shared > 0)
+    keys, counts = _totals(keys[n_shared > 0], n_shared[n_shared > 0])
+    homes = (mix(keys) % np.uint64(n_homes)).astype(np.int64)
+    order = np.argsort(homes, kind="stable")
+    homes, sizes = np.unique(homes, return_counts=True)
+    packed = [Ragged(column[order], sizes).to_binary() for column in (keys, counts)]
+    return pa.table([homes, *packed], ["home", "keys", "counts"])
+
+
+def _add_answers(home: pa.Table) -> pa.Table:
+    keys, counts = _totals(*(Ragged.from_binary(home[name], np.int64).values for name in ("keys", "counts")))
+    return pa.table({"key": keys, "n_shared": counts})
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, counts).astype(np.int64)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
