@@ -22,7 +22,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import find, ranges, run_starts
@@ -226,7 +226,8 @@ def _describe(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iter
         sets = shingles(batch["text"], similarity.shingle_words).distinct()
         is_hopeful = (sets.sizes > 0) & similarity.reached(batch["n_shared"].fill_null(0).to_numpy(), sets.sizes)
         kept = sets.where(is_hopeful[sets.owners])
-        sums = [pa.array(kept.sums(terms).view(np.int64), mask=~is_hopeful) for terms in (kept.values, mix(kept.values))]
+        sums = (kept.sums(terms).view(np.int64) for terms in (kept.values, mix(kept.values)))
+        sums = [pa.array(totals, mask=~is_hopeful) for totals in sums]
         lists = Ragged(kept.values.view(np.int64), kept.sizes).to_lists()
         names = ["doc_id", "text_hash", "n_shingles", "sum", "mixed_sum", "shingles"]
         yield pa.record_batch([batch["doc_id"], batch["text_hash"], sets.sizes, *sums, lists], names)
@@ -303,15 +304,17 @@ def _undecided(postings: DataFrame) -> DataFrame:
 def _candidates(postings: DataFrame, n_leaders: int | None, similarity: Similarity) -> DataFrame:
     """Pairs `left, right` of an outsider and a set of another component that share a token early enough to link.
 
-    Leaders are the outsiders with the most left of their sets, which are the least edited of a group. Both sides
-    of a busy token are cut into blocks, so that no task gets more than one block of each.
+    With `n_leaders`, a token's outsiders are hashed into that many lots, and only the least edited of each lot is
+    paired: the one with the most of its set left. Both sides of a busy token are cut into blocks, so that no task
+    gets more than one block of each.
     """
     outsiders = postings.where("component != largest")
     n_leading = F.col("n_outsiders")
     if n_leaders:
-        least_edited = Window.partitionBy("token").orderBy(F.expr("left / n_shingles").desc(), "set_id")
-        outsiders = outsiders.withColumn("rank", F.row_number().over(least_edited)).where(F.col("rank") <= n_leaders)
-        n_leading = F.least(n_leading, F.lit(n_leaders))
+        lots = outsiders.groupBy("token", "n_sets", F.pmod(F.xxhash64("set_id"), n_leaders))
+        ranking = F.struct(F.expr("left / n_shingles AS share"), "set_id", "n_shingles", "left", "component")
+        outsiders = lots.agg(F.max(ranking).alias("best")).select("token", "n_sets", "best.*")
+        n_leading = F.lit(n_leaders)
 
     def own(count: Column) -> Column:
         return F.pmod(F.xxhash64("set_id"), F.ceil(count / BLOCK_SETS))
@@ -329,14 +332,22 @@ def _candidates(postings: DataFrame, n_leaders: int | None, similarity: Similari
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link, with their `jaccard`. Sets are hashed into stripes, and two stripes make a tile."""
+    """The pairs that link, with their `jaccard`.
+
+    Sets are hashed into stripes, so the pairs between two stripes need few sets however many they are. Such groups
+    are bundled into tiles, as many as the shingles to be sent require.
+    """
     pairs = materialize(pairs)
-    n_shared = sets.agg(F.zeroifnull(F.sum("n_shared"))).first()[0]
-    n_tasks = max(task_count(sets.sparkSession, *load) for load in ((pairs.count(), TILE_PAIRS), (n_shared, TILE_SHINGLES)))
-    n_stripes = max(math.isqrt(2 * n_tasks), math.ceil(2 * n_shared / TILE_SHINGLES))
-    stripes = [F.pmod(F.xxhash64(side), n_stripes) for side in ("left", "right")]
-    pairs = pairs.withColumn("tile", stripes[0] * n_stripes + stripes[1])
-    needs = pairs.select(F.col("tile").alias("for_tile"), F.explode(F.array("left", "right")).alias("set_id")).distinct()
+    n_pairs, (n_shared, mean_shared) = pairs.count(), sets.agg(F.sum("n_shared"), F.avg("n_shared")).fillna(0).first()
+    n_cores = sets.sparkSession.sparkContext.defaultParallelism
+    n_stripes = max(math.isqrt(2 * max(n_cores, n_pairs // TILE_PAIRS)), math.ceil(2 * n_shared / TILE_SHINGLES))
+    n_sent = 2 * min(n_pairs * mean_shared, n_stripes * n_shared)
+    n_tiles = max(2 * n_cores, math.ceil(n_pairs / TILE_PAIRS), math.ceil(2 * n_sent / TILE_SHINGLES))
+    n_tasks = task_count(sets.sparkSession, n_tiles, 1)
+
+    stripes = (F.pmod(F.xxhash64(side), n_stripes) for side in ("left", "right"))
+    pairs = pairs.withColumn("tile", F.pmod(F.xxhash64(*stripes), n_tiles))
+    needs = pairs.selectExpr("tile AS for_tile", "explode(array(left, right)) AS set_id").distinct()
     supplies = lookup(needs, sets.drop("prefix_0"), "set_id").repartition(n_tasks, "for_tile").groupBy("for_tile")
 
     def verify(tile: pa.Table, supplied: pa.Table) -> pa.Table:
