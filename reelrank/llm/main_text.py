@@ -87,8 +87,7 @@ class Page:
         for node in nodes[1:]:
             if not self.is_chrome[node.index]:
                 self.density_sum[node.parent] += self.density[node.index]
-        headings = (node for node in nodes if node.tag == "h1" and not self.is_chrome[node.index])
-        self.heading = max(headings, key=self._plain_chars, default=None)
+        self.heading = self._heading_of(self._greatest_sum(nodes[0]))
 
     def main_text(self) -> str:
         best = self._densest()
@@ -110,6 +109,13 @@ class Page:
                 return self._greatest_sum(node)
         return best
 
+    def _heading_of(self, container: Node) -> Node | None:
+        """The first `h1` within a container, or else the last before it, or else the first after it."""
+        headings = [node for node in self.nodes if node.tag == "h1" and not self.is_chrome[node.index]]
+        within = [node for node in headings if container.index <= node.index < container.end]
+        before = [node for node in reversed(headings) if node.index < container.index]
+        return next(iter(within + before + headings), None)
+
     def _greatest_sum(self, scope: Node) -> Node:
         containers = (node for node in self.nodes[scope.index : scope.end] if _is_container(node))
         return max(containers, key=lambda node: self.density_sum[node.index])
@@ -123,32 +129,44 @@ class Page:
             best = self.nodes[best.parent]
         if not best.index:
             return [best]
-        siblings = self._children(self.nodes[best.parent])
+        siblings = list(self._children(self.nodes[best.parent]))
+        contents = list(filter(self._is_content, siblings))
+        if best.parent and best in contents and not self._holds_heading(best) and all(map(self._is_part, contents)):
+            return contents
         return [node for node in siblings if node is best or self._continues(best, node, threshold)]
 
     def _continues(self, best: Node, sibling: Node, threshold: float) -> bool:
         """Whether a sibling is the article's heading, prose under that, or a like part that reaches the threshold."""
         if self._holds_heading(sibling):
             is_title = sibling.tag == "h1" or not self.link_chars[sibling.index]
-            return sibling.index < best.index and (is_title or self._is_mostly_prose(sibling))
+            return sibling.index < best.index and (is_title or self._is_part(sibling))
         is_under_heading = best.parent > 0 and self._holds_heading(self.nodes[best.parent])
         is_under_heading = is_under_heading and self.heading.index < min(best.index, sibling.index)
         if is_under_heading and sibling.tag in PROSE:
             return True
         kinds = [(node.tag, node.attributes().get("class") if node.tag else None) for node in (best, sibling)]
-        is_part = (
+        is_like_best = (
             (kinds[0] == kinds[1] and (kinds[0][1] or best.tag in ("section", "li")))
             or (best.parent > 0 and sibling.tag in PROSE and not self._holds_heading(best))
-            or (is_under_heading and self._is_mostly_prose(sibling))
+            or (is_under_heading and self._is_part(sibling))
         )
-        return bool(is_part) and self.density[sibling.index] >= threshold
+        return bool(is_like_best) and self.density[sibling.index] >= threshold
 
     def _holds_heading(self, node: Node) -> bool:
         return self.heading is not None and node.index <= self.heading.index < node.end
 
-    def _is_mostly_prose(self, node: Node) -> bool:
-        in_paragraphs = sum(self._plain_chars(child) for child in self._children(node) if child.tag in PROSE)
-        return 2 * in_paragraphs > self.chars[node.index]
+    def _is_content(self, node: Node) -> bool:
+        return not self.is_chrome[node.index] and 4 * self._plain_chars(node) > self.chars[node.index]
+
+    def _is_part(self, node: Node) -> bool:
+        """Whether a node is prose or a plain run of paragraphs, without the loose labels and link lists of chrome."""
+        children = (child for child in self._children(node) if self.chars[child.index])
+        is_run = node.tag in BLOCKS and all(self._is_paragraph(child) and self._is_content(child) for child in children)
+        return is_run or node.tag in PROSE
+
+    def _is_paragraph(self, node: Node) -> bool:
+        is_leaf = node.tag in BLOCKS and not any(child.tag in BLOCKS for child in self._children(node))
+        return is_leaf or node.tag in PROSE
 
     def _is_wrapped(self, node: Node) -> bool:
         return self.chars[node.parent] == self.chars[node.index]

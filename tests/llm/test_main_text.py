@@ -36,6 +36,10 @@ LAYOUTS = {
         f"<div><h1>Zed</h1><ul>{LINKS}</ul></div><div><div><h1>{{title}}</h1><div>{{first}}</div><div>{{second}}</div>"
         f"</div><div>{f'<div><b>reader</b><p>{prose(1, 60)}</p></div>' * 6}</div></div><p>{prose(2, 20)}</p>"
     ),
+    "among teasers": (
+        f"<article><h1>{{title}}</h1>{{first}}{{second}}</article>"
+        f"<div>{f'<article><h1>{prose(1, 12)}</h1><p>{prose(2, 9)} <a href=/more>More</a></p></article>' * 3}</div>"
+    ),
     "in parts": (
         f'<ul>{LINKS}</ul><div><div class="t"><h1>{{title}}</h1></div><div class="part">{{first}}</div>'
         f'<div class="y"><a href="/buy">{prose(1, 9)}</a></div><div class="part">{{second}}</div></div>'
@@ -66,6 +70,7 @@ def test_the_article_comes_back(layout, sizes):
         ("<div><p><b>bold<p>un<i>broken</i></div></span>", "bold\nunbroken"),
         ('<div><p>shown<span hidden>no</span></p><p style="display: none">no</p>tail</div>', "shown\ntail"),
         ("<article><h2>List</h2><ul><li>one<li>two<ul><li>inner</ul></ul></article>", "List\none\ntwo\ninner"),
+        ("<div>Notice</div><div><div><p>one part<p>of it</div><div><p>another</div></div>", "one part\nof it\nanother"),
         (f"<nav>menu</nav><ul>{LINKS}</ul><footer>all chrome</footer>", ""),
         ("<p>cut off<script>never closed", "cut off"),
         (f"<p>&#{'9' * 5000};", "�"),
