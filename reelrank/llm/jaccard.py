@@ -37,7 +37,7 @@ BUCKET_TEXT_BYTES = 12 * 2**20
 TILE_SHINGLES = 4_000_000
 TILE_PAIRS = 500_000
 BLOCK_SETS = 512
-# While a group of near copies is in many parts, its members are compared with this many leaders only, round by round.
+# While a group of near copies is in many parts, its members are compared with this many leaders only, pass by pass.
 LEADERS = (1, 8, 64, 512)
 PAIRS_PER_POSTING = 4
 
@@ -269,7 +269,7 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set that links lead from to a lower one, and the lowest. The last round compares all that is still open."""
+    """Each set that links lead from to a lower one, and the lowest. The last pass compares all that is still open."""
     lowest = no_rows(sets.sparkSession, "high bigint, low bigint")
     postings, affordable = _postings(sets), 0
     for n_leaders in (*LEADERS, None):
@@ -335,15 +335,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     """The pairs that link, with their `jaccard`.
 
     Sets are hashed into stripes, so the pairs between two stripes need few sets however many they are. Such groups
-    are bundled into tiles, as many as the shingles to be sent require.
+    are bundled into tiles, as many as the shingles to be sent require. More stripes send a set with many partners
+    more often, but spread the pairs of one leader over more tasks.
     """
-    pairs = materialize(pairs)
-    n_pairs, (n_shared, mean_shared) = pairs.count(), sets.agg(F.sum("n_shared"), F.avg("n_shared")).fillna(0).first()
-    n_cores = sets.sparkSession.sparkContext.defaultParallelism
-    n_stripes = max(math.isqrt(2 * max(n_cores, n_pairs // TILE_PAIRS)), math.ceil(2 * n_shared / TILE_SHINGLES))
-    n_sent = 2 * min(n_pairs * mean_shared, n_stripes * n_shared)
-    n_tiles = max(2 * n_cores, math.ceil(n_pairs / TILE_PAIRS), math.ceil(2 * n_sent / TILE_SHINGLES))
-    n_tasks = task_count(sets.sparkSession, n_tiles, 1)
+    spark, pairs = sets.sparkSession, materialize(pairs)
+    n_pairs, (n_sets, n_shared) = pairs.count(), sets.agg(F.count("*"), F.zeroifnull(F.sum("n_shared"))).first()
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_stripes = width if n_pairs <= 2 * n_sets else math.isqrt(4 * max(width, n_pairs // TILE_PAIRS))
+    n_stripes = max(n_stripes, math.ceil(2 * n_shared / TILE_SHINGLES))
+    n_sent = 2 * n_shared * min(n_pairs / max(n_sets, 1), n_stripes)
+    n_full_tiles = max(math.ceil(n_pairs / TILE_PAIRS), math.ceil(n_sent / TILE_SHINGLES))
+    n_tiles, n_tasks = 4 * max(width, n_full_tiles), task_count(spark, 2 * n_full_tiles, 1)
 
     stripes = (F.pmod(F.xxhash64(side), n_stripes) for side in ("left", "right"))
     pairs = pairs.withColumn("tile", F.pmod(F.xxhash64(*stripes), n_tiles))
