@@ -1,4 +1,4 @@
-"""Token ids of many texts, tokenising each distinct word of a batch only once where the tokenizer allows it."""
+"""Token ids of many texts, tokenising each distinct word only once where the tokenizer allows it."""
 
 import itertools
 import os
@@ -10,13 +10,18 @@ from tokenizers import Tokenizer, pre_tokenizers
 from reelrank.llm.kernels.ragged import Ragged
 from reelrank.llm.kernels.text import slices
 
-_WORDS_PER_CALL = 512
+MAX_KNOWN_WORDS = 1_000_000
+
+_WORDS_PER_CALL = 32
 # Bytes that cannot start a white space character in UTF-8.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for each whole text, without added special tokens."""
+    """Gives the ids that the tokenizer gives for each whole text, without added special tokens.
+
+    It remembers the ids of the first `MAX_KNOWN_WORDS` words that it meets.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -26,6 +31,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """One row of ids for each text. A null text has none."""
@@ -33,13 +39,11 @@ class Encoder:
         if not self._splits_before_spaces():
             return self._encode_each(texts)
         words, n_words = _cut_before_spaces(texts)
-        encoded = words.dictionary_encode()
-        is_opening = np.zeros(len(encoded.dictionary), bool)
-        is_opening[np.asarray(encoded.indices)[np.cumsum(n_words) - n_words]] = True
-        inner, opening = encoded.dictionary.filter(~is_opening), encoded.dictionary.filter(is_opening)
-        table = Ragged.stacked([self._encode_joined(inner), self._encode_each(opening)]).to_lists()
-        table_row = np.where(is_opening, len(inner) + np.cumsum(is_opening), np.cumsum(~is_opening)) - 1
-        by_word = table.take(table_row).take(encoded.indices)
+        n_known = len(self._known_words)
+        encoded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        table = pa.concat_arrays([self._known_ids, self._encode_words(encoded.dictionary[n_known:])])
+        self._known_words, self._known_ids = encoded.dictionary[:MAX_KNOWN_WORDS], table[:MAX_KNOWN_WORDS]
+        by_word = table.take(encoded.indices[n_known:])
         return Ragged(np.asarray(by_word.values), np.diff(np.asarray(by_word.offsets)[np.cumsum(n_words)], prepend=0))
 
     def _splits_before_spaces(self) -> bool:
@@ -54,6 +58,14 @@ class Encoder:
             and not any(token.lstrip or token.rstrip for token in added)
         )
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Only a word that starts at a cut may follow another in one call. The first word of a text need not."""
+        content = Ragged.from_binary(words, np.uint8)
+        data, starts = np.pad(content.values, (0, 2)), content.starts
+        is_inner = (content.sizes > 1) & (data[starts] == ord(" ")) & _STARTS_VISIBLE[data[starts + 1]]
+        both = Ragged.stacked([self._encode_joined(words.filter(is_inner)), self._encode_each(words.filter(~is_inner))])
+        return both.to_lists().take(np.where(is_inner, np.cumsum(is_inner), is_inner.sum() + np.cumsum(~is_inner)) - 1)
+
     def _encode_each(self, texts: pa.Array) -> Ragged:
         parts = []
         for rows in slices(texts):
