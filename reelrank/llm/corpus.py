@@ -12,10 +12,19 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
 }
+BATCH_BYTES = 7 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a corpus folder."""
+    """The table `<name>.parquet` of a corpus folder.
+
+    Texts are wide rows, and both sides hold several copies of a batch on its way to Python. So unless the session has
+    chosen a size for such batches, this sets a small one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
