@@ -5,7 +5,7 @@ each. That holds under every order, so a pair is verified only if its prefixes m
 here puts rarer shingles first and shuffles those of about the same frequency by a hash of its own.
 
 1. Shingles that only one document has come first in all orders. A document whose prefixes hold nothing else has no
-   partner. That is most of a corpus, and finding it out shuffles four bytes per shingle.
+   partner. That is most of a corpus, and finding it out shuffles only half-length hashes and their documents' ids.
 2. Documents with equal sets become one set, so copies are never compared.
 3. Sets meet by the prefixes of the first order. The other orders and the verification run in tiles, to which each set
    is sent once however many pairs it has there.
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import find, ranges, run_starts
-from reelrank.llm.corpus import unused_name, whole_text
+from reelrank.llm.corpus import broadcast_if_few, unused_name, whole_text
 from reelrank.llm.kernels.ragged import Ragged, is_repeated
 from reelrank.llm.kernels.text import mix, shingles, slices
 from reelrank.operators.graph import lowest_reachable
@@ -96,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts, most = materialize_measured(verdicts.toDF(*names), n_rows=F.zeroifnull(F.max(n_rows)))
 
     is_same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64(whole_text()) == F.col(text_hash))
-    kept = docs.join(verdicts.where(~F.col(is_first) | (F.col(n_rows) > 1)), is_same, "left_anti")
+    kept = docs.join(broadcast_if_few(verdicts.where(~F.col(is_first) | (F.col(n_rows) > 1))), is_same, "left_anti")
     if most["n_rows"] > 1:
         repeated = docs.join(verdicts.where(F.col(is_first) & (F.col(n_rows) > 1)), is_same)
         kept = kept.union(repeated.dropDuplicates([doc_id, text_hash]).drop(*names))
@@ -135,7 +135,7 @@ def _sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
     """The rows that can have no link, the other rows with their `set_id`, and those sets with their prefixes."""
     doc_id = F.col("doc_id").cast("bigint")
     texts = docs.select(doc_id, F.zeroifnull(doc_id).alias("key"), F.xxhash64(whole_text()).alias("text_hash"), "text")
-    described = lookup(texts, _shared_counts(texts, similarity), "key", "left").mapInArrow(
+    described = lookup(texts, broadcast_if_few(_shared_counts(texts, similarity)), "key", "left").mapInArrow(
         partial(_describe, similarity=similarity),
         "doc_id bigint, text_hash bigint, n_shingles bigint, sum bigint, mixed_sum bigint, shingles array<bigint>",
     )
