@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.vectors import is_vector
+from reelrank.operators.joins import narrowed
 
 
 @dataclass(frozen=True)
@@ -19,9 +20,7 @@ class FactorModel:
 
     def narrowed_to(self, pairs: DataFrame) -> "FactorModel":
         """Only the vectors that a micro-batch needs, so that a large model is scanned but not shuffled."""
-        users = self.users.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
-        items = self.items.join(pairs.select("item_id").distinct(), "item_id", "left_semi")
-        return FactorModel(users, items, self.rank)
+        return FactorModel(narrowed(self.users, pairs, "user_id"), narrowed(self.items, pairs, "item_id"), self.rank)
 
     def vectors(self) -> DataFrame:
         """Both sides in one table, with `side` and `entity_id` in place of the two id columns."""

@@ -9,7 +9,7 @@ from reelrank.functions.numbers import jaccard
 from reelrank.functions.ratings import is_like
 from reelrank.functions.times import MICROS_PER_SECOND, utc_date
 from reelrank.operators.as_of import with_latest
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, narrowed
 from reelrank.operators.serving import in_catalog, keyed_requests, list_entries, user_lists
 
 TIERS = ["nearline", "offline"]
@@ -83,8 +83,7 @@ def listed_events(events: DataFrame, store: DataFrame) -> DataFrame:
     """
     user = F.col("user_id")
     keyed = events.withColumn("cache_key", F.explode(F.array(packing.nearline_key(user), packing.offline_key(user))))
-    own = store.join(keyed.select("cache_key").distinct(), "cache_key", "left_semi")
-    listed = lookup(keyed, offers(own), ["cache_key", "item_id"])
+    listed = lookup(keyed, offers(narrowed(store, keyed, "cache_key")), ["cache_key", "item_id"])
     return listed.select("cache_key", "ts", "event_id", "pos", is_like().alias("liked"))
 
 

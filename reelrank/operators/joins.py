@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _IMAGES = {LongType: F.bitwise_not, StringType: lambda key: key.cast("binary"), TimestampType: F.unix_micros}
 
 
@@ -27,3 +29,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
         # A plain test for null would let the optimizer turn this back into an inner join.
         joined = joined.where(F.coalesce(F.col(first) == F.col("_found"), F.lit(False)))
     return joined.drop("_key", "_found")
+
+
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Count rows of a few numbers each. If they are few, a large table can be joined with them without a shuffle."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a micro-batch."""
+    return table.join(broadcast_if_few(batch.select(key).distinct()), key, "left_semi")

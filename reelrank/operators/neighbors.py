@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.catalog import genre_list
 from reelrank.functions.numbers import jaccard
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, narrowed
 from reelrank.operators.ranking import best_first, in_order, number_rows, to_lists, to_rows, top_k
 from reelrank.operators.similarity import nearest_lists
 from reelrank.runtime import concurrently, materialize
@@ -40,8 +40,7 @@ class NeighborIndex:
         """Enough of the index for the `item_id`s of a micro-batch, so a large one is scanned but not shuffled."""
         if self.is_small:
             return self
-        needed = self.lists.join(rated.select("item_id").distinct(), "item_id", "left_semi")
-        return NeighborIndex.of(materialize(needed))
+        return NeighborIndex.of(materialize(narrowed(self.lists, rated, "item_id")))
 
     def attach(self, rows: DataFrame, on: str, how: str, **arrays: str) -> DataFrame:
         """Add the list of the movie in column `on`; `arrays` maps each new column to `neighbor_ids` or `sims`."""

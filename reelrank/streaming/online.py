@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank import defaults
 from reelrank.functions.packing import offline_key
 from reelrank.functions.ratings import is_valid_event
+from reelrank.operators.joins import narrowed
 from reelrank.operators.least_squares import refit
 from reelrank.operators.nearline import summarize
 from reelrank.operators.recommend import MovieRanker, ranked_movies
@@ -53,7 +54,7 @@ def start_online_fold_in(
     ranker, lists = MovieRanker(model.items, model.rank), workspace.table(schemas.ONLINE_LISTS)
 
     def publish(rated: DataFrame, label: str) -> None:
-        known = model.items.join(rated.select("item_id").distinct(), "item_id", "left_semi")
+        known = narrowed(model.items, rated, "item_id")
         users = materialize(refit(rated, "user_id", known, model.rank, regularization))
         lists.upsert(users.join(ranker.best(users, n, rated), "user_id", "left"), label)
 
