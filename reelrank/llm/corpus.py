@@ -13,7 +13,6 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 BATCH_BYTES = 7 * 2**20
-MAX_BROADCAST_ROWS = 1_000_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -47,11 +46,6 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Count stored rows of a few numbers each. If they are few, texts can be joined with them without a shuffle."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
-
-
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number from 0 up to 1 that follows from the columns alone, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2.0**53

@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import find, ranges, run_starts
-from reelrank.llm.corpus import broadcast_if_few, unused_name, whole_text
+from reelrank.llm.corpus import unused_name, whole_text
 from reelrank.llm.kernels.ragged import Ragged, is_repeated
 from reelrank.llm.kernels.text import mix, shingles, slices
 from reelrank.operators.graph import lowest_reachable
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import broadcast_if_few, lookup
 from reelrank.runtime import freeing_shuffles, materialize, materialize_measured, no_rows, task_count
 
 BUCKET_TEXT_BYTES = 12 * 2**20

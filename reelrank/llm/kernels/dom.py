@@ -49,7 +49,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes in page order, starting with the body. Comments, scripts, styles and the title are left out."""
     tree, at = _Tree(), 0
-    html = html.lstrip("﻿")
+    html = html.lstrip("\ufeff")
     while markup := _MARKUP.search(html, at):
         tree.text(html[at : markup.start()])
         at = markup.end()
@@ -118,4 +118,4 @@ class _Tree:
 
 def _decoded(content: str) -> str:
     """Resolve character references. A number too long for Python to read is out of range, and so is replaced."""
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", content)) if "&" in content else content
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", content)) if "&" in content else content

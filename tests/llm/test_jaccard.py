@@ -40,7 +40,7 @@ def test_small_buckets_blocks_and_tiles_change_nothing(spark, monkeypatch, confi
     limits = {"BUCKET_TEXT_BYTES": 20_000, "TILE_SHINGLES": 9_000, "BLOCK_SETS": 5, "PAIRS_PER_POSTING": 0}
     for name, value in (limits | {"LEADERS": (1, 3)}).items():
         monkeypatch.setattr(jaccard, name, value)
-    monkeypatch.setattr("reelrank.llm.corpus.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("reelrank.operators.joins.MAX_BROADCAST_ROWS", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_like_brute_force(spark, tangle(), Similarity(4, 0.85))
 

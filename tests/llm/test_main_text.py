@@ -73,7 +73,7 @@ def test_the_article_comes_back(layout, sizes):
         ("<div>Notice</div><div><div><p>one part<p>of it</div><div><p>another</div></div>", "one part\nof it\nanother"),
         (f"<nav>menu</nav><ul>{LINKS}</ul><footer>all chrome</footer>", ""),
         ("<p>cut off<script>never closed", "cut off"),
-        (f"<p>&#{'9' * 5000};", "�"),
+        (f"<p>&#{'9' * 5000};", "\ufffd"),
     ],
 )
 def test_markup(page, expected):

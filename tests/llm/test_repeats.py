@@ -67,7 +67,7 @@ def test_repeated_and_null_ids_and_other_columns(spark):
     cut = repeats.cut_repeats(docs)
     assert cut.columns == [*docs.columns, "kept_bytes"]
     kept = cut.where("text_hash = 'mine'").select(repeats.kept_text())
-    assert sorted(row[0] for row in kept.collect()) == sorted(["", "", prose(2), "�", "�", prose(4)])
+    assert sorted(row[0] for row in kept.collect()) == sorted(["", "", prose(2), "\ufffd", "\ufffd", prose(4)])
 
 
 def test_the_sample(spark, samples):
