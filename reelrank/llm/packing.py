@@ -68,6 +68,9 @@ def pack(
             numbered = enumerate(fill_windows(itertools.chain([first], batches)), first_sequence_id)
             while windows := list(itertools.islice(numbered, _WINDOWS_PER_BATCH)):
                 yield _as_rows(windows)
+                pa.default_memory_pool().release_unused()
+        # Spark reuses this process for other work, to which the tables of words would otherwise stay attached.
+        pa.default_memory_pool().release_unused()
 
     # A fixed order makes a retried task pack its partition the same way, even if the rows come from a shuffle.
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").sortWithinPartitions("doc_id", "text")
