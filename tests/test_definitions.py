@@ -20,3 +20,22 @@ def test_job_matches_its_definition(spark, data_dir, name):
 def test_empty_tables(spark, tmp_path, name):
     empty = write_inputs(tmp_path, **dict.fromkeys(SCHEMAS, ()))
     assert_matches_definition(JOBS[name], JOBS[name](spark, empty), empty)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "als_factors",
+        "bias_baseline",
+        "neighbor_graph_hubs",
+        "neighbor_index_add_movies",
+        "ratings_csv_ingest",
+        "genre_audience_update",
+        "replay_served_pages",
+        "serve_three_tiers",
+        "stream_wire_recommender",
+        "stream_index_hot_swap",
+    ],
+)
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    assert JOBS[name](spark, write_inputs(tmp_path, **dict.fromkeys(SCHEMAS, ()))).isEmpty()
