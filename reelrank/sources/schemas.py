@@ -136,3 +136,8 @@ def rejected_lines(stream: str) -> TableSpec:
 def rejected_events(stream: str) -> TableSpec:
     """The events that a stream could not use."""
     return TableSpec(f"quarantine/{stream}", f"{SCHEMAS['rating_events']}, reason string")
+
+
+def late_rows(stream: str, schema: str = SCHEMAS["rating_events"]) -> TableSpec:
+    """The input rows that reached a stream after its lateness limit."""
+    return TableSpec(f"quarantine/{stream}_late", schema)

@@ -9,7 +9,7 @@ from reelrank.functions.ratings import is_valid_event
 from reelrank.runtime import concurrently
 from reelrank.sources import schemas, wire
 from reelrank.sources.inputs import stream_input
-from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, invalid_events, start_stream
+from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, invalid_events, start_event_stream, start_stream
 from reelrank.workspace import Workspace
 
 WIRE_REJECTS = schemas.rejected_lines("wire_ingest")
@@ -50,7 +50,7 @@ def start_latest_ratings(
             lambda: rejects.append(invalid_events(batch.rows), batch.label),
         )
 
-    return start_stream(workspace, "latest_ratings", first_deliveries(events, max_lateness), handle, trigger)
+    return start_event_stream(workspace, "latest_ratings", events, handle, trigger, max_lateness)
 
 
 def stream_wire_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

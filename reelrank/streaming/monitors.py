@@ -11,7 +11,16 @@ from reelrank.operators.ranking import in_order, top_k
 from reelrank.operators.recommend import predict
 from reelrank.sources import schemas, wire
 from reelrank.sources.inputs import stream_input
-from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, start_stream, thinned, with_lateness
+from reelrank.streaming.batches import (
+    AVAILABLE_NOW,
+    MicroBatch,
+    first_deliveries,
+    if_limited,
+    start_event_stream,
+    start_stream,
+    thinned,
+    with_lateness,
+)
 from reelrank.workspace import Workspace
 
 _HOUR_SECONDS = 3600
@@ -42,7 +51,7 @@ def start_traffic_counts(
     def handle(batch: MicroBatch) -> None:
         table.upsert(batch.rows.withColumn("window_start", F.col("window.start")), batch.label)
 
-    return start_stream(workspace, "traffic_counts", counts, handle, trigger, "update")
+    return start_stream(workspace, "traffic_counts", counts, handle, trigger, "update", if_limited(lines, max_lateness))
 
 
 def start_trending_movies(
@@ -75,7 +84,7 @@ def start_trending_movies(
         movies = in_order("rank", F.struct("item_id", *figures))
         table.upsert(ranked.groupBy("window_start").agg(movies.alias("movies")), batch.label)
 
-    return start_stream(workspace, "trending", counts, handle, trigger, "update")
+    return start_stream(workspace, "trending", counts, handle, trigger, "update", if_limited(valid, max_lateness))
 
 
 def start_prediction_error(
@@ -94,8 +103,8 @@ def start_prediction_error(
         sums = (F.sum(name).alias(name) for name in earlier.columns[1:])
         table.upsert(earlier.union(terms).groupBy("window_start").agg(*sums), batch.label)
 
-    valid = first_deliveries(events.where(is_valid_rating()), max_lateness)
-    return start_stream(workspace, "prediction_error", valid, handle, trigger)
+    valid = events.where(is_valid_rating())
+    return start_event_stream(workspace, "prediction_error", valid, handle, trigger, max_lateness)
 
 
 def stream_counts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

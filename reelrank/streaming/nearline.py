@@ -20,7 +20,7 @@ from reelrank.sources import files, schemas, wire
 from reelrank.sources.inputs import stream_input
 from reelrank.sources.store import stream_entries
 from reelrank.sources.versions import Versions
-from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, invalid_events, start_stream
+from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, invalid_events, start_event_stream, start_stream
 from reelrank.streaming.playback import play, playing, slice_count
 from reelrank.streaming.state import LiveIndex, RatingHistory
 from reelrank.workspace import Workspace
@@ -69,7 +69,7 @@ def start_nearline_recommender(
             lambda: batches.append(counts.withColumns(stamp), batch.label),
         )
 
-    return start_stream(workspace, NAME, first_deliveries(events, max_lateness), handle, trigger)
+    return start_event_stream(workspace, NAME, events, handle, trigger, max_lateness)
 
 
 def start_wire_recommender(

@@ -15,7 +15,7 @@ from reelrank.operators.serving import pack_offline
 from reelrank.runtime import concurrently, materialize
 from reelrank.sources import schemas, wire
 from reelrank.sources.inputs import stream_input
-from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, first_deliveries, start_stream
+from reelrank.streaming.batches import AVAILABLE_NOW, MicroBatch, start_event_stream, start_stream
 from reelrank.streaming.state import RatingHistory
 from reelrank.workspace import Workspace
 
@@ -66,8 +66,7 @@ def start_online_fold_in(
             lambda: history.record(batch.rows, earlier, batch.label),
         )
 
-    valid = first_deliveries(events.where(is_valid_event()), max_lateness)
-    return start_stream(workspace, "online", valid, handle, trigger)
+    return start_event_stream(workspace, "online", events.where(is_valid_event()), handle, trigger, max_lateness)
 
 
 def stream_offline_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
