@@ -54,13 +54,19 @@ class Vectors:
         return self.points / np.where(self.norms > 0, self.norms, 1)[:, None]
 
 
-def matches_above(queries: Vectors, targets: Vectors, floor: float) -> Iterator[Matches]:
-    """Query positions, target positions and scores of all pairs that reach the floor, a stripe at a time."""
+def matches_above(
+    queries: Vectors, targets: Vectors, floor: float, firsts: np.ndarray | None = None
+) -> Iterator[Matches]:
+    """Query positions, target positions and scores of all pairs that reach the floor, a stripe at a time.
+
+    `firsts` gives for each query the target position before which it passes over all.
+    """
+    firsts = np.zeros(len(queries.ids), np.int64) if firsts is None else firsts
     for members in _cones(queries.directions()):
         cone = queries.take(members)
         cutoffs = floor - _slack(cone, targets)
         for columns in _stripes(_within_reach(cone, targets, cutoffs)):
-            at, rows = _marked(_beats(cone, targets.points[columns], cutoffs))
+            at, rows = _marked(_beats(cone, targets.points[columns], cutoffs) & (columns[:, None] >= firsts[members]))
             scores = _scores(cone, targets, rows, columns[at])
             passed = scores >= floor
             yield members[rows[passed]], columns[at[passed]], scores[passed]

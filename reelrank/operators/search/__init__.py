@@ -3,7 +3,7 @@
 Targets and queries are tables of `id, features`. Both kinds of index answer the same two questions:
 
 * `top(queries, ask)` gives `id, match_ids, scores`, best first, for each query that has a match.
-* `pairs_above(queries, floor)` gives `id, match_id, score` for every pair of different ids.
+* `pairs_above(floor)` gives `id, match_id, score` for every two targets, in one direction only.
 """
 
 from pyspark.sql import DataFrame

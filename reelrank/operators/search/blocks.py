@@ -72,15 +72,14 @@ def cut_lists(rows: pa.RecordBatch, k: int, decimals: int) -> pa.RecordBatch:
     return _lists(rows["id"], match_ids[best], scores[best], sizes)
 
 
-def pairs_in_block(rows: Rows, block: Vectors, floor: float) -> Iterator[pa.RecordBatch]:
-    """All pairs of a query and a target with another id that reach the floor."""
+def pairs_in_block(rows: Rows, block: Vectors, floor: float, only_higher_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pairs of a query and a target that reach the floor: all, or those in which the target has the higher id."""
     if not (rows.num_rows and len(block.ids)):
         return
     queries = vectors_of(rows, block.is_cosine)
-    for row, column, score in matches_above(queries, block, floor):
-        ids, match_ids = queries.ids[row], block.ids[column]
-        differ = ids != match_ids
-        yield pa.record_batch([ids[differ], match_ids[differ], score[differ]], ["id", "match_id", "score"])
+    firsts = np.searchsorted(block.ids, queries.ids, "right") if only_higher_ids else None
+    for row, column, score in matches_above(queries, block, floor, firsts):
+        yield pa.record_batch([queries.ids[row], block.ids[column], score], ["id", "match_id", "score"])
 
 
 def _lists(ids: np.ndarray | pa.Array, match_ids: np.ndarray, scores: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:

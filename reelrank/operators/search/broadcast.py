@@ -12,7 +12,7 @@ class BroadcastIndex:
     """All targets as one block. Each query is answered where it lies, so results need no shuffle."""
 
     def __init__(self, targets: DataFrame, is_cosine: bool):
-        self._target_ids = targets.select(F.col("id").alias("match_id"))
+        self._targets, self._target_ids = targets, targets.select(F.col("id").alias("match_id"))
         self._block = targets.sparkSession.sparkContext.broadcast(vars(block_of(targets.toArrow(), is_cosine)))
 
     def top(self, queries: DataFrame, ask: Ask) -> DataFrame:
@@ -29,12 +29,12 @@ class BroadcastIndex:
 
         return spread(queries, "id").withColumn("floor", F.lit(float(ask.floor))).mapInArrow(answer, LISTS)
 
-    def pairs_above(self, queries: DataFrame, floor: float) -> DataFrame:
-        """Every pair that reaches the floor as `id, match_id, score`."""
+    def pairs_above(self, floor: float) -> DataFrame:
+        """Every two targets that reach the floor, in one direction, as `id, match_id, score`."""
         block = self._block
 
         def answer(batches):
             for rows in batches:
-                yield from pairs_in_block(rows, Vectors(**block.value), floor)
+                yield from pairs_in_block(rows, Vectors(**block.value), floor, only_higher_ids=True)
 
-        return spread(queries, "id").mapInArrow(answer, PAIRS)
+        return spread(self._targets, "id").mapInArrow(answer, PAIRS)

@@ -14,6 +14,7 @@ both sides however the vectors are distributed.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -150,14 +151,20 @@ class CellIndex:
         far = self._visit(self._route(raised, elsewhere), answer_far, LISTS, ask.excluded)
         return _merged(near.union(far), k, decimals)
 
-    def pairs_above(self, queries: DataFrame, floor: float) -> DataFrame:
-        """Every pair that reaches the floor as `id, match_id, score`."""
-        cells = self.cells
-        routes = self._route(
-            queries.withColumn("floor", F.lit(float(floor))),
-            lambda rows, vectors: cells.in_reach(vectors, np.asarray(rows["floor"])),
-        )
-        return self._visit(routes, lambda rows, block: blocks.pairs_in_block(rows, block, floor), PAIRS)
+    def pairs_above(self, floor: float) -> DataFrame:
+        """Every two targets that reach the floor, in one direction, as `id, match_id, score`.
+
+        A target meets the higher ids of its own cell, and travels only to the cells after that.
+        """
+        cells, queries = self.cells, self.members.withColumn("floor", F.lit(float(floor)))
+
+        def later(rows, vectors):
+            is_later = np.arange(len(cells.sizes)) > np.asarray(rows["cell"])[:, None]
+            return is_later & cells.in_reach(vectors, np.asarray(rows["floor"]))
+
+        pair = partial(blocks.pairs_in_block, floor=floor)
+        within = self._visit(queries.withColumn("cells", F.array("cell")), partial(pair, only_higher_ids=True), PAIRS)
+        return within.union(self._visit(self._route(queries, later), partial(pair, only_higher_ids=False), PAIRS))
 
     def _route(self, queries: DataFrame, choose: Callable[[pa.RecordBatch, Vectors], np.ndarray]) -> DataFrame:
         """Store each query with the array of cells that `choose` marks for it."""

@@ -1,11 +1,14 @@
 """Vector search on Spark: both exact paths against brute force, and the approximate jobs' accuracy."""
 
+import itertools
+
 import numpy as np
 import pytest
 
 from reelrank.operators.ranking import to_rows
 from reelrank.operators.search import Ask, BroadcastIndex, CellIndex, exact_index
 from reelrank.operators.search.approximate import approximate_top
+from reelrank.operators.similarity import mirrored
 from reelrank.plans import neighbors, offline
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of, write_inputs
@@ -55,10 +58,20 @@ def test_cells_find_every_similar_pair_and_the_nearest(spark, targets):
     index, points = _small_cells(spark, targets, True), frame(spark, POINTS, _as_rows(targets))
     expected = brute_force.search(targets, targets, None, True, 0.6, zip(targets, targets))
 
-    assert_rows(index.pairs_above(points, 0.6), [(a, b, sim) for a, _, b, sim in expected])
+    assert_rows(mirrored(index.pairs_above(0.6)), [(a, b, sim) for a, _, b, sim in expected])
     assert_rows(_ranked(index.top(points, Ask(15, 0.6, skip_self=True))), [row for row in expected if row[1] <= 15])
 
 
+@pytest.mark.parametrize("cell_rows", [None, 12, 1000])
+def test_each_pair_is_computed_in_one_direction_only(spark, targets, cell_rows):
+    points = frame(spark, POINTS, _as_rows(targets))
+    index = CellIndex(points, True, len(targets), cell_rows) if cell_rows else BroadcastIndex(points, True)
+
+    found = [tuple(sorted(row[:2])) for row in rows_of(index.pairs_above(-1))]
+
+    assert sorted(found) == list(itertools.combinations(sorted(targets), 2))
+
+
 @pytest.fixture(scope="module")
 def large_model(tmp_path_factory):
     """Enough movies for many cells; the row number of a vector is its id."""
