@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from reelrank.llm.kernels.ragged import Ragged
@@ -39,13 +40,24 @@ class Encoder:
         if not self._splits_before_spaces():
             return self._encode_each(texts)
         words, n_words = _cut_before_spaces(texts)
-        n_known = len(self._known_words)
-        encoded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        table = pa.concat_arrays([self._known_ids, self._encode_words(encoded.dictionary[n_known:])])
-        self._known_words, self._known_ids = encoded.dictionary[:MAX_KNOWN_WORDS], table[:MAX_KNOWN_WORDS]
-        by_word = table.take(encoded.indices[n_known:])
+        encoded = words.dictionary_encode()
+        by_word = self._recall(encoded.dictionary).take(encoded.indices)
         return Ragged(np.asarray(by_word.values), np.diff(np.asarray(by_word.offsets)[np.cumsum(n_words)], prepend=0))
 
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The hash table is built of these, as the known ones are many more."""
+        places = pc.index_in(self._known_words, words)
+        rows = np.full(len(words), -1)
+        rows[np.asarray(places.drop_null())] = np.flatnonzero(places.is_valid())
+        is_new = rows < 0
+        new = words.filter(is_new)
+        rows[is_new] = len(self._known_words) + np.arange(len(new))
+        table = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if len(self._known_words) < MAX_KNOWN_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, new])[:MAX_KNOWN_WORDS]
+            self._known_ids = table[:MAX_KNOWN_WORDS]
+        return table.take(rows)
+
     def _splits_before_spaces(self) -> bool:
         """Whether this is a plain byte-level tokenizer, in which a space before a word always starts a new token."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
