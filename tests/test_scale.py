@@ -117,7 +117,7 @@ def test_a_step_through_a_matrix_shuffles_only_vectors(spark, nothing_is_small):
     with sparse.SparseMatrix(entries) as matrix, sparse.iterating(ones, 1, 400) as vectors:
         sums = matrix.shuffled_sums(vectors, add_up, lambda complete: complete)
         moved = shuffled(sums._jdf.queryExecution().executedPlan().initialPlan())
-        assert len(moved) == 2 and all("features" in columns for columns in moved)
+        assert len(moved) == 1 and all("features" in columns for columns in moved)
         assert_rows(sums, [(row, False, [300.0]) for row in range(400)])
 
 
