@@ -1,10 +1,13 @@
 """What an iteration moves does not grow with the number of blocks, nor through the driver with its steps."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank import runtime
+from reelrank.kernels import ridge
 from reelrank.operators import sparse
 from tests.support import assert_rows, rows_of
 from tests.traffic import measured
@@ -44,3 +47,18 @@ def test_a_vector_is_shuffled_once_per_lane_and_not_once_per_block(spark, vector
 def test_more_vectors_than_a_lane_holds_are_routed(spark, vectors, small_blocks, monkeypatch):
     monkeypatch.setattr(sparse, "LANE_VECTORS", 1_000)
     assert _step(spark, vectors).shuffled_rows >= 2_000
+
+
+def test_normal_equations_are_built_in_pieces_that_fit_a_cache():
+    sizes, random = np.repeat([1, 7, 1_000], 500), np.random.default_rng(0)
+    vectors, weights = random.random((sizes.sum(), 4)), random.random(sizes.sum())
+
+    tracemalloc.start()
+    sums = ridge.normal_equations(vectors.T, weights, weights, sizes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < weights.nbytes / 4
+    for found, at in zip(sums, np.split(np.arange(len(weights)), np.cumsum(sizes))):
+        weighted = vectors[at].T * weights[at]
+        assert np.allclose(found, np.append((weighted @ vectors[at])[np.triu_indices(4)], weighted.sum(axis=1)))
