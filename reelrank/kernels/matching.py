@@ -18,6 +18,8 @@ PATCH_SIZE = 96
 # A tile of products stays in the processor's cache; a stripe of tiles is shortlisted at once.
 TILE_WIDTH = 256
 STRIPE_WIDTH = 2048
+# Queries are answered in groups whose lists have about this many entries in all.
+GROUP_MATCHES = 400_000
 _ROUNDOFF = 16 * np.finfo(float).eps
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -92,11 +94,26 @@ def best_matches_above(
 
     The targets are grouped into narrow patches, and each patch meets only the queries within its angular reach.
     """
+    patches = list(_patches(targets.directions()))
+    for members in _cones(queries.directions(), max(CONE_SIZE, GROUP_MATCHES // max(k, 1))):
+        bans = [banned[member] for member in members] if banned is not None else []
+        yield members, _scan_patches(queries.take(members), targets, patches, k, floors[members], bans, decimals)
+
+
+def _scan_patches(
+    queries: Vectors,
+    targets: Vectors,
+    patches: list[np.ndarray],
+    k: int,
+    floors: np.ndarray,
+    banned: list[np.ndarray],
+    decimals: int,
+) -> Matches:
     cutoffs, directions = floors - _slack(queries, targets), queries.directions()
-    bans = [row * len(targets.ids) + ban[ban >= 0] for row, ban in enumerate(banned or ())]
+    bans = [row * len(targets.ids) + ban[ban >= 0] for row, ban in enumerate(banned)]
     bans = np.unique(np.concatenate([np.empty(0, np.int64), *bans]))
     found, n_found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
-    for columns in _patches(targets.directions()):
+    for columns in patches:
         patch = targets.take(columns)
         visitors = np.flatnonzero(queries.norms * _reach(directions, patch) >= cutoffs)
         for members in np.split(visitors, range(STRIPE_WIDTH, len(visitors), STRIPE_WIDTH)):
@@ -108,7 +125,7 @@ def best_matches_above(
             n_found += len(rows)
             if n_found > k * len(floors):
                 found, n_found = [_keep_best(_by_target(found), k, floors, decimals)], 0
-    yield np.arange(len(floors)), _keep_best(_by_target(found), k, floors, decimals)
+    return _keep_best(_by_target(found), k, floors, decimals)
 
 
 def _patches(directions: np.ndarray) -> Iterator[np.ndarray]:
@@ -185,12 +202,12 @@ def _keep_best(found: list[Matches], k: int, floors: np.ndarray, decimals: int)
     return rows[best], columns[best], scores[best]
 
 
-def _cones(directions: np.ndarray) -> Iterator[np.ndarray]:
+def _cones(directions: np.ndarray, size: int | None = None) -> Iterator[np.ndarray]:
     """Groups of queries that point roughly the same way, found by halving along the widest dimension."""
     pending = [np.arange(len(directions))] if len(directions) else []
     while pending:
         members = pending.pop()
-        if len(members) <= CONE_SIZE:
+        if len(members) <= (size or CONE_SIZE):
             yield members
         else:
             widest = directions[members].var(axis=0).argmax()

@@ -34,7 +34,7 @@ MAX_CELLS = 4096
 SAMPLE_ROWS_PER_CELL = 48
 PIECE_ROWS = 131_072
 SHARD_ROWS = 32_768
-_ROUTING_ROWS = 512
+_SLICE_ROWS = 512
 _TASK = ["cell", "piece", "shard"]
 
 
@@ -171,12 +171,10 @@ class CellIndex:
         is_cosine = self._is_cosine
 
         def route(batches):
-            for batch in batches:
-                for start in range(0, batch.num_rows, _ROUTING_ROWS):
-                    rows = batch.slice(start, _ROUTING_ROWS)
-                    mask = choose(rows, vectors_of(rows, is_cosine))
-                    chosen = arrays.list_array(np.nonzero(mask)[1], mask.sum(axis=1))
-                    yield rows.select(["id", "features", "floor"]).append_column("cells", chosen)
+            for rows in _sliced(batches):
+                mask = choose(rows, vectors_of(rows, is_cosine))
+                chosen = arrays.list_array(np.nonzero(mask)[1], mask.sum(axis=1))
+                yield rows.select(["id", "features", "floor"]).append_column("cells", chosen)
 
         schema = "id bigint, features array<double>, floor double, cells array<bigint>"
         return materialize(spread(queries, "id").mapInArrow(route, schema))
@@ -223,4 +221,9 @@ def _merged(lists: DataFrame, k: int, decimals: int) -> DataFrame:
     """One list per query from its lists per piece."""
     parts = lists.groupBy("id").agg(F.collect_list(F.struct("match_ids", "scores")).alias("parts"))
     joined = parts.select("id", *(F.flatten(f"parts.{name}").alias(name) for name in ("match_ids", "scores")))
-    return joined.mapInArrow(lambda batches: (blocks.cut_lists(rows, k, decimals) for rows in batches), LISTS)
+    return joined.mapInArrow(lambda batches: (blocks.cut_lists(rows, k, decimals) for rows in _sliced(batches)), LISTS)
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few queries at a time, for work whose memory per query grows with the number of cells."""
+    return (rows.slice(start, _SLICE_ROWS) for rows in batches for start in range(0, rows.num_rows, _SLICE_ROWS))
