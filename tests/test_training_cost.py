@@ -1,6 +1,7 @@
 """What an iteration moves does not grow with the number of blocks, nor through the driver with its steps."""
 
 import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank import runtime
 from reelrank.kernels import ridge
-from reelrank.operators import sparse
+from reelrank.operators import biases, sparse
 from tests.support import assert_rows, rows_of
 from tests.traffic import measured
 
@@ -62,3 +63,12 @@ def test_normal_equations_are_built_in_pieces_that_fit_a_cache():
     for found, at in zip(sums, np.split(np.arange(len(weights)), np.cumsum(sizes))):
         weighted = vectors[at].T * weights[at]
         assert np.allclose(found, np.append((weighted @ vectors[at])[np.triu_indices(4)], weighted.sum(axis=1)))
+
+
+def test_the_bound_on_collected_vectors_covers_all_steps(spark, monkeypatch):
+    ratings = spark.range(30).selectExpr("id % 6 AS user_id", "id % 5 AS item_id", "double(1 + id % 4) AS rating")
+    expected = rows_of(biases.fit_biases(ratings, iterations=2))
+    monkeypatch.setattr(sparse, "MAX_BROADCAST_NUMBERS", 30)
+
+    with mock.patch.object(sparse.SparseMatrix, "_step_by_broadcast", side_effect=AssertionError):
+        assert_rows(biases.fit_biases(ratings, iterations=2), expected)
