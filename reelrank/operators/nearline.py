@@ -10,7 +10,7 @@ history is held as `user_id, item_id, n, likes, total`, however often a movie wa
 user and movie simply add up.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,7 +139,7 @@ def evidence(
     Returns the triggers' columns and `item_id, likes, dislikes, mean_weighted, already_rated, score`.
     Neighbours that are no candidates are dropped before anything is shuffled. A broadcast index hands each
     history row its user's candidates for that. Otherwise the row carries a Bloom filter of them, which is an
-    eighth of their size, and the few wrong candidates go after they have been added up.
+    eighth of their size, and one shuffle by user serves to drop the wrong candidates, add up and rank.
     """
     offer = F.slice("offer", 1, rule.neighbors)
     counts = rule.is_evidence() | (F.col("neighbor_rank") == 0)
@@ -149,11 +149,13 @@ def evidence(
         scored = _weigh(fan_out(offered, index, among=offer).where(counts), triggers.columns, *extra)
     else:
         offers = materialize(index.attach(triggers, "trigger_item_id", "inner", offer="neighbor_ids"))
-        signed = offers.select(*triggers.columns, bloom.of(offer, _OFFER_WORDS).alias("signature"))
-        terms = fan_out(lookup(history, signed, "user_id"), index)
+        signed = offers.select("user_id", bloom.of(offer, _OFFER_WORDS).alias("signature"))
+        # A hash join lets the history stream past. Sorting it, a signature on every row, would spill most of it.
+        hashed = replace(index, lists=index.lists.hint("shuffle_hash"))
+        terms = fan_out(lookup(history, signed, "user_id"), hashed)
         terms = terms.where(counts & bloom.may_hold(F.col("signature"), F.col("candidate_id")))
-        sums = _weigh(terms, triggers.columns, *extra).join(offers.select("user_id", "offer"), "user_id")
-        scored = sums.where(F.array_contains(offer, F.col("item_id"))).drop("offer")
+        terms = terms.join(offers.withColumn("offer", offer).hint("shuffle_hash"), "user_id")
+        scored = _weigh(terms.where(F.array_contains("offer", F.col("candidate_id"))), triggers.columns, *extra)
     return scored.where(~F.col("already_rated")) if rule.exclude_rated else scored
 
 
