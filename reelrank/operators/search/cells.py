@@ -13,7 +13,7 @@ both sides however the vectors are distributed.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from reelrank.kernels import arrays
 from reelrank.kernels.clustering import fit_centres, nearest_centres
 from reelrank.kernels.matching import Vectors, best_matches, best_matches_above
-from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import top_k
+from reelrank.operators.joins import lookup, narrowed
+from reelrank.operators.ranking import to_lists, to_rows, top_k
 from reelrank.operators.search import blocks
 from reelrank.operators.search.blocks import LISTS, PAIRS, Ask, block_of, vectors_of
 from reelrank.runtime import materialize, spread, task_count
@@ -126,7 +126,27 @@ class CellIndex:
         self.cells = Cells(centres, radii, sizes)
 
     def top(self, queries: DataFrame, ask: Ask, probes: int | None = None) -> DataFrame:
-        """Each query's best targets as `id, match_ids, scores`; exact unless `probes` limits the cells visited."""
+        """Each query's best targets as `id, match_ids, scores`; exact unless `probes` limits the cells visited.
+
+        Few excluded pairs are among a query's best. So it first asks for twice as many matches and drops the
+        excluded ones. Only a query that is then left short takes its exclusions along to the cells.
+        """
+        if ask.excluded is None:
+            return self._top(queries, ask, probes)
+        wide = self._top(queries, replace(ask, k=2 * ask.k, excluded=None), probes)
+        wide = wide.withColumn("is_all", F.size("match_ids") < 2 * ask.k)
+        matches = to_rows(wide, match_id="match_ids", score="scores")
+        allowed = matches.join(ask.excluded.distinct(), ["id", "match_id"], "left_anti")
+        lists = to_lists(allowed, ["id", "is_all"], match_ids="match_id", scores="score")
+        cut = (F.slice(name, 1, ask.k).alias(name) for name in ("match_ids", "scores"))
+        answered = materialize(lists.where(F.col("is_all") | (F.size("match_ids") >= ask.k)).select("id", *cut))
+        short = materialize(queries.join(answered, "id", "left_anti"))
+        if short.isEmpty():
+            return answered
+        excluded = materialize(narrowed(ask.excluded, short, "id"))
+        return answered.union(self._top(short, replace(ask, excluded=excluded), probes))
+
+    def _top(self, queries: DataFrame, ask: Ask, probes: int | None) -> DataFrame:
         cells, k, skip_self, decimals = self.cells, ask.k, ask.skip_self, ask.decimals
 
         def answer(rows, block):
