@@ -14,11 +14,24 @@ from reelrank.operators.search.approximate import RECALL, approximate_top
 # Ranking at this many decimals follows the scores as they are, short of floating-point noise.
 FULL_PRECISION = 12
 
+# 4 and 160 MB of doubles. Broadcasting the movies saves far more: a vector on every shuffled pair.
+MAX_BROADCAST_USER_NUMBERS = 500_000
+MAX_BROADCAST_MOVIE_NUMBERS = 20_000_000
+
 
 def predict(pairs: DataFrame, model: FactorModel) -> DataFrame:
-    """Add the unclipped `prediction`, null if a vector is absent, and the flags `has_user` and `has_item`."""
-    scored = lookup(pairs, model.items.select("item_id", F.col("features").alias("item_features")), "item_id", "left")
-    scored = lookup(scored, model.users.select("user_id", F.col("features").alias("user_features")), "user_id", "left")
+    """Add the unclipped `prediction`, null if a vector is absent, and the flags `has_user` and `has_item`.
+
+    Both joins hold vectors in memory and let the pairs stream past, so no task sorts the pairs of a hot id.
+    """
+
+    def attach(rows: DataFrame, vectors: DataFrame, side: str, max_numbers: int) -> DataFrame:
+        vectors = vectors.select(f"{side}_id", F.col("features").alias(f"{side}_features"))
+        method = "broadcast" if vectors.count() * model.rank <= max_numbers else "shuffle_hash"
+        return lookup(rows, vectors.hint(method), f"{side}_id", "left")
+
+    scored = attach(pairs, model.users, "user", MAX_BROADCAST_USER_NUMBERS)
+    scored = attach(scored, model.items, "item", MAX_BROADCAST_MOVIE_NUMBERS)
     return scored.select(
         *pairs.columns,
         dot("user_features", "item_features", model.rank).alias("prediction"),
