@@ -25,7 +25,7 @@ from reelrank.llm.kernels.segments import Segments
 from reelrank.llm.kernels.suffix_array import SuffixSorter
 from reelrank.llm.kernels.text import Texts, by_slices, slices
 from reelrank.operators.joins import lookup
-from reelrank.runtime import freeing_shuffles, materialize, materialize_measured, task_count
+from reelrank.runtime import freeing_shuffles, materialize, materialize_measured, rolling_scratch, task_count
 
 MIN_BYTES = 400
 SHARD_BYTES = 2 * 2**20
@@ -94,7 +94,7 @@ def _segments_and_variants(texts: DataFrame, window: int, max_variants: int) ->
     levels = []
     segments = texts.mapInArrow(partial(_first_segments, window=window, slack=widest), _SEGMENTS)
     for finer_slack in (math.isqrt(widest), 0, None):
-        segments, variants = _under_repeated_anchors(materialize(segments))
+        segments, variants = _under_repeated_anchors(segments)
         crowded = variants.groupBy("anchor").count().where(F.col("count") > max_variants).select("anchor")
         if finer_slack is None or (crowded := materialize(crowded)).isEmpty():
             levels.append((segments, variants))
@@ -106,8 +106,11 @@ def _segments_and_variants(texts: DataFrame, window: int, max_variants: int) ->
 
 
 def _under_repeated_anchors(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    repeated = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    segments = materialize(lookup(segments, repeated, "anchor", "left_semi"))
+    """Most anchors occur once, so the table of all segments is large and is freed as soon as it has been sifted."""
+    with rolling_scratch(segments.sparkSession, keep=1) as store:
+        unsifted = store(segments)
+        repeated = unsifted.groupBy("anchor").count().where("count > 1").select("anchor")
+        segments = materialize(lookup(unsifted, repeated, "anchor", "left_semi"))
     example = F.min(F.struct(*_KEY, "start", "size")).alias("example")
     variants = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example)
     return segments, materialize(variants.select("anchor", "digest", "copies", "example.*"))

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,3 +78,15 @@ def test_the_sample(spark, samples):
     for doc, (spans, kept) in zip(docs, brute_force.cut_repeats([doc["text"] for doc in docs], 400)):
         n_bytes = len(doc["text"].encode())
         assert found[doc["doc_id"]][1:] == (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+
+
+def test_segments_that_occur_once_do_not_stay_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/**/part-*.parquet"))
+    # Random hex digits, made up so that nothing repeats.
+    texts = [random.Random(seed).randbytes(1_000).hex() for seed in range(5)]
+
+    assert_cut_like_brute_force(spark, texts, 400)
+
+    left = set(shared.glob("*/**/part-*.parquet")) - before
+    assert sum(pq.read_metadata(part).num_rows for part in left) == 0
