@@ -31,7 +31,7 @@ def fit_biases(ratings: DataFrame, iterations: int = defaults.ITERATIONS, dampin
 
     with als.trainer(ratings.withColumn("rating", F.col("rating") - global_mean)) as blocked:
         zeros = blocked.totals.select("user_id").distinct().withColumn("features", F.lit([0.0, 0.0]))
-        with iterating(zeros, 2, iterations * blocked.n_vectors) as users:
+        with iterating(zeros, 2, iterations * blocked.n_vectors, blocked.larger_side) as users:
             for _ in range(iterations):
                 items = blocked.by_item.step(users, add_up, finish)
                 users = blocked.by_user.step(items, add_up, finish)

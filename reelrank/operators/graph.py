@@ -108,7 +108,7 @@ def walk_weights(
     handout = 1 / max(n_movies, 1)
     with (
         SparseMatrix(edges.select("neighbor_id", "item_id", "share")) as shares,
-        iterating(movies.withColumn("weight", F.lit([0.0])), 1, steps * n_movies) as arrived,
+        iterating(movies.withColumn("weight", F.lit([0.0])), 1, steps * n_movies, n_movies) as arrived,
     ):
         for _ in range(steps if n_movies else 0):
             arrived = shares.step(arrived, partial(_flow, handout), lambda sums: sums)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank import runtime
 from reelrank.kernels import ridge
-from reelrank.operators import biases, sparse
+from reelrank.operators import als, biases, sparse
 from tests.support import assert_rows, rows_of
 from tests.traffic import measured
 
@@ -72,3 +72,27 @@ def test_the_bound_on_collected_vectors_covers_all_steps(spark, monkeypatch):
 
     with mock.patch.object(sparse.SparseMatrix, "_step_by_broadcast", side_effect=AssertionError):
         assert_rows(biases.fit_biases(ratings, iterations=2), expected)
+
+
+def test_vectors_that_a_core_can_hold_are_neither_shuffled_nor_collected(spark, vectors, small_blocks):
+    entries = spark.range(80_000).selectExpr("id % 40", "id div 40", "1d")
+    total = np.sum([features for _, features in rows_of(vectors)], axis=0).tolist()
+
+    with sparse.SparseMatrix(entries) as matrix, sparse.iterating(vectors, 10, 2_000) as start:
+        with measured(spark) as traffic:
+            sums = matrix.step(start, _weighted_sums, lambda complete: complete)
+        assert_rows(sums.rows(), [(row, total) for row in range(40)])
+
+    assert traffic.shuffled_bytes < 2_000 and traffic.collected_bytes < 2_000 * 80
+
+
+@pytest.mark.parametrize("train", [als.train, als.train_implicit])
+def test_vectors_that_no_core_can_hold_give_the_same_model(spark, monkeypatch, train):
+    ratings = spark.range(90).selectExpr("id % 3 AS user_id", "id % 31 AS item_id", "double(1 + id % 4) AS rating")
+    settings = als.AlsSettings(rank=2, iterations=1)
+    expected = rows_of(train(ratings, settings).vectors())
+    monkeypatch.setattr(sparse, "BLOCK_ENTRIES", 40)
+    monkeypatch.setattr(sparse, "MAX_BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr(sparse, "MAX_READ_NUMBERS", 0)
+
+    assert_rows(train(ratings, settings).vectors(), expected)
