@@ -12,6 +12,8 @@ user and movie simply add up.
 
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from reelrank import defaults
 from reelrank.functions import bloom
 from reelrank.functions.numbers import rank_key
 from reelrank.functions.once import once
+from reelrank.kernels.outline import Outline
 from reelrank.operators.joins import lookup
 from reelrank.operators.neighbors import NeighborIndex
+from reelrank.operators.outline import StoredOutline
 from reelrank.operators.ranking import best_first, to_rows, top_k
 from reelrank.runtime import materialize, spread
 
@@ -159,6 +163,25 @@ def evidence(
     return scored.where(~F.col("already_rated")) if rule.exclude_rated else scored
 
 
+def relevant_history(history: DataFrame, triggers: DataFrame, index: NeighborIndex, rule: Rule) -> DataFrame:
+    """Enough of long histories for `evidence`: the rows that are a candidate or evidence for one.
+
+    That spares the others a shuffle to their lists. All are kept if the index is broadcast or too large to outline.
+    """
+    if index.is_small:
+        return history
+    # Spark takes NaN to be above every number.
+    outline = StoredOutline.of(index.lists, rule.neighbors, lambda sims: ~(sims <= rule.evidence_similarity))
+    if outline is None:
+        return history
+
+    def sift(near: Outline, rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.filter(near.bears_on(np.asarray(rows["item_id"]), np.asarray(rows["trigger_item_id"])))
+
+    asked = lookup(history.dropna(subset="item_id"), triggers.select("user_id", "trigger_item_id"), "user_id")
+    return outline.map(asked, sift, asked.schema.toNullable()).select(history.columns)
+
+
 def explained_evidence(events: DataFrame, index: NeighborIndex, rule: Rule = STANDARD_RULE) -> DataFrame:
     """The `evidence` for each user's last event, with `because_item_id`: the rated movie that speaks most for it."""
     history = summarize(events, rule, F.max("rating").alias("best_rating"))

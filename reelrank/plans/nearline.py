@@ -72,7 +72,8 @@ def nearline_backfill(
     triggers, index = concurrently(
         spark, lambda: materialize(nearline.newest_ratings(ratings)), lambda: workspace.neighbor_index(rule.neighbors)
     )
-    ranked = nearline.best_per_user(nearline.evidence(nearline.summarize(ratings, rule), triggers, index, rule), n)
+    history = nearline.relevant_history(nearline.summarize(ratings, rule), triggers, index, rule)
+    ranked = nearline.best_per_user(nearline.evidence(history, triggers, index, rule), n)
     return workspace.table(schemas.tier("nearline")).replace(ranked).join(triggers, "user_id")
 
 

@@ -1,10 +1,14 @@
 """With a large index, wide rows are neither sorted nor shuffled twice."""
 
 import re
+from unittest import mock
 
-from reelrank.operators import nearline
+import pytest
+
+from reelrank.operators import nearline, outline
 from reelrank.operators.neighbors import NeighborIndex
-from tests.support import assert_rows, frame
+from reelrank.plans.nearline import nearline_backfill
+from tests.support import assert_rows, frame, write_inputs
 
 
 def test_signed_history_is_not_sorted_and_evidence_is_shuffled_by_user_only(spark, configure, capsys):
@@ -20,3 +24,18 @@ def test_signed_history_is_not_sorted_and_evidence_is_shuffled_by_user_only(spar
     assert plan.count("SortMergeJoin") == 1
     assert not re.search(r"hashpartitioning\([^)]*candidate_id", plan)
     assert_rows(scored.select("user_id", "item_id", "score"), [(7, 2, 3.0)])
+
+
+@pytest.mark.parametrize("max_entries, n_kept", [(10_000, 3), (0, 50)])
+def test_a_backfill_sends_only_relevant_ratings_to_their_lists(spark, tmp_path, monkeypatch, max_entries, n_kept):
+    monkeypatch.setattr("reelrank.operators.neighbors.MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(outline, "MAX_ENTRIES", max_entries)
+    # Movie 0 is the trigger, 1 is a candidate, 2 speaks for another and 3 just fails to.
+    pairs = [(0, 1, 0.9), (0, -5, 0.6), (2, -5, 0.75), (3, -5, 0.7), *((at, at + 1, 0.8) for at in range(4, 40))]
+    folder = write_inputs(tmp_path, item_similarities=pairs, ratings=[(7, item, 4.0, 1) for item in range(50)])
+
+    with mock.patch.object(nearline, "fan_out", wraps=nearline.fan_out) as fan_out:
+        found = nearline_backfill(spark, folder)
+
+    assert_rows(found.select("user_id", "item_id", "score"), [(7, -5, 3.0)])
+    assert_rows(fan_out.call_args.args[0].select("item_id"), [(item,) for item in range(n_kept)])
