@@ -32,6 +32,7 @@ _CANDIDATE = ["user_id", "candidate_id"]
 _FIRST_ID = -(2**63)
 _SIGNATURE_WORDS = 3
 _OFFER_WORDS = 12
+_PROBED_NEIGHBORS = 4
 
 
 @dataclass(frozen=True)
@@ -83,12 +84,14 @@ def last_scoring_events(events: DataFrame, earlier: DataFrame, index: NeighborIn
     """Like `last_events`, but each user's last event that scores anything, given their `earlier` history.
 
     An event is its own evidence, so a last event with a strong neighbour left to recommend surely scores.
-    Only the few other users need a search.
+    Its closest neighbours nearly always show that, and only the few other users need a search of whole lists.
     """
     before_all = F.lit(_FIRST_ID).alias("event_id")
     moments = events.select("user_id", "item_id", "event_id").union(earlier.select("user_id", "item_id", before_all))
     last = last_events(events)
-    strong = fan_out(last.withColumn("item_id", F.col("trigger_item_id")), index).where(rule.is_evidence())
+    heads = {name: F.slice(name, 1, _PROBED_NEIGHBORS) for name in ("neighbor_ids", "sims")}
+    closest = replace(index, lists=index.lists.withColumns(heads))
+    strong = fan_out(last.withColumn("item_id", F.col("trigger_item_id")), closest).where(rule.is_evidence())
     if rule.exclude_rated:
         strong = strong.join(moments.select("user_id", "item_id").distinct().toDF(*_CANDIDATE), _CANDIDATE, "left_anti")
     sure = materialize(strong.select(last.columns).distinct())

@@ -8,7 +8,8 @@ import pytest
 from reelrank.operators import nearline, outline
 from reelrank.operators.neighbors import NeighborIndex
 from reelrank.plans.nearline import nearline_backfill
-from tests.support import assert_rows, frame, write_inputs
+from tests.support import assert_rows, frame, rows_of, write_inputs
+from tests.traffic import measured
 
 
 def test_signed_history_is_not_sorted_and_evidence_is_shuffled_by_user_only(spark, configure, capsys):
@@ -39,3 +40,18 @@ def test_a_backfill_sends_only_relevant_ratings_to_their_lists(spark, tmp_path,
 
     assert_rows(found.select("user_id", "item_id", "score"), [(7, -5, 3.0)])
     assert_rows(fan_out.call_args.args[0].select("item_id"), [(item,) for item in range(n_kept)])
+
+
+def test_whole_lists_are_searched_only_for_users_who_rated_the_closest_neighbours(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    index = NeighborIndex.from_pairs(frame(spark, "item_similarities", [(0, item, 0.9) for item in range(1, 101)]))
+    events = spark.range(500).selectExpr("id AS event_id", "id AS user_id", "0L AS item_id")
+    # User 0 has rated every neighbour, and user 1 all but the last.
+    rated = [(user, item) for user in (0, 1) for item in range(1, 101 - user)]
+    earlier = frame(spark, "user_id bigint, item_id bigint", rated)
+
+    with measured(spark) as traffic:
+        found = rows_of(nearline.last_scoring_events(events, earlier, index, nearline.STANDARD_RULE))
+
+    assert_rows(found, [(user, 0, user) for user in range(1, 500)])
+    assert traffic.shuffled_rows < 500 * 25
