@@ -2,6 +2,8 @@
 
 A window's anchor is a stretch inside it that its own bytes determine: the one that starts at its minimiser. A segment
 is a run of consecutive windows with the same anchor, together with all their bytes.
+
+Windows of words are cut in the same way, with a code for each word in place of a byte.
 """
 
 from dataclasses import dataclass
@@ -11,15 +13,42 @@ import pyarrow as pa
 import xxhash
 
 from reelrank.kernels.arrays import ranges, run_starts
+from reelrank.llm.kernels.ragged import Ragged
 from reelrank.llm.kernels.text import Texts
 
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
+class Bytes:
+    """Texts as one run of `symbols`, each closed by one more. `lanes` tells apart what starts at each position."""
+
+    dtype = np.dtype("u1")
+
+    def __init__(self, texts: pa.Array):
+        encoded = Texts(texts)
+        self.symbols, self.raw, self.lanes = encoded.bytes, encoded.raw, encoded.lanes
+
+
+class Words:
+    """Like `Bytes`, with a 32-bit hash of each word as its symbol. The white space between words takes no part."""
+
+    dtype = np.dtype("<u4")
+
+    def __init__(self, texts: pa.Array):
+        encoded = Texts(texts)
+        hashes = encoded.hashes(encoded.words()).padded(1)
+        self.symbols = Ragged(hashes.values.astype(self.dtype), hashes.sizes)
+        self.raw = self.symbols.values.tobytes()
+        self.lanes = hashes.values * _SCRAMBLE + np.roll(hashes.values, -1)
+
+
+Symbols = Bytes | Words
+
+
 @dataclass(frozen=True)
 class Segments:
-    """Where each segment's first window and its anchor start among the bytes of `Texts`, and its number of windows.
+    """Where each segment's first window and its anchor start among the symbols, and its number of windows.
 
     An anchor starts at most `slack` bytes into each of its windows, and is `slack` bytes shorter than they are.
     """
@@ -29,7 +58,7 @@ class Segments:
     n_windows: np.ndarray
 
     @classmethod
-    def by_minimisers(cls, texts: Texts, window: int, slack: int) -> "Segments":
+    def by_minimisers(cls, texts: Symbols, window: int, slack: int) -> "Segments":
         """Segments that hold every window of every text exactly once."""
         lowest = (texts.lanes * _SCRAMBLE) & ~_POSITION_BITS
         lowest |= np.arange(len(lowest), dtype=np.uint64)
@@ -38,7 +67,7 @@ class Segments:
             step = min(reach, slack + 1 - reach)
             lowest = np.minimum(lowest[:-step], lowest[step:])
             reach += step
-        windows = np.flatnonzero(texts.leading(np.maximum(texts.bytes.sizes - window, 0)))
+        windows = ranges(texts.symbols.starts, np.maximum(texts.symbols.sizes - window, 0))
         anchors = (lowest[windows] & _POSITION_BITS).view(np.int64)
         firsts = run_starts(anchors)
         return cls(windows[firsts], anchors[firsts], np.diff(firsts, append=len(windows)))
@@ -53,17 +82,18 @@ class Segments:
         starts = np.maximum(anchors - slack, np.repeat(self.starts, n_parts))
         return Segments(starts, anchors, np.minimum(anchors, np.repeat(lasts, n_parts)) - starts + 1)
 
-    def describe(self, texts: Texts, window: int, slack: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    def describe(self, texts: Symbols, window: int, slack: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
         """The text of each segment, and columns with its place there and hashes of its anchor and of its bytes."""
-        rows = np.searchsorted(texts.bytes.starts, self.starts, side="right") - 1
-        sizes, anchor_size, raw = self.n_windows + window - 1, window - slack, texts.raw
-        anchors = [xxhash.xxh3_64_intdigest(raw[at : at + anchor_size]) for at in self.anchors.tolist()]
-        places = zip(self.starts.tolist(), sizes.tolist())
+        rows = np.searchsorted(texts.symbols.starts, self.starts, side="right") - 1
+        sizes, width, raw = self.n_windows + window - 1, texts.dtype.itemsize, texts.raw
+        anchor_size = width * (window - slack)
+        anchors = [xxhash.xxh3_64_intdigest(raw[at : at + anchor_size]) for at in (width * self.anchors).tolist()]
+        places = zip((width * self.starts).tolist(), (width * sizes).tolist())
         digests = [xxhash.xxh3_128_digest(raw[at : at + size]) for at, size in places]
         return rows, {
             "anchor": pa.array(np.array(anchors, np.uint64).view(np.int64)),
             "digest": pa.array(digests, pa.binary()),
-            "start": pa.array(self.starts - texts.bytes.starts[rows], pa.int32()),
+            "start": pa.array(self.starts - texts.symbols.starts[rows], pa.int32()),
             "size": pa.array(sizes, pa.int32()),
             "lead": pa.array(self.anchors - self.starts, pa.int32()),
         }

@@ -7,6 +7,8 @@ not needed for that: any split of the suffixes will do that keeps such suffixes
 2. A suffix under an anchor that occurs once has no such neighbour. Segments with the same bytes are sorted once.
 3. An anchor with too many different segments is lengthened until it has few, so that no group outgrows a task.
 4. Each shard of anchors builds its suffix array bucket by bucket with a difference cover, and compares neighbours.
+
+Repeated passages of a number of words are found in the same way, with a code for each word in place of a byte.
 """
 
 import math
@@ -20,38 +22,54 @@ from pyspark.sql import functions as F
 
 from reelrank.kernels import arrays
 from reelrank.llm.corpus import unused_name, whole_text, with_fields
-from reelrank.llm.kernels.ragged import Ragged
-from reelrank.llm.kernels.segments import Segments
+from reelrank.llm.kernels.ragged import Ragged, is_repeated
+from reelrank.llm.kernels.segments import Bytes, Segments, Symbols, Words
 from reelrank.llm.kernels.suffix_array import SuffixSorter
-from reelrank.llm.kernels.text import Texts, by_slices, slices
-from reelrank.operators.joins import lookup
+from reelrank.llm.kernels.text import by_slices, mix, slices
+from reelrank.operators.joins import MAX_BROADCAST_ROWS, lookup
 from reelrank.runtime import freeing_shuffles, materialize, materialize_measured, rolling_scratch, task_count
 
 MIN_BYTES = 400
+MIN_WORDS = 50
 SHARD_BYTES = 2 * 2**20
 MAX_VARIANTS = 4_096
 
 _KEY = ["doc", "text_hash"]
 _SEGMENTS = "doc bigint, text_hash bigint, anchor bigint, digest binary, start int, size int, lead int"
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-_CUT = pa.struct([("spans", pa.list_(_SPAN)), ("kept_bytes", pa.binary())])
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_SPANS_DDL = "array<struct<start int, end int>>"
+_CUT = pa.struct([("spans", _SPANS), ("kept_bytes", pa.binary())])
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_variants: int = MAX_VARIANTS) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, max_variants: int = MAX_VARIANTS, min_words: int | None = None
+) -> DataFrame:
     """The documents with the maximal `spans` of UTF-8 bytes that repeats cover, and the `kept_bytes` between them.
 
     A byte goes if it lies in `min_bytes` bytes that also start anywhere else in the input, in the same text too.
     Every occurrence goes, the first as well, and so repeated rows remove each other. No match runs from one text into
     the next, and a null, empty or shorter text stays whole. `doc_id` may be null or repeated.
 
+    That rule misses a passage of many short words, and one whose lines are broken elsewhere. With `min_words`, the
+    further column `word_spans` holds the maximal runs of word positions that repeats of so many words cover, whatever
+    white space lies between them. They are only marked, not cut.
+
     `max_variants` only decides how the work is split, not its result.
     """
+    texts = docs.select(*_key(), "text").toDF(*_KEY, "text")
     with freeing_shuffles(docs.sparkSession):
-        covered = _covered_spans(docs.select(*_key(), "text").toDF(*_KEY, "text"), min_bytes, max_variants)
-    doc, text_hash, spans = names = [unused_name(docs, name) for name in covered.columns]
+        covered = _covered_spans(texts, Bytes, min_bytes, max_variants)
+        if min_words is not None:
+            word_spans = F.arrow_udf(_maximal, _SPANS_DDL)("spans").alias("word_spans")
+            marked = _covered_spans(texts, Words, min_words, max_variants).select(*_KEY, word_spans)
+            covered = covered.join(marked, _KEY, "full")
+    doc, text_hash, spans, *marks = names = [unused_name(docs, name) for name in covered.columns]
     is_same_text = (_key()[0] == F.col(doc)) & (_key()[1] == F.col(text_hash))
-    cut = F.arrow_udf(_cut, "spans array<struct<start int, end int>>, kept_bytes binary")
-    return with_fields(docs.join(covered.toDF(*names), is_same_text, "left"), cut("text", spans)).drop(*names)
+    cut = F.arrow_udf(_cut, f"spans {_SPANS_DDL}, kept_bytes binary")
+    rows = with_fields(docs.join(covered.toDF(*names), is_same_text, "left"), cut("text", spans))
+    if marks:
+        rows = rows.withColumn("word_spans", F.coalesce(*marks, F.array().cast(_SPANS_DDL)))
+    return rows.drop(*names)
 
 
 def kept_text() -> Column:
@@ -63,11 +81,11 @@ def _key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), F.xxhash64(whole_text())]
 
 
-def _covered_spans(texts: DataFrame, window: int, max_variants: int) -> DataFrame:
+def _covered_spans(texts: DataFrame, unit: type[Symbols], window: int, max_variants: int) -> DataFrame:
     """For each text with repeats, the overlapping `spans` that they cover."""
-    segments, variants = _segments_and_variants(texts, window, max_variants)
+    segments, variants = _segments_and_variants(texts, unit, window, max_variants)
     wanted = _with_texts(variants, texts, "start", "size", "anchor", "digest", "copies")
-    bodies = wanted.mapInArrow(_bodies, "anchor bigint, digest binary, copies bigint, body binary")
+    bodies = wanted.mapInArrow(partial(_bodies, unit=unit), "anchor bigint, digest binary, copies bigint, body binary")
     bodies, total = materialize_measured(bodies, n_bytes=F.zeroifnull(F.sum(F.octet_length("body"))))
 
     n_tasks = task_count(texts.sparkSession, total["n_bytes"], 4 * SHARD_BYTES)
@@ -75,7 +93,7 @@ def _covered_spans(texts: DataFrame, window: int, max_variants: int) -> DataFram
     shards = bodies.withColumn("shard", shard).repartition(n_tasks, "shard").groupBy("shard")
 
     def sort_shard(shard: pa.Table) -> pa.Table:
-        return _repeated_stretches(shard, window)
+        return _repeated_stretches(shard, unit.dtype, window)
 
     stretches = shards.applyInArrow(sort_shard, "anchor bigint, digest binary, first int, last int")
     span = F.struct((F.col("start") + F.col("first")).alias("start"), F.expr(f"start + last + {window} AS end"))
@@ -83,16 +101,18 @@ def _covered_spans(texts: DataFrame, window: int, max_variants: int) -> DataFram
     return materialize(found.groupBy(_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
 
-def _segments_and_variants(texts: DataFrame, window: int, max_variants: int) -> tuple[DataFrame, DataFrame]:
+def _segments_and_variants(
+    texts: DataFrame, unit: type[Symbols], window: int, max_variants: int
+) -> tuple[DataFrame, DataFrame]:
     """The segments whose anchor occurs more than once, and one of each group with equal bytes, with its `copies`.
 
     With no slack left an anchor is a whole window, so it has one variant and the splitting always ends.
     """
     widest = window - max(8, window // 4)
     if widest < 0:
-        raise ValueError("min_bytes must be at least 8")
+        raise ValueError(f"min_{unit.__name__.lower()} must be at least 8")
     levels = []
-    segments = texts.mapInArrow(partial(_first_segments, window=window, slack=widest), _SEGMENTS)
+    segments = texts.mapInArrow(partial(_first_segments, unit=unit, window=window, slack=widest), _SEGMENTS)
     for finer_slack in (math.isqrt(widest), 0, None):
         segments, variants = _under_repeated_anchors(segments)
         crowded = variants.groupBy("anchor").count().where(F.col("count") > max_variants).select("anchor")
@@ -101,7 +121,7 @@ def _segments_and_variants(texts: DataFrame, window: int, max_variants: int) ->
             break
         levels.append(tuple(lookup(rows, crowded, "anchor", "left_anti") for rows in (segments, variants)))
         hot = _with_texts(lookup(segments, crowded, "anchor", "left_semi"), texts, "start", "size", "lead")
-        segments = hot.mapInArrow(partial(_finer_segments, window=window, slack=finer_slack), _SEGMENTS)
+        segments = hot.mapInArrow(partial(_finer_segments, unit=unit, window=window, slack=finer_slack), _SEGMENTS)
     return tuple(reduce(DataFrame.unionByName, tables) for tables in zip(*levels))
 
 
@@ -117,71 +137,110 @@ def _under_repeated_anchors(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_texts(segments: DataFrame, texts: DataFrame, *fields: str) -> DataFrame:
-    """Each text that has some of the segments, with the list of them."""
-    return texts.join(segments.groupBy(_KEY).agg(F.collect_set(F.struct(*fields)).alias("segments")), _KEY)
+    """Each text that has some of the segments, with the list of them. If those are few, no other is shuffled."""
+    lists = materialize(segments.groupBy(_KEY).agg(F.collect_set(F.struct(*fields)).alias("segments")))
+    if lists.count() <= MAX_BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(lists.select("doc")), "doc", "left_semi")
+    return texts.join(lists, _KEY)
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    return ((batch[rows], Texts(batch["text"][rows])) for batch in batches for rows in slices(batch["text"]))
+def _sliced(batches: Iterator[pa.RecordBatch], unit: type[Symbols]) -> Iterator[tuple[pa.RecordBatch, Symbols]]:
+    return ((batch[rows], unit(batch["text"][rows])) for batch in batches for rows in slices(batch["text"]))
 
 
-def _as_rows(batch: pa.RecordBatch, texts: Texts, segments: Segments, window: int, slack: int) -> pa.RecordBatch:
+def _as_rows(batch: pa.RecordBatch, texts: Symbols, segments: Segments, window: int, slack: int) -> pa.RecordBatch:
     rows, columns = segments.describe(texts, window, slack)
     return pa.record_batch({name: batch[name].take(rows) for name in _KEY} | columns)
 
 
-def _listed(batch: pa.RecordBatch, texts: Texts) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """The listed segments of all texts, where each starts among their bytes, and its size."""
+def _listed(batch: pa.RecordBatch, texts: Symbols) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The listed segments of all texts, where each starts among their symbols, and its size."""
     listed = pa.RecordBatch.from_struct_array(batch["segments"].flatten())
-    starts = np.repeat(texts.bytes.starts, arrays.lengths(batch["segments"])) + listed["start"].to_numpy()
+    starts = np.repeat(texts.symbols.starts, arrays.lengths(batch["segments"])) + listed["start"].to_numpy()
     return listed, starts, listed["size"].to_numpy().astype(np.int64)
 
 
-def _first_segments(batches: Iterator[pa.RecordBatch], window: int, slack: int) -> Iterator[pa.RecordBatch]:
-    for batch, texts in _sliced(batches):
+def _first_segments(
+    batches: Iterator[pa.RecordBatch], unit: type[Symbols], window: int, slack: int
+) -> Iterator[pa.RecordBatch]:
+    for batch, texts in _sliced(batches, unit):
         yield _as_rows(batch, texts, Segments.by_minimisers(texts, window, slack), window, slack)
 
 
-def _finer_segments(batches: Iterator[pa.RecordBatch], window: int, slack: int) -> Iterator[pa.RecordBatch]:
-    for batch, texts in _sliced(batches):
+def _finer_segments(
+    batches: Iterator[pa.RecordBatch], unit: type[Symbols], window: int, slack: int
+) -> Iterator[pa.RecordBatch]:
+    for batch, texts in _sliced(batches, unit):
         listed, starts, sizes = _listed(batch, texts)
         coarse = Segments(starts, starts + listed["lead"].to_numpy(), sizes - window + 1)
         yield _as_rows(batch, texts, coarse.refined(slack), window, slack)
 
 
-def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in _sliced(batches):
+def _bodies(batches: Iterator[pa.RecordBatch], unit: type[Symbols]) -> Iterator[pa.RecordBatch]:
+    for batch, texts in _sliced(batches, unit):
         listed, starts, sizes = _listed(batch, texts)
-        bodies = [texts.raw[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())]
+        places = (unit.dtype.itemsize * np.column_stack([starts, starts + sizes])).tolist()
+        bodies = [texts.raw[start:end] for start, end in places]
         yield listed.select(["anchor", "digest", "copies"]).append_column("body", pa.array(bodies, pa.binary()))
 
 
-def _repeated_stretches(shard: pa.Table, window: int) -> pa.Table:
+def _repeated_stretches(shard: pa.Table, dtype: np.dtype, window: int) -> pa.Table:
     """The `first` and `last` repeated window of each segment that has any. All windows of a segment overlap."""
-    bodies = Ragged.from_binary(shard["body"], np.uint8)
+    bodies = Ragged.from_binary(shard["body"], dtype)
     n_windows = bodies.sizes - window + 1
     suffixes = Ragged(arrays.ranges(bodies.starts, n_windows), n_windows)
-    stands_for_several = np.repeat(shard["copies"].to_numpy() > 1, n_windows)
-    repeated = suffixes.where(SuffixSorter(bodies.values).repeats(suffixes.values, window) | stands_for_several)
-    rows = np.flatnonzero(repeated.sizes)
-    firsts = repeated.starts[rows]
+    is_repeat = np.repeat(shard["copies"].to_numpy() > 1, n_windows)
+    may_repeat = is_repeated(_checksums(bodies.values, suffixes.values, window))
+    if may_repeat.any():
+        is_repeat[may_repeat] |= _sorted_repeats(bodies.values, suffixes.where(may_repeat), window)
+    rows, firsts, lasts = _ends(suffixes.where(is_repeat))
     result = shard.select(["anchor", "digest"]).take(rows)
-    for name, at in (("first", firsts), ("last", firsts + repeated.sizes[rows] - 1)):
-        result = result.append_column(name, pa.array(repeated.values[at] - bodies.starts[rows], pa.int32()))
+    for name, at in (("first", firsts), ("last", lasts)):
+        result = result.append_column(name, pa.array(at - bodies.starts[rows], pa.int32()))
     return result
 
 
+def _checksums(symbols: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A sum over each window's pairs of adjacent symbols. A window with a sum of its own need not be sorted."""
+    sums = np.zeros(len(symbols), np.uint64)
+    np.cumsum(mix(symbols[:-1].astype(np.uint64) << 32 | symbols[1:]), out=sums[1:])
+    return sums[starts + window - 1] - sums[starts]
+
+
+def _sorted_repeats(symbols: np.ndarray, suffixes: Ragged, window: int) -> np.ndarray:
+    """Which suffixes start with the same window as another, by a suffix array of just the stretches they cover."""
+    rows, firsts, lasts = _ends(suffixes)
+    stretches = Ragged(symbols[arrays.ranges(firsts, lasts + window - firsts)], lasts + window - firsts)
+    starts = suffixes.values + np.repeat(stretches.starts - firsts, suffixes.sizes[rows])
+    return SuffixSorter(stretches.values.view(np.uint8)).repeats(starts * symbols.itemsize, window * symbols.itemsize)
+
+
+def _ends(suffixes: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments that have any of the suffixes, and the first and the last of each."""
+    rows = np.flatnonzero(suffixes.sizes)
+    firsts = suffixes.starts[rows]
+    return rows, suffixes.values[firsts], suffixes.values[firsts + suffixes.sizes[rows] - 1]
+
+
+def _merged(overlapping: list[dict[str, int]] | None) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
+    for span in overlapping or ():
+        start, end = merged.pop() if merged and span["start"] <= merged[-1][1] else (span["start"], 0)
+        merged.append((start, max(end, span["end"])))
+    return merged
+
+
+def _maximal(spans: pa.Array) -> pa.Array:
+    return pa.array([_merged(overlapping.as_py()) for overlapping in spans], _SPANS)
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return by_slices(_cut_slice, texts, spans)
 
 
 def _cut_slice(texts: pa.Array, spans: pa.Array) -> pa.Array:
     results = []
-    for text, overlapping in zip(texts.cast(pa.binary()).fill_null(b"").to_pylist(), spans.to_pylist()):
-        merged: list[tuple[int, int]] = []
-        for span in overlapping or ():
-            start, end = merged.pop() if merged and span["start"] <= merged[-1][1] else (span["start"], 0)
-            merged.append((start, max(end, span["end"])))
+    for text, merged in zip(texts.cast(pa.binary()).fill_null(b"").to_pylist(), map(_merged, spans.to_pylist())):
         edges = [0, *(edge for span in merged for edge in span), len(text)]
         results.append((merged, b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))))
     return pa.array(results, _CUT)

@@ -56,6 +56,20 @@ def cut_repeats(texts, width):
     return results
 
 
+def repeated_word_spans(texts, width):
+    """For each text, the maximal runs of word positions in windows that occur twice."""
+    contents = [tuple((text or "").encode().split()) for text in texts]
+    seen = Counter(own[at : at + width] for own in contents for at in range(len(own) - width + 1))
+    results = []
+    for own in contents:
+        covered = bytearray(len(own))
+        for at in range(len(own) - width + 1):
+            if seen[own[at : at + width]] > 1:
+                covered[at : at + width] = b"\1" * width
+        results.append([match.span() for match in re.finditer(b"\1+", covered)])
+    return results
+
+
 def pattern_spans(text):
     """The secrets that patterns find, as (kind, start, end)."""
     rules = {

@@ -75,9 +75,31 @@ def test_repeated_and_null_ids_and_other_columns(spark):
 def test_the_sample(spark, samples):
     docs = sample_rows(samples, "documents", "sf0.001")
     found = by_id(queries.repeated_passages(spark, str(samples / "sf0.001")))
-    for doc, (spans, kept) in zip(docs, brute_force.cut_repeats([doc["text"] for doc in docs], 400)):
-        n_bytes = len(doc["text"].encode())
-        assert found[doc["doc_id"]][1:] == (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+    texts = [doc["text"] for doc in docs]
+    n_words = [sum(end - start for start, end in spans) for spans in brute_force.repeated_word_spans(texts, 50)]
+    for doc, (spans, kept), n_marked in zip(docs, brute_force.cut_repeats(texts, 400), n_words):
+        n_bytes, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
+        assert found[doc["doc_id"]][1:] == (n_bytes, n_bytes - len(kept), len(spans), digest, n_marked)
+
+
+@pytest.mark.parametrize("max_variants", [repeats.MAX_VARIANTS, 2])
+def test_repeats_of_many_words_are_marked_however_few_their_bytes(spark, max_variants):
+    # Numbered words, made up so that fifty of them are far too short to be cut.
+    passage, just_short, long = ([f"{mark}{at}" for at in range(n)] for mark, n in (("é", 50), ("b", 49), ("c", 80)))
+    texts = [
+        *(f"{prose(seed)} {gap.join(passage)} {seed} {gap.join(just_short)}" for seed, gap in ((1, " "), (2, "\n\t"))),
+        *(f"{prose(seed, 20)} {' '.join(long[seed:])} {prose(seed + 50, 20)}" for seed in range(3, 35)),
+        " ".join(passage[:25]),
+        " ".join(passage[25:]),
+        *ODD_TEXTS,
+    ]
+
+    rows = by_id(repeats.cut_repeats(documents(spark, texts), max_variants=max_variants, min_words=50))
+
+    found = [rows[doc_id] for doc_id in range(len(texts))]
+    assert [(row.spans, list(map(tuple, row.word_spans))) for row in found[:2]] == [([], [(120, 170)])] * 2
+    assert [list(map(tuple, row.word_spans)) for row in found] == brute_force.repeated_word_spans(texts, 50)
+    assert [(list(map(tuple, row.spans)), row.kept_bytes) for row in found] == brute_force.cut_repeats(texts, 400)
 
 
 def test_segments_that_occur_once_do_not_stay_on_disk(spark):
