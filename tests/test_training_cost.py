@@ -96,3 +96,16 @@ def test_vectors_that_no_core_can_hold_give_the_same_model(spark, monkeypatch, t
     monkeypatch.setattr(sparse, "MAX_READ_NUMBERS", 0)
 
     assert_rows(train(ratings, settings).vectors(), expected)
+
+
+def test_implicit_training_averages_repeats_without_shuffling_a_row_per_pair(spark):
+    ratings = spark.range(5_000).selectExpr("id % 41 AS user_id", "id % 53 AS item_id", "double(1 + id % 4) AS rating")
+    means = ratings.groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
+    settings = als.AlsSettings(rank=2, iterations=2)
+
+    with measured(spark) as traffic:
+        model = als.train_implicit(ratings, settings)
+
+    assert_rows(model.vectors(), rows_of(als.train_implicit(means, settings).vectors()))
+    assert_rows(model.vectors().select("side", "n_ratings").distinct(), [("user", 53), ("item", 41)])
+    assert 0 < traffic.shuffled_rows < 41 * 53
